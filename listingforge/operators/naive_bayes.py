@@ -213,3 +213,27 @@ def posteriors(model: NaiveBayesModel, scored: DataFrame, key: str) -> DataFrame
                for i, c in enumerate(model.classes)]
     return (shifted.select(key, F.explode(F.array(*entries)).alias("p"))
             .select(key, "p.grade", "p.probability"))
+
+
+def save_model(model: NaiveBayesModel, path: str) -> None:
+    """Write a trained model as two Parquet tables under ``path``."""
+    spark = model.terms.sparkSession
+    model.terms.write.mode("overwrite").parquet(f"{path}/terms")
+    rows = [(i, c, d, t, model.vocabulary_size, float(model.alpha))
+            for i, (c, d, t) in enumerate(zip(model.classes, model.n_docs, model.n_tokens))]
+    (spark.createDataFrame(rows, "idx int, grade int, n_docs bigint, n_tokens bigint, "
+                                 "vocabulary_size bigint, alpha double")
+     .coalesce(1).write.mode("overwrite").parquet(f"{path}/classes"))
+
+
+def load_model(spark, path: str) -> NaiveBayesModel:
+    """Read a model written by :func:`save_model`; nothing is retrained."""
+    rows = spark.read.parquet(f"{path}/classes").orderBy("idx").collect()
+    if not rows:
+        raise GradingError(f"no model classes under {path}")
+    return NaiveBayesModel(classes=[int(r["grade"]) for r in rows],
+                           n_docs=[int(r["n_docs"]) for r in rows],
+                           n_tokens=[int(r["n_tokens"]) for r in rows],
+                           vocabulary_size=int(rows[0]["vocabulary_size"]),
+                           terms=spark.read.parquet(f"{path}/terms"),
+                           alpha=float(rows[0]["alpha"]))
