@@ -240,3 +240,77 @@ SELECT tc.c AS grade, tc.term, tc.n_ct AS n, ln((tc.n_ct + 1) / (tot.t_c + vsize
 FROM tc JOIN tot USING (c) CROSS JOIN vsize"""
 
 LISTING_TERM_COUNTS_SQL = "WITH " + MODEL_CTE + "\nSELECT asset_id, term, tf FROM dt"
+
+DEMAND_ORDER_SQL = "WITH " + FEATURES_CTE + r"""
+SELECT asset_id, qcount, row_number() OVER (ORDER BY qcount, asset_id) AS position FROM features"""
+
+LISTING_TOKENS_SQL = "WITH " + FEATURES_CTE + r"""
+SELECT asset_id, regexp_extract_all(lower(cdescrip), '[\p{L}\p{N}_]{2,}') AS tokens
+FROM features WHERE cdescrip IS NOT NULL"""
+
+GRADE_POSTERIORS_SQL = "WITH " + MODEL_CTE + r""",
+e AS (SELECT s.asset_id, s.c, exp(s.score - b.mx) AS w FROM scores s JOIN best b USING (asset_id))
+SELECT asset_id, CAST(c AS INTEGER) AS grade, w / sum(w) OVER (PARTITION BY asset_id) AS probability
+FROM e"""
+
+GRADE_PRECISION_RECALL_SQL = "WITH " + MODEL_CTE + r""",
+t AS (SELECT quality, CAST(prediction AS INTEGER) AS prediction FROM pred WHERE NOT is_train),
+g AS (SELECT quality AS grade FROM t UNION SELECT prediction FROM t)
+SELECT g.grade,
+       (SELECT count(*) FROM t WHERE t.quality = g.grade) AS actual_rows,
+       (SELECT count(*) FROM t WHERE t.prediction = g.grade) AS predicted_rows,
+       (SELECT count(*) FROM t WHERE t.quality = g.grade AND t.prediction = g.grade) AS correct,
+       CASE WHEN (SELECT count(*) FROM t WHERE t.prediction = g.grade) = 0 THEN NULL ELSE
+         (SELECT count(*) FROM t WHERE t.quality = g.grade AND t.prediction = g.grade)
+         / (SELECT count(*) FROM t WHERE t.prediction = g.grade) END AS precision,
+       CASE WHEN (SELECT count(*) FROM t WHERE t.quality = g.grade) = 0 THEN NULL ELSE
+         (SELECT count(*) FROM t WHERE t.quality = g.grade AND t.prediction = g.grade)
+         / (SELECT count(*) FROM t WHERE t.quality = g.grade) END AS recall
+FROM g"""
+
+MAJORITY_GRADE_BASELINE_SQL = "WITH " + MODEL_CTE + r""",
+maj AS (SELECT c FROM cls ORDER BY n_c DESC, c ASC LIMIT 1),
+t AS (SELECT quality, prediction FROM pred WHERE NOT is_train)
+SELECT CAST((SELECT c FROM maj) AS INTEGER) AS majority_grade, count(*) AS n_test,
+       count(*) FILTER (WHERE quality = (SELECT c FROM maj)) AS baseline_correct,
+       count(*) FILTER (WHERE quality = (SELECT c FROM maj)) / count(*) AS baseline_accuracy,
+       count(*) FILTER (WHERE quality = prediction) / count(*) AS model_accuracy,
+       count(*) FILTER (WHERE quality = prediction) / count(*)
+         - count(*) FILTER (WHERE quality = (SELECT c FROM maj)) / count(*) AS lift
+FROM t"""
+
+TOP_TERMS_PER_GRADE_SQL = "WITH " + MODEL_CTE + r""",
+r AS (SELECT c, term, n_ct, row_number() OVER (PARTITION BY c ORDER BY n_ct DESC, term ASC) AS rk
+      FROM tc)
+SELECT CAST(c AS INTEGER) AS grade, CAST(rk AS INTEGER) AS rank, term, n_ct AS n FROM r WHERE rk <= 20"""
+
+GRADE_LISTINGS_SQL = "WITH " + MODEL_CTE + r"""
+SELECT f.asset_id, f.quality AS old_grade, CAST(p.prediction AS INTEGER) AS new_grade,
+       CASE WHEN p.asset_id IS NULL THEN 'quarantined' WHEN p.is_train THEN 'train' ELSE 'test' END
+         AS split,
+       coalesce(p.prediction IN (1, 2, 3), false) AS written
+FROM features f LEFT JOIN pred p USING (asset_id)"""
+
+GRADE_TRANSITION_MATRIX_SQL = "WITH " + MODEL_CTE + r"""
+SELECT quality AS old_grade, CAST(prediction AS INTEGER) AS new_grade, count(*) AS listings,
+       quality IS DISTINCT FROM prediction AS changed, prediction IN (1, 2, 3) AS written
+FROM pred GROUP BY quality, prediction"""
+
+GRADING_SYNC_EVENTS_SQL = "WITH " + MODEL_CTE + r"""
+SELECT 'assets' AS entity_type, asset_id AS entity_id FROM pred WHERE prediction IN (1, 2, 3)"""
+
+GRADE_WRITES_BY_CLASS_SQL = "WITH " + MODEL_CTE + r"""
+SELECT CAST(g.grade AS INTEGER) AS grade, count(p.asset_id) AS rows_written, 'ok' AS status
+FROM (VALUES (1), (2), (3)) g(grade) LEFT JOIN pred p ON p.prediction = g.grade
+GROUP BY g.grade"""
+
+REGRADED_ASSET_SNAPSHOT_SQL = "WITH " + MODEL_CTE + r"""
+SELECT a.id, a.name, a.description, a.manufacturer_client_id, a.cost_asis, a.sell_asis,
+       CASE WHEN p.prediction IN (1, 2, 3) THEN CAST(p.prediction AS INTEGER)
+            ELSE a.listing_quality END AS listing_quality,
+       a.status, a.date_created
+FROM asset a LEFT JOIN pred p ON p.asset_id = a.id"""
+
+GRADE_CHANGES_ONLY_SQL = "WITH " + MODEL_CTE + r"""
+SELECT asset_id, quality AS old_grade, CAST(prediction AS INTEGER) AS new_grade FROM pred
+WHERE prediction IN (1, 2, 3) AND prediction IS DISTINCT FROM quality"""
