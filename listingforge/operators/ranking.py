@@ -3,13 +3,15 @@
 A global ``row_number()`` moves every row into one task. Instead the rows are
 range-partitioned on the sort key, sorted inside each partition and numbered
 there; the per-partition counts (one number per partition, a bounded list)
-give each partition its offset. The numbered rows are checkpointed first, so
-the counts and the numbers come from the same materialized partitioning even
-if a later stage is recomputed after an executor loss.
+give each partition its offset. The numbered rows are first written once as
+a Parquet table in the shared checkpoint folder, so the counts and the
+numbers come from the same materialized partitioning even if a later stage
+is recomputed after an executor loss, and the input is computed only once.
 """
 
 from __future__ import annotations
 
+import uuid
 from fractions import Fraction
 from collections.abc import Sequence
 
@@ -38,7 +40,6 @@ def number_rows(df: DataFrame, order: Sequence[str], *, position: str = "positio
     counted rows; they share the checkpoint so the input is computed once.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     flag = (F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))).alias("_counted")
     keys = [F.col("_uncounted")] + [F.col(c) for c in order]
     staged = (df.withColumn("_uncounted", ~flag)
@@ -47,7 +48,9 @@ def number_rows(df: DataFrame, order: Sequence[str], *, position: str = "positio
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id()
                           - F.spark_partition_id().cast("long") * F.lit(1 << 33)))
-    staged = staged.checkpoint(eager=True)
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/numbered-{uuid.uuid4().hex}"
+    staged.write.parquet(folder)
+    staged = spark.read.parquet(folder)
     counts = staged.groupBy(_PART, "_uncounted").count().collect()
     per_part = {row[_PART]: row["count"] for row in counts if not row["_uncounted"]}
     left_out = sum(row["count"] for row in counts if row["_uncounted"])

@@ -44,6 +44,11 @@ GRADING_TAG = "assets"
 KEYS = ("asset_id", "quality", "position")
 
 
+def gate_passes(accuracy: float | None, threshold: float = MIN_ACCURACY) -> bool:
+    """The accuracy gate: exactly the threshold passes; no test rows never do."""
+    return accuracy is not None and accuracy >= threshold
+
+
 class AccuracyGateError(RuntimeError):
     """Holdout accuracy is below the threshold; nothing was written."""
 
@@ -133,7 +138,7 @@ class GradingRun:
                 "n_train": self.n_train, "n_test": n_test,
                 "vocabulary_size": self.model.vocabulary_size, "n_correct": n_correct,
                 "accuracy": accuracy, "threshold": self.threshold,
-                "passed": accuracy is not None and accuracy >= self.threshold,
+                "passed": gate_passes(accuracy, self.threshold),
             }
         return self._metrics
 

@@ -358,15 +358,18 @@ def trained_model(spark: SparkSession, tables_dir: str,
 
 def stream_grade_new_listings(spark: SparkSession, tables_dir: str,
                               max_files_per_trigger: int | None = None,
-                              stream_id: str | None = None) -> DataFrame:
+                              stream_id: str | None = None,
+                              training_dir: str | None = None) -> DataFrame:
     """Grade listings as they arrive with a model trained once in batch.
 
-    Quote and media summaries are computed once and joined as static tables;
-    each micro-batch of listings is tokenized and scored against the stored
-    model (broadcast when its vocabulary is small).
+    The model is trained on the tables in ``training_dir`` (by default the
+    same folder) and stored; later runs load it. Quote lines and media are
+    static tables: their per-listing summaries are computed once, stored and
+    joined to each micro-batch of arriving listings, which is tokenized and
+    scored against the stored model (broadcast when its vocabulary is small).
     """
     job = StreamJob(spark, "stream_grade_new_listings", tables_dir, stream_id=stream_id)
-    model = trained_model(spark, tables_dir)
+    model = trained_model(spark, training_dir or tables_dir)
     store = CatalogueStore(spark)
     summary_id = g.default_run_id("listing_demand", tables_dir)
     if not store.is_done("listing_demand", summary_id):
