@@ -63,23 +63,63 @@ def quote_line_counts(quotes: DataFrame) -> DataFrame:
             .agg(F.count_distinct("id").alias("quote_count")))
 
 
+_MIN_LONG = -(2 ** 63)
+
+
+def _type_order(types) -> list[str]:
+    """Eligible types, lower-cased, in ascending order; a later type wins a
+    size tie."""
+    return sorted({t.lower() for t in types})
+
+
+def file_rank_key(types=ELIGIBLE_MEDIA_TYPES):
+    """One orderable long per eligible file: ``size * k + type index`` (k
+    eligible types), null sizes below every size.
+
+    The largest key is the representative file, so the choice is a plain
+    ``max`` of a long, which Spark aggregates in a hash table; a ``max`` of a
+    struct would force a sort-based aggregate. Sizes whose key would not fit
+    in a long raise an error instead of ranking wrongly.
+    """
+    order = _type_order(types)
+    k = len(order)
+    limit = (2 ** 63 - 1) // k - k
+    index = F.coalesce(*[F.when(F.lower("media_type") == t, F.lit(i)) for i, t in enumerate(order)],
+                       F.lit(0)).cast("long")
+    size = F.col("size")
+    return (F.when(size.isNull(), F.lit(_MIN_LONG) + index)
+            .when((size > limit) | (size < -limit),
+                  F.raise_error(F.lit("media size out of the supported range")))
+            .otherwise(size * F.lit(k) + index))
+
+
+def decode_file_rank(key, types=ELIGIBLE_MEDIA_TYPES):
+    """``(msize, mtype)`` columns of a key made by :func:`file_rank_key`."""
+    order = _type_order(types)
+    k = len(order)
+    key = F.col(key) if isinstance(key, str) else key
+    is_null_size = key < F.lit(_MIN_LONG + k)
+    index = F.when(is_null_size, key - F.lit(_MIN_LONG)).otherwise(F.pmod(key, F.lit(k)))
+    whole = (key - F.pmod(key, F.lit(k))).cast("decimal(20,0)")
+    size = F.when(~is_null_size, (whole / F.lit(k)).cast("long"))
+    mtype = F.element_at(F.array(*[F.lit(t) for t in order]), (index + 1).cast("int"))
+    return size, mtype
+
+
 def media_summary(media: DataFrame, types=ELIGIBLE_MEDIA_TYPES) -> DataFrame:
     """Per listing with eligible media: how many files, and the representative
     one (largest size, null sizes last, then lower-cased type descending).
 
-    The representative file is the maximum of a struct, so size and type
-    always come from the same row and the choice is one mergeable aggregate.
+    Size and type are packed into one long key (see :func:`file_rank_key`),
+    so they always come from the same file and the choice is one mergeable
+    hash aggregate.
     """
-    ranked = F.struct(
-        F.col("size").isNotNull().alias("has_size"),
-        F.col("size").alias("size"),
-        F.lower("media_type").alias("mtype"))
-    return (eligible_media(media, types)
-            .groupBy("asset_id")
-            .agg(F.count(F.lit(1)).alias("media_count"), F.max(ranked).alias("_best"))
-            .select("asset_id", "media_count",
-                    F.col("_best.size").alias("msize"),
-                    F.col("_best.mtype").alias("mtype")))
+    summary = (eligible_media(media, types)
+               .groupBy("asset_id")
+               .agg(F.count(F.lit(1)).alias("media_count"),
+                    F.max(file_rank_key(types)).alias("_best")))
+    msize, mtype = decode_file_rank("_best", types)
+    return summary.select("asset_id", "media_count", msize.alias("msize"), mtype.alias("mtype"))
 
 
 def representative_media(media: DataFrame, types=ELIGIBLE_MEDIA_TYPES) -> DataFrame:

@@ -5,7 +5,7 @@ progress in a checkpoint under the session's checkpoint folder, and writes
 through a :class:`KeyedChangelogSink`, so a stop and restart resumes without
 losing or double-counting rows. The final state after all rows have arrived
 equals the batch report of the same name, whatever the arrival order: every
-aggregate used is order-independent (counts, max of a ranked struct).
+aggregate used is order-independent (counts, maxima).
 
 Repeated quote lines are removed with streaming deduplication on the line
 id, which keeps every id seen in the state store; a bounded-state variant
@@ -134,21 +134,17 @@ REPRESENTATIVE = T.StructType([
 ])
 
 
-def _ranked_file():
-    return F.struct(F.col("size").isNotNull().alias("has_size"), F.col("size").alias("size"),
-                    F.lower("media_type").alias("mtype"))
-
-
 def stream_representative_media(spark: SparkSession, tables_dir: str,
                                 max_files_per_trigger: int | None = None,
                                 stream_id: str | None = None) -> DataFrame:
-    """Incremental ``representative_media``: the running max of a ranked struct."""
+    """Incremental ``representative_media``: the running max of the file rank key."""
     job = StreamJob(spark, "stream_representative_media", tables_dir, stream_id=stream_id)
     media = stream_table(spark, tables_dir, "media", max_files_per_trigger)
+    best = F.col("best")
+    msize, mtype = feat.decode_file_rank(best)
     stream = (feat.eligible_media(media).groupBy("asset_id")
-              .agg(F.max(_ranked_file()).alias("best"))
-              .select("asset_id", F.col("best.size").alias("msize"),
-                      F.col("best.mtype").alias("mtype")))
+              .agg(F.max(feat.file_rank_key()).alias("best"))
+              .select("asset_id", msize.alias("msize"), mtype.alias("mtype")))
     return job.run(stream, job.sink(["asset_id"], REPRESENTATIVE))
 
 
@@ -275,11 +271,6 @@ _LISTING = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("date_created", T.TimestampType()),
 ])
-_FILE = T.StructType([
-    T.StructField("has_size", T.BooleanType()),
-    T.StructField("size", T.LongType()),
-    T.StructField("mtype", T.StringType()),
-])
 
 
 def listing_state_stream(asset: DataFrame, quotes: DataFrame, media: DataFrame) -> DataFrame:
@@ -289,7 +280,7 @@ def listing_state_stream(asset: DataFrame, quotes: DataFrame, media: DataFrame)
                        F.col("sell_asis").alias("sell"), F.col("listing_quality").alias("quality"),
                        F.col("status"), F.col("date_created"))
     none_listing = F.lit(None).cast(_LISTING)
-    none_file = F.lit(None).cast(_FILE)
+    none_file = F.lit(None).cast("long")
     rows = asset.select(F.col("id").alias("asset_id"), listing.alias("a"),
                         F.lit(0).alias("q"), none_file.alias("f"))
     lines = (quotes.where(F.col("asset_id").isNotNull()).dropDuplicates(["id"])
@@ -297,7 +288,7 @@ def listing_state_stream(asset: DataFrame, quotes: DataFrame, media: DataFrame)
                      none_file.alias("f")))
     files = (feat.eligible_media(media)
              .select("asset_id", none_listing.alias("a"), F.lit(0).alias("q"),
-                     _ranked_file().cast(_FILE).alias("f")))
+                     feat.file_rank_key().alias("f")))
     return (rows.unionByName(lines).unionByName(files).groupBy("asset_id")
             .agg(F.max("a").alias("a"), F.sum("q").cast("long").alias("quote_count"),
                  F.count("f").alias("media_count"), F.max("f").alias("f")))
@@ -306,7 +297,7 @@ def listing_state_stream(asset: DataFrame, quotes: DataFrame, media: DataFrame)
 def features_from_state(state: DataFrame, as_of: str = g.DEFAULT_AS_OF) -> DataFrame:
     """Feature columns of each running listing row, with ``eligible`` set once
     the listing is available, quoted and has eligible media."""
-    msize, mtype = F.col("f.size"), F.col("f.mtype")
+    msize, mtype = feat.decode_file_rank("f")
     return state.select(
         "asset_id", msize.alias("msize"), mtype.alias("mtype"),
         F.col("a.name").alias("name"), F.col("a.description").alias("description"),
