@@ -237,3 +237,100 @@ def load_model(spark, path: str) -> NaiveBayesModel:
                            vocabulary_size=int(rows[0]["vocabulary_size"]),
                            terms=spark.read.parquet(f"{path}/terms"),
                            alpha=float(rows[0]["alpha"]))
+
+
+def evaluate_many(doc_terms: DataFrame, group: Column, train_groups: Sequence[Sequence[int]],
+                  test_groups: Sequence[Sequence[int]], n_groups: int, label: str = "quality",
+                  alpha: float = 1.0) -> list[tuple[int, int, int]]:
+    """Train and test several models in one pass over the term counts.
+
+    Every document belongs to one of ``n_groups`` groups (a fold, or a band of
+    demand positions). Model ``m`` trains on the groups in
+    ``train_groups[m]`` and is tested on those in ``test_groups[m]``. Counts
+    are aggregated once per (group, class, term); each model's counts are
+    sums of its groups' columns, and each test document is scored only by
+    the models that hold it out. Returns ``(n_train, n_test, n_correct)`` per
+    model.
+    """
+    models = range(len(train_groups))
+    tagged = doc_terms.withColumn("_g", group.cast("int"))
+    stats = (tagged.groupBy("_g", label)
+             .agg(F.count_if(F.col("term").isNull()).alias("docs"),
+                  F.sum("tf").alias("tokens"))
+             .collect())
+    classes = sorted({int(r[label]) for r in stats if r[label] is not None and r["docs"] > 0})
+    if len(classes) > MAX_CLASSES:
+        raise GradingError(f"more than {MAX_CLASSES} distinct grades")
+    docs = {(r["_g"], r[label]): int(r["docs"]) for r in stats}
+    tokens = {(r["_g"], r[label]): int(r["tokens"]) for r in stats}
+
+    def total(table, groups, c):
+        return sum(table.get((g, c), 0) for g in groups)
+
+    n_docs = [[total(docs, train_groups[m], c) for c in classes] for m in models]
+    n_tokens = [[total(tokens, train_groups[m], c) for c in classes] for m in models]
+    for m in models:
+        if sum(n_docs[m]) == 0:
+            raise GradingError(f"model {m} has no training rows")
+    column = {(g, i): f"n_{g}_{i}" for g in range(n_groups) for i in range(len(classes))}
+    counts = [F.sum(F.when((F.col("_g") == g) & (F.col(label) == c), F.col("tf")).otherwise(0))
+              .alias(column[(g, i)])
+              for g in range(n_groups) for i, c in enumerate(classes)]
+    terms = (tagged.where(F.col("term").isNotNull()).groupBy("term").agg(*counts)
+             .persist(StorageLevel.MEMORY_AND_DISK))
+
+    def model_count(m, i):
+        cols = [F.col(column[(g, i)]) for g in train_groups[m]]
+        return sum(cols[1:], cols[0]) if cols else F.lit(0)
+
+    def in_vocabulary(m):
+        return sum((model_count(m, i) for i in range(1, len(classes))), model_count(m, 0)) > 0
+
+    sizes_row = terms.agg(*[F.count_if(in_vocabulary(m)).alias(f"v_{m}") for m in models]).first()
+    vocab = [int(sizes_row[f"v_{m}"]) for m in models]
+    size = terms.count()
+
+    side = terms.select("term", *[F.col(c) for c in column.values()])
+    if size <= BROADCAST_TERMS:
+        side = F.broadcast(side)
+    testers = [[m for m in models if g in test_groups[m]] for g in range(n_groups)]
+    which = F.element_at(F.array(*[F.array(*[F.lit(m) for m in ms]).cast("array<int>")
+                                   for ms in testers]), F.col("_g") + 1)
+    rows = (tagged.withColumn("_m", F.explode(which)).join(side, "term", "left"))
+    model_col = F.col("_m") + 1
+
+    def per_model(values):
+        return F.element_at(F.array(*values), model_col)
+
+    known = per_model([in_vocabulary(m) for m in models])
+    known = F.coalesce(known, F.lit(False))
+    weights = [per_model([F.log(model_count(m, i) / F.lit(alpha) + 1) for m in models])
+               for i in range(len(classes))]
+    sums = (rows.groupBy("asset_id", "_m", label)
+            .agg(F.sum(F.when(known, F.col("tf")).otherwise(0)).alias("_l"),
+                 *[F.sum(F.when(known, F.col("tf") * weights[i]).otherwise(0.0)).alias(f"_s_{i}")
+                   for i in range(len(classes))]))
+
+    def literal(values):
+        return F.element_at(F.array(*[F.lit(v) for v in values]), model_col)
+
+    scores = []
+    for i in range(len(classes)):
+        priors = [math.log(n_docs[m][i] / sum(n_docs[m])) if n_docs[m][i] else None
+                  for m in models]
+        dens = [math.log(n_tokens[m][i] / alpha + vocab[m]) for m in models]
+        prior = literal([p if p is not None else 0.0 for p in priors])
+        present = literal([p is not None for p in priors])
+        scores.append(F.when(present, prior + F.col(f"_s_{i}") - F.col("_l") * literal(dens)))
+    best = scores[0] if len(scores) == 1 else F.greatest(*scores)
+    threshold = best - F.abs(best) * F.lit(TIE_TOLERANCE)
+    choice = [F.when(scores[i].isNotNull() & (scores[i] >= threshold), F.lit(classes[i]))
+              for i in range(len(classes))]
+    predicted = choice[0] if len(choice) == 1 else F.coalesce(*choice)
+    results = (sums.select("_m", label, predicted.alias("_p"))
+               .groupBy("_m").agg(F.count(F.lit(1)).alias("n"),
+                                  F.count_if(F.col("_p") == F.col(label)).alias("ok"))
+               .collect())
+    terms.unpersist()
+    by_model = {r["_m"]: (int(r["n"]), int(r["ok"])) for r in results}
+    return [(sum(n_docs[m]), *by_model.get(m, (0, 0))) for m in models]

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listingforge.operators import naive_bayes as nb
 from listingforge.operators import ranking
 from listingforge.plans import grading as g
 
@@ -24,43 +25,42 @@ FOLDS = 5
 MAX_ROUNDS = 10
 
 
-def _evaluate(ranked: g.RankedInput, doc_terms: DataFrame, n_train: int, is_train,
-              is_test) -> tuple[int, int]:
-    model, scored = g.train_and_score(ranked, doc_terms, n_train, is_train, score_rows=is_test)
-    row = scored.agg(F.count(F.lit(1)).alias("n"),
-                     F.count_if(F.col("prediction") == F.col("quality")).alias("ok")).collect()[0]
-    model.terms.unpersist()
-    return int(row["n"]), int(row["ok"])
-
-
 def cross_validation(ranked: g.RankedInput, folds: int = FOLDS) -> list[tuple]:
     """Fold ``f`` tests positions with ``(position - 1) mod folds = f`` and
-    trains on the rest; returns ``(fold, n_train, n_test, n_correct, accuracy)``."""
+    trains on the rest; returns ``(fold, n_train, n_test, n_correct, accuracy)``.
+    All folds are trained and tested in one pass."""
     doc_terms = g.document_terms(ranked)
     fold = (F.col("position") - 1) % folds
-    rows = []
-    for f in range(folds):
-        n_test = len(range(f, ranked.n_input, folds))
-        n_train = ranked.n_input - n_test
-        tested, correct = _evaluate(ranked, doc_terms, n_train, fold != f, fold == f)
-        rows.append((f, n_train, tested, correct, correct / tested if tested else None))
+    trains = [[h for h in range(folds) if h != f] for f in range(folds)]
+    tests = [[f] for f in range(folds)]
+    results = nb.evaluate_many(doc_terms, fold, trains, tests, folds)
     doc_terms.unpersist()
-    return rows
+    return [(f, n_train, tested, correct, correct / tested if tested else None)
+            for f, (n_train, tested, correct) in enumerate(results)]
 
 
 def fraction_sweep(ranked: g.RankedInput, fractions: Sequence[float] = SWEEP_FRACTIONS,
                    threshold: float = g.MIN_ACCURACY) -> list[tuple]:
-    """Holdout accuracy for each training share of the ordered split."""
+    """Holdout accuracy for each training share of the ordered split.
+
+    Positions are cut into bands by the training cuts; the model for share
+    ``i`` trains on bands ``0..i`` and is tested on the later ones, and all
+    shares are evaluated in one pass."""
+    order = sorted(range(len(fractions)), key=lambda i: fractions[i])
+    cuts = [ranking.cut(ranked.n_input, fractions[i]) for i in order]
+    band = sum(((F.col("position") > c).cast("int") for c in cuts), F.lit(0))
+    bands = len(cuts) + 1
+    trains = [list(range(0, j + 1)) for j in range(len(cuts))]
+    tests = [list(range(j + 1, bands)) for j in range(len(cuts))]
     doc_terms = g.document_terms(ranked)
-    rows = []
-    for fraction in fractions:
-        n_train = ranking.cut(ranked.n_input, fraction)
-        train = F.col("position") <= n_train
-        tested, correct = _evaluate(ranked, doc_terms, n_train, train, ~train)
-        accuracy = correct / tested if tested else None
-        rows.append((float(fraction), n_train, tested, correct, accuracy,
-                     accuracy is not None and accuracy >= threshold))
+    results = nb.evaluate_many(doc_terms, band, trains, tests, bands)
     doc_terms.unpersist()
+    rows = [None] * len(fractions)
+    for j, i in enumerate(order):
+        n_train, tested, correct = results[j]
+        accuracy = correct / tested if tested else None
+        rows[i] = (float(fractions[i]), n_train, tested, correct, accuracy,
+                   g.gate_passes(accuracy, threshold))
     return rows
 
 
