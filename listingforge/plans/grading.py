@@ -373,6 +373,9 @@ def write_by_class(store: CatalogueStore, changes: DataFrame, run_id: str,
     concurrent writers. A failed class is reported and the next one is still
     attempted. Returns ``(grade, rows_written, status)`` per class.
     """
+    counted = (changes.where(F.col("new_grade").isin(*classes))
+               .groupBy("new_grade").count().collect())
+    per_class = {row["new_grade"]: int(row["count"]) for row in counted}
     results = []
     base = store.run_path("grade_changes", run_id)
     for grade in classes:
@@ -382,11 +385,10 @@ def write_by_class(store: CatalogueStore, changes: DataFrame, run_id: str,
         target = f"{base}/grade={grade}"
         try:
             rows.select("asset_id", "old_grade", "new_grade").write.mode("overwrite").parquet(target)
-            written = store.spark.read.parquet(target).count()
-            results.append((grade, int(written), "ok"))
+            results.append((grade, per_class.get(grade, 0), "ok"))
         except Exception:
             # A failed class is recorded; the next class is still attempted.
-            results.append((grade, 0, "failed"))
+            results.append((grade, per_class.get(grade, 0), "failed"))
     return results
 
 
