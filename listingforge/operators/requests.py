@@ -8,7 +8,11 @@ listing-by-request pairs are shuffled and no cross join is planned:
 * beyond that, the lower-cased request texts are compiled into one
   Aho-Corasick automaton, broadcast once, and each partition of names is
   scanned in Arrow batches with ``mapInPandas``; every occurrence of every
-  text is found in one pass over a name.
+  text is found in one pass over a name;
+* request tables too large for one automaton never reach the driver: each
+  name is cut into its distinct substrings of every request length, and
+  those are equi-joined with the request texts in a shuffle join (AQE splits
+  a hot substring's partition).
 
 Both paths return, per listing, the matching requests sorted by
 ``(date_created, request_id)``, the order in which requests apply.
@@ -23,8 +27,11 @@ from pyspark.sql import types as T
 #: Requests matched with an inline array; more use the automaton.
 INLINE_REQUESTS = 1_000
 
-#: Requests compiled into one broadcast automaton at most.
-AUTOMATON_REQUESTS = 5_000_000
+#: Requests compiled into one broadcast automaton at most, and the total
+#: characters of their texts; both are counted before any request is
+#: collected. Larger request tables use the substring join.
+AUTOMATON_REQUESTS = 100_000
+AUTOMATON_CHARACTERS = 4_000_000
 
 MATCH = T.StructType([
     T.StructField("date_created", T.TimestampType()),
@@ -33,10 +40,6 @@ MATCH = T.StructType([
 ])
 
 
-class TooManyRequestsError(ValueError):
-    """The request table is larger than the automaton can hold."""
-
-
 def validate(requests: DataFrame) -> DataFrame:
     """Add ``valid`` and ``reason``: a request needs a non-empty search text
     and a manufacturer id."""
@@ -46,24 +49,22 @@ def validate(requests: DataFrame) -> DataFrame:
     return requests.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
-def _valid_sorted(requests: DataFrame, limit: int) -> list:
-    rows = (validate(requests).where("valid")
+def _valid(requests: DataFrame) -> DataFrame:
+    return (validate(requests).where("valid")
             .select("date_created", F.col("id").alias("request_id"), "manufacturer_client_id",
-                    F.lower("search_text").alias("needle"))
-            .orderBy("date_created", "request_id")
-            .limit(limit + 1)
-            .collect())
-    return rows
+                    F.lower("search_text").alias("needle")))
 
 
 def matched_requests(asset: DataFrame, requests: DataFrame) -> DataFrame:
     """Per listing: ``asset_id, name, manufacturer_client_id, matches`` where
     ``matches`` is the sorted array of matching valid requests (possibly
     empty). Null names match nothing."""
-    rows = _valid_sorted(requests, AUTOMATON_REQUESTS)
-    if len(rows) > AUTOMATON_REQUESTS:
-        raise TooManyRequestsError(
-            f"more than {AUTOMATON_REQUESTS} valid requests in one batch")
+    valid = _valid(requests)
+    size = valid.agg(F.count(F.lit(1)).alias("n"),
+                     F.coalesce(F.sum(F.length("needle")), F.lit(0)).alias("chars")).first()
+    if size["n"] > AUTOMATON_REQUESTS or size["chars"] > AUTOMATON_CHARACTERS:
+        return _substring_join(asset, valid)
+    rows = valid.orderBy("date_created", "request_id").collect()
     if len(rows) <= INLINE_REQUESTS:
         return _inline(asset, rows)
     return _automaton(asset, rows)
@@ -143,3 +144,22 @@ def _automaton(asset: DataFrame, rows: list) -> DataFrame:
     return (scanned.select("asset_id", "name", "manufacturer_client_id")
             .join(hits, "asset_id", "left")
             .select("asset_id", "name", "manufacturer_client_id", matches.alias("matches")))
+
+
+def _substring_join(asset: DataFrame, valid: DataFrame) -> DataFrame:
+    lengths = [r["k"] for r in valid.select(F.length("needle").alias("k")).distinct().collect()]
+    names = asset.select(F.col("id").alias("asset_id"), "name", "manufacturer_client_id")
+    lname = F.lower(F.col("name"))
+    n = F.length(lname)
+    fitting = F.filter(F.array(*[F.lit(k) for k in sorted(lengths)]), lambda k: k <= n)
+    pieces = F.array_distinct(F.flatten(F.transform(fitting, lambda k: F.transform(
+        F.sequence(F.lit(1), n - k + 1), lambda p: F.substring(lname, p, k)))))
+    hits = (names.where(F.col("name").isNotNull())
+            .select("asset_id", F.explode(pieces).alias("needle"))
+            .join(valid, "needle")
+            .groupBy("asset_id")
+            .agg(F.array_sort(F.collect_list(F.struct(
+                "date_created", "request_id", "manufacturer_client_id"))).alias("m")))
+    return (names.join(hits, "asset_id", "left")
+            .select("asset_id", "name", "manufacturer_client_id",
+                    F.coalesce(F.col("m"), F.array().cast(T.ArrayType(MATCH))).alias("matches")))

@@ -89,6 +89,21 @@ def test_automaton_path_matches_inline_path(spark, monkeypatch):
     assert scanned == inline
 
 
+def test_substring_join_matches_inline_path(spark, monkeypatch):
+    asset, _, _ = catalogue_frames(spark)
+    rows = [(7, "PAPER", 55, None), (8, "r", 66, ts("2025-01-01 00:00:00")),
+            (9, "industrial paper", 99, ts("2025-01-03 00:00:00"))]
+    extra = spark.createDataFrame(rows, schemas.REASSIGNMENT_REQUEST)
+    requests = _requests(spark).unionByName(extra)
+    inline = sorted((r.asset_id, r.name, tuple(tuple(m) for m in r.matches))
+                    for r in req.matched_requests(asset, requests).collect())
+    monkeypatch.setattr(req, "AUTOMATON_REQUESTS", 0)
+    joined = sorted((r.asset_id, r.name, tuple(tuple(m) for m in r.matches))
+                    for r in req.matched_requests(asset, requests).collect())
+    assert joined == inline
+    assert any(len(m) >= 3 for _, _, m in joined)
+
+
 def test_rejected_requests_have_reasons(spark):
     got = {r.id: r.reason for r in req.validate(_requests(spark)).collect()}
     assert got == {1: None, 2: None, 3: "empty_search_text", 4: "null_search_text",
