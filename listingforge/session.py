@@ -42,8 +42,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(directory)
             directory = spark.sparkContext.getCheckpointDir()
     if not directory:
-        # Unset: fall back to the warehouse folder, which a cluster keeps on
-        # storage shared by all executors.
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage that every "
+                               "executor shares; the jobs write intermediate tables there")
+        # A single-machine session without a setting: the warehouse folder.
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         spark.sparkContext.setCheckpointDir(warehouse + "/_listingforge_checkpoints")
         directory = spark.sparkContext.getCheckpointDir()
