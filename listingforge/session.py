@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 #: Session key naming the folder where jobs write snapshots, queues and logs.
 OUTPUT_DIR_KEY = "spark.listingforge.outputDir"
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, app_name: str = "listingforge",
                   shuffle_partitions: int | None = None,
@@ -15,7 +17,9 @@ def build_session(master: str | None = None, app_name: str = "listingforge",
 
     Adaptive execution stays on so that Spark can coalesce small shuffles,
     broadcast small join sides at run time and split skewed partitions (one
-    listing can carry a tenth of all quote lines).
+    listing can carry a tenth of all quote lines). Stream state lives in
+    RocksDB on local disk rather than on the JVM heap, since exact distinct
+    quote-line counts keep every line id seen.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +29,7 @@ def build_session(master: str | None = None, app_name: str = "listingforge",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
