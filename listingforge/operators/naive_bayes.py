@@ -31,9 +31,16 @@ from listingforge.functions import text
 #: go to the lowest class.
 TIE_TOLERANCE = 1e-9
 
-#: Largest vocabulary broadcast to every task when scoring. Above it the term
-#: table is joined by a salted shuffle, so hot terms spread over many tasks.
-BROADCAST_TERMS = 2_000_000
+#: Largest term table, in estimated bytes, broadcast to every task when
+#: scoring. The estimate counts the measured term bytes plus a per-row
+#: overhead and eight bytes per numeric column, so a wide table (one count
+#: column per fold and class) is broadcast only when it really is small.
+#: Larger tables are joined by a salted shuffle, so hot terms (a media type
+#: word occurs in nearly every text) spread over many tasks.
+BROADCAST_BYTES = 64 << 20
+
+#: Bytes a broadcast hash table spends per row beyond its values.
+ROW_OVERHEAD_BYTES = 48
 
 #: Salt buckets used for the shuffle join of very large vocabularies.
 SALT_BUCKETS = 16
@@ -76,6 +83,7 @@ class NaiveBayesModel:
     vocabulary_size: int
     terms: DataFrame
     alpha: float = 1.0
+    term_bytes: int = 0
 
     @property
     def n_train(self) -> int:
@@ -144,13 +152,45 @@ def fit(doc_terms: DataFrame, is_train: Column, label: str = "quality",
              .agg(F.count(F.lit(1)).alias("train_rows"), F.sum("tf").alias("occurrences"),
                   *counts)
              .persist(StorageLevel.MEMORY_AND_DISK))
-    size = terms.count()
+    size, term_bytes = measure_terms(terms)
     if size == 0:
         raise GradingError("the training rows contain no token: empty vocabulary")
     return NaiveBayesModel(classes=classes,
                            n_docs=[int(r["n_docs"]) for r in stats],
                            n_tokens=[int(r["n_tokens"]) for r in stats],
-                           vocabulary_size=int(size), terms=terms, alpha=alpha)
+                           vocabulary_size=size, terms=terms, alpha=alpha,
+                           term_bytes=term_bytes)
+
+
+def measure_terms(terms: DataFrame) -> tuple[int, int]:
+    """Rows of a term table and the UTF-8 bytes of its terms, in one pass."""
+    row = terms.agg(F.count(F.lit(1)).alias("n"),
+                    F.coalesce(F.sum(F.octet_length("term")), F.lit(0)).alias("b")).first()
+    return int(row["n"]), int(row["b"])
+
+
+def broadcastable(n_terms: int, term_bytes: int, numeric_columns: int) -> bool:
+    """Whether a term table of this size fits the broadcast budget."""
+    estimate = term_bytes + n_terms * (ROW_OVERHEAD_BYTES + 8 * numeric_columns)
+    return estimate <= BROADCAST_BYTES
+
+
+def join_terms(docs: DataFrame, side: DataFrame, keys: Sequence[str], n_terms: int,
+               term_bytes: int, how: str = "left") -> DataFrame:
+    """Join document term rows with a per-term table on ``term``.
+
+    A table within the broadcast budget is broadcast and the documents are
+    not shuffled. A larger one is replicated into ``SALT_BUCKETS`` copies and
+    each document row goes to the copy its ``keys`` hash to, so one hot term
+    is spread over ``SALT_BUCKETS`` tasks instead of one.
+    """
+    if broadcastable(n_terms, term_bytes, len(side.columns) - 1):
+        return docs.join(F.broadcast(side), "term", how)
+    salt = (F.abs(F.xxhash64(*[F.col(c) for c in keys])) % SALT_BUCKETS).cast("int")
+    salted_docs = docs.withColumn("_salt", salt)
+    salted_side = side.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
+    return salted_docs.join(salted_side, ["term", "_salt"], how).drop("_salt")
 
 
 def _model_side(model: NaiveBayesModel) -> DataFrame:
@@ -165,14 +205,7 @@ def score(model: NaiveBayesModel, doc_terms: DataFrame, keys: Sequence[str]) ->
     ``model.classes`` order, plus ``known_tokens`` (L_d)."""
     k = len(model.classes)
     side = _model_side(model)
-    if model.vocabulary_size <= BROADCAST_TERMS:
-        joined = doc_terms.join(F.broadcast(side), "term", "left")
-    else:
-        salt = (F.abs(F.xxhash64(*[F.col(c) for c in keys])) % SALT_BUCKETS).cast("int")
-        salted_docs = doc_terms.withColumn("_salt", salt)
-        salted_side = side.withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
-        joined = salted_docs.join(salted_side, ["term", "_salt"], "left").drop("_salt")
+    joined = join_terms(doc_terms, side, keys, model.vocabulary_size, model.term_bytes)
     known = F.col("w_0").isNotNull()
     sums = (joined.groupBy(*keys)
             .agg(F.sum(F.when(known, F.col("tf")).otherwise(0)).alias("known_tokens"),
@@ -219,10 +252,10 @@ def save_model(model: NaiveBayesModel, path: str) -> None:
     """Write a trained model as two Parquet tables under ``path``."""
     spark = model.terms.sparkSession
     model.terms.write.mode("overwrite").parquet(f"{path}/terms")
-    rows = [(i, c, d, t, model.vocabulary_size, float(model.alpha))
+    rows = [(i, c, d, t, model.vocabulary_size, float(model.alpha), model.term_bytes)
             for i, (c, d, t) in enumerate(zip(model.classes, model.n_docs, model.n_tokens))]
     (spark.createDataFrame(rows, "idx int, grade int, n_docs bigint, n_tokens bigint, "
-                                 "vocabulary_size bigint, alpha double")
+                                 "vocabulary_size bigint, alpha double, term_bytes bigint")
      .coalesce(1).write.mode("overwrite").parquet(f"{path}/classes"))
 
 
@@ -236,7 +269,8 @@ def load_model(spark, path: str) -> NaiveBayesModel:
                            n_tokens=[int(r["n_tokens"]) for r in rows],
                            vocabulary_size=int(rows[0]["vocabulary_size"]),
                            terms=spark.read.parquet(f"{path}/terms"),
-                           alpha=float(rows[0]["alpha"]))
+                           alpha=float(rows[0]["alpha"]),
+                           term_bytes=int(rows[0]["term_bytes"]))
 
 
 def evaluate_many(doc_terms: DataFrame, group: Column, train_groups: Sequence[Sequence[int]],
@@ -286,17 +320,17 @@ def evaluate_many(doc_terms: DataFrame, group: Column, train_groups: Sequence[Se
     def in_vocabulary(m):
         return sum((model_count(m, i) for i in range(1, len(classes))), model_count(m, 0)) > 0
 
-    sizes_row = terms.agg(*[F.count_if(in_vocabulary(m)).alias(f"v_{m}") for m in models]).first()
+    sizes_row = terms.agg(F.count(F.lit(1)).alias("n"),
+                          F.coalesce(F.sum(F.octet_length("term")), F.lit(0)).alias("b"),
+                          *[F.count_if(in_vocabulary(m)).alias(f"v_{m}") for m in models]).first()
     vocab = [int(sizes_row[f"v_{m}"]) for m in models]
-    size = terms.count()
 
     side = terms.select("term", *[F.col(c) for c in column.values()])
-    if size <= BROADCAST_TERMS:
-        side = F.broadcast(side)
     testers = [[m for m in models if g in test_groups[m]] for g in range(n_groups)]
     which = F.element_at(F.array(*[F.array(*[F.lit(m) for m in ms]).cast("array<int>")
                                    for ms in testers]), F.col("_g") + 1)
-    rows = (tagged.withColumn("_m", F.explode(which)).join(side, "term", "left"))
+    rows = join_terms(tagged.withColumn("_m", F.explode(which)), side, ["asset_id", "_m"],
+                      int(sizes_row["n"]), int(sizes_row["b"]))
     model_col = F.col("_m") + 1
 
     def per_model(values):

@@ -89,3 +89,32 @@ def test_predictions_match_a_plain_python_model(spark, small_dir):
     expected = _brute_force(docs[:run.n_train], docs[run.n_train:])
     got = {r.asset_id: r.prediction for r in g.predictions_frame(run).collect()}
     assert got == expected
+
+
+def test_salted_join_matches_broadcast_join(spark, monkeypatch):
+    # "image" occurs in every text, like the media type word of real grading texts.
+    rows = [(i, 1 + i % 3, i, f"image pump {'rusty' if i % 2 else 'clean'} w{i % 5}")
+            for i in range(1, 41)] + [(41, 2, 41, None), (42, 1, 42, "zz")]
+    terms = nb.document_terms(_docs(spark, rows), "text", KEYS)
+    is_train = F.col("position") <= 30
+
+    def run():
+        model = nb.fit(terms, is_train)
+        scored = nb.score(model, terms, KEYS).select("asset_id", nb.prediction(model).alias("p"),
+                                                      "known_tokens", "score_0")
+        got = sorted((r.asset_id, r.p, r.known_tokens, round(r.score_0, 9))
+                     for r in scored.collect())
+        group = (F.col("position") % 3).cast("int")
+        evaluated = nb.evaluate_many(terms, group, [[0, 1], [1, 2]], [[2], [0]], 3)
+        semi = sorted((r.asset_id, r.term, r.tf) for r in nb.join_terms(
+            terms.where(F.col("term").isNotNull()), model.terms.select("term"), ["asset_id"],
+            model.vocabulary_size, model.term_bytes, "left_semi").collect())
+        model.terms.unpersist()
+        return got, evaluated, semi
+
+    broadcast = run()
+    monkeypatch.setattr(nb, "BROADCAST_BYTES", 0)
+    salted = run()
+    assert salted == broadcast
+    # A null text yields no term rows; grading quarantines such rows first.
+    assert {r[0] for r in broadcast[0]} == set(range(1, 43)) - {41}
