@@ -249,14 +249,15 @@ def posteriors(model: NaiveBayesModel, scored: DataFrame, key: str) -> DataFrame
 
 
 def save_model(model: NaiveBayesModel, path: str) -> None:
-    """Write a trained model as two Parquet tables under ``path``."""
+    """Write a trained model as two Parquet tables under ``path``, which must
+    not exist yet."""
     spark = model.terms.sparkSession
-    model.terms.write.mode("overwrite").parquet(f"{path}/terms")
+    model.terms.write.mode("errorifexists").parquet(f"{path}/terms")
     rows = [(i, c, d, t, model.vocabulary_size, float(model.alpha), model.term_bytes)
             for i, (c, d, t) in enumerate(zip(model.classes, model.n_docs, model.n_tokens))]
     (spark.createDataFrame(rows, "idx int, grade int, n_docs bigint, n_tokens bigint, "
                                  "vocabulary_size bigint, alpha double, term_bytes bigint")
-     .coalesce(1).write.mode("overwrite").parquet(f"{path}/classes"))
+     .coalesce(1).write.mode("errorifexists").parquet(f"{path}/classes"))
 
 
 def load_model(spark, path: str) -> NaiveBayesModel:

@@ -376,18 +376,21 @@ def write_by_class(store: CatalogueStore, changes: DataFrame, run_id: str,
                .groupBy("new_grade").count().collect())
     per_class = {row["new_grade"]: int(row["count"]) for row in counted}
     results = []
-    base = store.run_path("grade_changes", run_id)
+    base = store.attempt_path("grade_changes", run_id)
     for grade in classes:
         rows = changes.where(F.col("new_grade") == F.lit(grade))
         if max_writers:
             rows = rows.coalesce(max_writers)
         target = f"{base}/grade={grade}"
         try:
-            rows.select("asset_id", "old_grade", "new_grade").write.mode("overwrite").parquet(target)
+            (rows.select("asset_id", "old_grade", "new_grade")
+             .write.mode("errorifexists").parquet(target))
             results.append((grade, per_class.get(grade, 0), "ok"))
         except Exception:
             # A failed class is recorded; the next class is still attempted.
             results.append((grade, per_class.get(grade, 0), "failed"))
+    if any(status == "ok" for _, _, status in results):
+        store.commit("grade_changes", run_id, base)
     return results
 
 

@@ -1,21 +1,26 @@
 """Where jobs write: versioned snapshots, the sync queue, change logs, side
 tables and completion markers, all as plain Parquet or CSV folders.
 
-Nothing is updated in place. Every run writes under its own ``run_id``:
-
-* ``<root>/<table>/version=<run_id>/``            new table snapshots
-* ``<root>/website_api_sync_queue/run_id=<id>/``  queue rows appended by a run
-* ``<root>/change_log/run_id=<id>/``              CSV change logs
-* ``<root>/<side table>/run_id=<id>/``            quarantines and reports
-* ``<root>/_runs/<job>/<run_id>/<step>/``         completion markers
-
-A retry of the same run rewrites only its own folders, so it never adds rows;
-readers take only runs whose completion marker exists.
+Nothing is updated in place and nothing is ever deleted. Every write goes to a
+fresh attempt folder and is then recorded in an append-only commit log:
+
+* ``<root>/<table>/version=<v>/attempt=<a>/``            new table snapshots
+* ``<root>/website_api_sync_queue/run_id=<id>/attempt=<a>/``  queue rows of a run
+* ``<root>/change_log/run_id=<id>/attempt=<a>/``          CSV change logs
+* ``<root>/<side table>/run_id=<id>/attempt=<a>/``        quarantines and reports
+* ``<root>/_commits/{runs,versions}/<table>/<key>/``      commit records
+* ``<root>/_runs/<job>/<run_id>/<step>/``                 completion markers
+
+Readers take the latest committed attempt of a run, so a retried run (same
+run id) replaces its earlier output for every reader without removing any
+file, and never adds rows twice. An attempt that failed before its commit is
+never read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +45,13 @@ CSV_OPTIONS = {
 }
 
 
+COMMIT = "kind string, table_name string, key string, path string, committed_at timestamp"
+
+
+class MissingOutputError(FileNotFoundError):
+    """No committed output exists for the requested table and run."""
+
+
 class CatalogueStore:
     """Output folders of the jobs under one root."""
 
@@ -47,15 +59,44 @@ class CatalogueStore:
         self.spark = spark
         self.root = output_dir(spark, root)
 
-    # -- paths -------------------------------------------------------------
+    # -- paths and commits ---------------------------------------------------
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def run_path(self, table: str, run_id: str) -> str:
-        return self.path(table, f"run_id={run_id}")
+    def attempt_path(self, table: str, run_id: str, kind: str = "runs") -> str:
+        """A new, unused folder for one attempt at writing a run's table."""
+        key = "version" if kind == "versions" else "run_id"
+        return self.path(table, f"{key}={run_id}", f"attempt={uuid.uuid4().hex}")
+
+    def commit(self, table: str, run_id: str, target: str, kind: str = "runs") -> None:
+        """Record ``target`` as the current output of ``table`` for ``run_id``."""
+        record = self.spark.createDataFrame(
+            [(kind, table, run_id, target, dt.datetime.now(dt.timezone.utc))], COMMIT)
+        record.coalesce(1).write.mode("append").parquet(self.path("_commits", kind, table, run_id))
 
-    def snapshot_path(self, table: str, version: str) -> str:
-        return self.path(table, f"version={version}")
+    def committed_path(self, table: str, run_id: str, kind: str = "runs") -> str:
+        """The latest committed attempt of ``table`` for ``run_id``."""
+        try:
+            rows = (self.spark.read.schema(COMMIT)
+                    .parquet(self.path("_commits", kind, table, run_id))
+                    .orderBy(F.col("committed_at").desc(), F.col("path").desc())
+                    .limit(1).collect())
+        except AnalysisException:
+            rows = []
+        if not rows:
+            raise MissingOutputError(f"no committed {table} output for {run_id}")
+        return rows[0]["path"]
+
+    def committed_paths(self, table: str, kind: str = "runs") -> list[str]:
+        """The latest committed attempt of ``table`` for every run (one row
+        per run reaches the driver)."""
+        try:
+            commits = (self.spark.read.schema(COMMIT).option("recursiveFileLookup", "true")
+                       .parquet(self.path("_commits", kind, table)))
+        except AnalysisException:
+            return []
+        latest = F.max_by(F.col("path"), F.struct("committed_at", "path"))
+        return [r["p"] for r in commits.groupBy("key").agg(latest.alias("p")).collect()]
 
     # -- markers -----------------------------------------------------------
     def _exists(self, path: str) -> bool:
@@ -75,29 +116,31 @@ class CatalogueStore:
         marker = self.spark.createDataFrame(
             [(job, run_id, step, now)],
             "job string, run_id string, step string, finished_at timestamp")
-        marker.coalesce(1).write.mode("overwrite").parquet(self.path("_runs", job, run_id, step))
+        marker.coalesce(1).write.mode("append").parquet(self.path("_runs", job, run_id, step))
 
     # -- generic tables ----------------------------------------------------
     def write_run_table(self, df: DataFrame, table: str, run_id: str,
                         max_files: int | None = None) -> str:
-        """Write a run's rows of a side table, replacing only that run's folder."""
-        target = self.run_path(table, run_id)
+        """Write a run's rows of a side table as a new committed attempt."""
+        target = self.attempt_path(table, run_id)
         if max_files:
             df = df.coalesce(max_files)
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("errorifexists").parquet(target)
+        self.commit(table, run_id, target)
         return target
 
     def read_run_table(self, table: str, run_id: str) -> DataFrame:
-        return self.spark.read.parquet(self.run_path(table, run_id))
+        return self.spark.read.parquet(self.committed_path(table, run_id))
 
     def write_snapshot(self, df: DataFrame, table: str, version: str) -> str:
         """Write a new version of a table; earlier versions are never touched."""
-        target = self.snapshot_path(table, version)
-        df.write.mode("overwrite").parquet(target)
+        target = self.attempt_path(table, version, "versions")
+        df.write.mode("errorifexists").parquet(target)
+        self.commit(table, version, target, "versions")
         return target
 
     def read_snapshot(self, table: str, version: str) -> DataFrame:
-        raw = self.spark.read.parquet(self.snapshot_path(table, version))
+        raw = self.spark.read.parquet(self.committed_path(table, version, "versions"))
         schema = schemas.TABLES.get(table)
         if schema is None:
             return raw
@@ -105,8 +148,8 @@ class CatalogueStore:
 
     # -- the sync queue ----------------------------------------------------
     def append_queue(self, events: DataFrame, run_id: str) -> str:
-        """Append a run's sync events. Retrying the run replaces its own rows,
-        so the queue never receives them twice."""
+        """Append a run's sync events. A retried run's rows supersede its
+        earlier attempt, so readers never receive them twice."""
         rows = events.select(F.col("entity_type").cast("string"),
                              F.col("entity_id").cast("long"))
         return self.write_run_table(rows, QUEUE, run_id)
@@ -115,21 +158,29 @@ class CatalogueStore:
         """The queue rows one run appended."""
         try:
             return self.read_run_table(QUEUE, run_id).select("entity_type", "entity_id")
-        except AnalysisException:
+        except MissingOutputError:
+            return self.spark.createDataFrame([], schemas.SYNC_EVENT)
+
+    def queue(self) -> DataFrame:
+        """Every committed queue row of every run."""
+        paths = self.committed_paths(QUEUE)
+        if not paths:
             return self.spark.createDataFrame([], schemas.SYNC_EVENT)
+        return self.spark.read.parquet(*paths).select("entity_type", "entity_id")
 
     # -- change logs -------------------------------------------------------
     def change_log_path(self, run_id: str) -> str:
-        return self.run_path("change_log", run_id)
+        return self.committed_path("change_log", run_id)
 
     def write_change_log(self, plan: DataFrame, job: str, run_id: str) -> str:
         """Write a run's change log as one CSV folder with a header, unless this
         run already wrote it; earlier runs' logs are never overwritten."""
-        target = self.change_log_path(run_id)
         if self.is_done(job, run_id, "change_log"):
-            return target
+            return self.change_log_path(run_id)
+        target = self.attempt_path("change_log", run_id)
         rows = plan.select(*[F.col(f.name).cast(f.dataType) for f in schemas.CHANGE_LOG.fields])
-        rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
+        rows.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
+        self.commit("change_log", run_id, target)
         self.mark_done(job, run_id, "change_log")
         return target
 

@@ -338,13 +338,14 @@ def trained_model(spark: SparkSession, tables_dir: str,
     """The batch-trained grading model, trained and saved once, then loaded."""
     store = CatalogueStore(spark, output)
     model_id = g.default_run_id("grading_model", tables_dir)
-    path = store.path("models", model_id)
     if not store.is_done("grading_model", model_id):
         run = g.prepare_from_tables(spark, tables_dir)
+        path = store.attempt_path("models", model_id)
         nb.save_model(run.model, path)
+        store.commit("models", model_id, path)
         run.release()
         store.mark_done("grading_model", model_id)
-    return nb.load_model(spark, path)
+    return nb.load_model(spark, store.committed_path("models", model_id))
 
 
 def stream_grade_new_listings(spark: SparkSession, tables_dir: str,

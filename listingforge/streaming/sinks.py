@@ -2,13 +2,16 @@
 
 Streaming aggregations in update mode emit, per micro-batch, the new values
 of the keys that changed. ``KeyedChangelogSink`` writes each micro-batch to
-its own ``epoch=<batch id>`` folder, replacing that folder if Spark replays
-the batch after a failure, so a batch is never counted twice. Reading keeps
-the row of the latest epoch per key: the current value of every key.
+a new ``epoch=<batch id>/attempt=<id>`` folder. If Spark replays a batch
+after a failure, the replay carries the same rows as the first attempt, so a
+second copy of an epoch changes no key's value and nothing is ever deleted.
+Reading keeps the row of the latest epoch per key: the current value of
+every key.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -30,13 +33,15 @@ class KeyedChangelogSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.transform(batch) if self.transform else batch
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        rows.write.mode("overwrite").parquet(f"{self.path}/epoch={batch_id}")
+        target = f"{self.path}/epoch={batch_id}/attempt={uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(target)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current value of every key."""
         try:
             changes = spark.read.schema(
-                T.StructType(self.schema.fields + [T.StructField("epoch", T.LongType())])
+                T.StructType(self.schema.fields + [T.StructField("epoch", T.LongType()),
+                                                   T.StructField("attempt", T.StringType())])
             ).parquet(self.path)
         except AnalysisException:
             return spark.createDataFrame([], self.schema)

@@ -43,7 +43,7 @@ def test_passing_run_writes_snapshot_queue_and_is_idempotent(spark, small_dir):
     # A retry of the same run adds nothing.
     again = g.run_grading_job(asset, quotes, media, store=store, run_id="r1")
     assert again.events().count() == events.count()
-    assert store.spark.read.parquet(store.path("website_api_sync_queue")).count() == events.count()
+    assert store.queue().count() == events.count()
 
 
 def test_quarantined_rows_are_reported_and_not_written(spark, small_dir):

@@ -44,3 +44,23 @@ def test_jdbc_read_with_partitioned_scan(spark, small_dir):
                      upper_bound=10_000, num_partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in asset.collect())
+
+
+def test_retried_writes_supersede_without_deleting(spark):
+    import glob
+
+    store = CatalogueStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    first = spark.createDataFrame([(1, 10)], "asset_id long, n long")
+    second = spark.createDataFrame([(1, 11), (2, 20)], "asset_id long, n long")
+    store.write_run_table(first, "report", "r1")
+    store.write_run_table(second, "report", "r1")
+    assert sorted(map(tuple, store.read_run_table("report", "r1").collect())) == [(1, 11), (2, 20)]
+    assert len(glob.glob(f"{store.root}/report/run_id=r1/attempt=*")) == 2
+    events = spark.createDataFrame([("assets", 1), ("assets", 2)], schemas.SYNC_EVENT)
+    store.append_queue(events, "r1")
+    store.append_queue(events, "r1")
+    store.append_queue(events.limit(1), "r2")
+    assert store.queue().count() == 3
+    assert store.queued("r3").count() == 0
+    with pytest.raises(FileNotFoundError):
+        store.read_run_table("report", "r2")
