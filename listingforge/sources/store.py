@@ -58,6 +58,8 @@ class CatalogueStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = output_dir(spark, root)
+        # Attempts this store committed itself: their reads need no lookup.
+        self._own_commits: dict[tuple[str, str, str], str] = {}
 
     # -- paths and commits ---------------------------------------------------
     def path(self, *parts: str) -> str:
@@ -73,9 +75,13 @@ class CatalogueStore:
         record = self.spark.createDataFrame(
             [(kind, table, run_id, target, dt.datetime.now(dt.timezone.utc))], COMMIT)
         record.coalesce(1).write.mode("append").parquet(self.path("_commits", kind, table, run_id))
+        self._own_commits[(kind, table, run_id)] = target
 
     def committed_path(self, table: str, run_id: str, kind: str = "runs") -> str:
         """The latest committed attempt of ``table`` for ``run_id``."""
+        own = self._own_commits.get((kind, table, run_id))
+        if own is not None:
+            return own
         try:
             rows = (self.spark.read.schema(COMMIT)
                     .parquet(self.path("_commits", kind, table, run_id))
