@@ -8,6 +8,7 @@ shuffled.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -182,16 +183,20 @@ def orphan_quote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_clean_quote_lines(quotes: DataFrame, asset: DataFrame, *, store: CatalogueStore,
                           run_id: str) -> DataFrame:
     """Write one row per line id of a known listing as a new clean version,
-    and the orphans to a quarantine table; a rerun rewrites the same rows."""
+    and the orphans to a quarantine table; a rerun rewrites the same rows.
+
+    The classification (a shuffle of every line) is persisted once and feeds
+    both writes; a lost executor's blocks are recomputed from the inputs."""
     job = "clean_quote_lines"
     if not store.is_done(job, run_id):
-        classified = classify_lines(quotes, asset)
+        classified = classify_lines(quotes, asset).persist(StorageLevel.MEMORY_AND_DISK)
         store.write_run_table(classified.where(F.col("reason").isNotNull())
                               .select("id", "quote_id", "asset_id", "date_created", "reason"),
                               "quote_line_quarantine", run_id)
         store.write_snapshot(classified.where(F.col("reason").isNull())
                              .select("id", "quote_id", "asset_id", "date_created"),
                              "quote_asset_detailed", run_id)
+        classified.unpersist()
         store.mark_done(job, run_id)
     return store.read_snapshot("quote_asset_detailed", run_id)
 
