@@ -100,9 +100,16 @@ COUNTS = T.StructType([
 ])
 
 
+def distinct_lines(quotes: DataFrame) -> DataFrame:
+    """Each (listing id, line id) pair once, as the batch count of distinct
+    line ids per listing sees it: null listing or line ids never count."""
+    return (quotes.where(F.col("asset_id").isNotNull() & F.col("id").isNotNull())
+            .dropDuplicates(["asset_id", "id"]))
+
+
 def quote_media_count_stream(quotes: DataFrame, media: DataFrame) -> DataFrame:
     """Running quote-line and eligible-media counts per listing id."""
-    lines = (quotes.where(F.col("asset_id").isNotNull()).dropDuplicates(["id"])
+    lines = (distinct_lines(quotes)
              .select("asset_id", F.lit(1).alias("q"), F.lit(0).alias("m")))
     files = (feat.eligible_media(media)
              .select("asset_id", F.lit(0).alias("q"), F.lit(1).alias("m")))
@@ -283,7 +290,7 @@ def listing_state_stream(asset: DataFrame, quotes: DataFrame, media: DataFrame)
     none_file = F.lit(None).cast("long")
     rows = asset.select(F.col("id").alias("asset_id"), listing.alias("a"),
                         F.lit(0).alias("q"), none_file.alias("f"))
-    lines = (quotes.where(F.col("asset_id").isNotNull()).dropDuplicates(["id"])
+    lines = (distinct_lines(quotes)
              .select("asset_id", none_listing.alias("a"), F.lit(1).alias("q"),
                      none_file.alias("f")))
     files = (feat.eligible_media(media)

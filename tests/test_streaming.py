@@ -80,3 +80,24 @@ def test_grading_stream_scores_arriving_listings_with_the_batch_model(spark, sma
      .parquet(f"{folder}/asset.parquet"))
     final = streams.stream_grade_new_listings(spark, folder, **kwargs)
     assert_same(final, small_dir, grading_reports.PREDICT_GRADES_SQL)
+
+
+def test_stream_counts_lines_per_listing_like_the_batch(spark):
+    from listingforge import schemas
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tables"
+    quotes = [(1, 10, 100, None), (1, 10, 100, None),  # a line stored twice
+              (2, 11, 100, None), (2, 11, 200, None),  # one line id under two listings
+              (3, 13, None, None)]  # a line of no listing
+    media = [(1, 100, 5, "image", None), (2, 200, 7, "DOC", None), (3, 200, 1, "video", None)]
+    for rows, table in ((quotes, "quote_asset_detailed"), (media, "media")):
+        for row in rows:
+            (spark.createDataFrame([row], schemas.TABLES[table]).coalesce(1)
+             .write.mode("append").parquet(f"{folder}/{table}.parquet"))
+    streamed = streams.stream_quote_media_counts(spark, folder, max_files_per_trigger=2,
+                                                 stream_id="test-line-keys")
+    batch = catalogue.quote_media_counts(spark, folder)
+    got = sorted(map(tuple, streamed.select("asset_id", "quote_count", "media_count").collect()))
+    want = sorted(map(tuple, batch.select("asset_id", "quote_count", "media_count").collect()))
+    assert got == want
+    assert (100, 2, 1) in got
