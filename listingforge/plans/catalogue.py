@@ -183,7 +183,7 @@ def orphan_quote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_clean_quote_lines(quotes: DataFrame, asset: DataFrame, *, store: CatalogueStore,
                           run_id: str) -> DataFrame:
     """Write one row per line id of a known listing as a new clean version,
-    and the orphans to a quarantine table; a rerun rewrites the same rows.
+    and the orphans to a quarantine table; a rerun writes a new attempt of the same rows.
 
     The classification (a shuffle of every line) is persisted once and feeds
     both writes; a lost executor's blocks are recomputed from the inputs."""

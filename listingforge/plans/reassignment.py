@@ -55,7 +55,7 @@ def run_reassignment(asset: DataFrame, *, store: CatalogueStore, run_id: str,
     """Preview, log, update, queue and reconcile, in that order.
 
     No match is a successful run that writes nothing. A run already complete
-    is not repeated; a retry rewrites only its own folders.
+    is not repeated; a retry writes new attempts that supersede its own earlier ones.
     """
     job = "reassign_manufacturer"
     if store.is_done(job, run_id):
