@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 #: Session key naming the folder where jobs write snapshots, queues and logs.
@@ -47,7 +49,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(directory)
             directory = spark.sparkContext.getCheckpointDir()
     if not directory:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder on storage that every "
                                "executor shares; the jobs write intermediate tables there")
         # A single-machine session without a setting: the warehouse folder.
