@@ -4,11 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingforge.llm import simhash
-from listingforge.llm.tables import read
+from listingforge.llm import language, simhash
+from listingforge.llm.tables import bucket, read
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash over three-word shingles and its group of
     documents linked by steps of two bits or fewer."""
     return simhash.near_duplicates(read(spark, tables_dir, "documents"), width=3, radius=2)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document, learned from the labelled
+    documents outside the held-out third."""
+    docs = read(spark, tables_dir, "documents")
+    held_out = bucket("doc_id", 3) == 1
+    model = language.fit(docs.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), language.predicted(docs, model).alias("found"))
+            .select("doc_id", "held_out", "found.lang_pred", "found.score"))

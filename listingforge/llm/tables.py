@@ -36,7 +36,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def fixed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """At most ``rows`` rows of ``df``, the same ones on every run: those whose
-    hashed ``key`` is smallest."""
-    return df.orderBy(F.xxhash64(F.col(key)), F.col(key)).limit(rows)
+def share_of(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df`` (all if it has fewer), chosen by hashed
+    ``key`` so that every run takes the same ones, without moving any row."""
+    total = df.count()
+    if total <= rows:
+        return df
+    return df.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < int(1_000_000 * rows / total))
