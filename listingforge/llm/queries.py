@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from listingforge.llm import language, simhash
+from listingforge.llm import language, simhash, toxicity
 from listingforge.llm.tables import bucket, read
 
 
@@ -22,3 +23,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit(docs.where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), language.predicted(docs, model).alias("found"))
             .select("doc_id", "held_out", "found.lang_pred", "found.score"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels outside the
+    held-out fifth."""
+    docs = read(spark, tables_dir, "documents")
+    held_out = bucket("doc_id", 5) == 0
+    model = toxicity.fit(docs, read(spark, tables_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
