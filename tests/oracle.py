@@ -10,7 +10,7 @@ import os
 import duckdb
 
 CATALOGUE = ("asset", "quote_asset_detailed", "media", "manufacturer",
-             "website_api_sync_queue", "reassignment_request")
+             "website_api_sync_queue", "reassignment_request", "documents")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
