@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingforge.llm import exact_dedup, language, simhash, toxicity
+from listingforge.llm import exact_dedup, language, packing, simhash, toxicity
 from listingforge.llm.tables import bucket, read
 
 
@@ -47,3 +47,8 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM documents
 WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 16,384 bytes without repeated texts."""
+    return packing.packed_sequences(read(spark, tables_dir, "documents"))
