@@ -100,3 +100,12 @@ def exact_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_co
         F.col("owner.id").alias("doc_id"), "keep_id", "group_size",
         F.col("owner.id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("owner.hash")).alias("text_sha256"))
+
+
+def without_copies(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents that stay, with all their columns. Rows that repeat both the
+    id and the text of one that stays are kept with it."""
+    staying = exact_duplicates(documents, id_column=id_column, text_column=text_column).where("kept")
+    return documents.join(staying, documents[id_column].eqNullSafe(staying["doc_id"])
+                          & (F.sha2(F.coalesce(documents[text_column].cast("string"), F.lit("")), 256)
+                             == staying["text_sha256"]), "left_semi")

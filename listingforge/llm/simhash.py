@@ -180,3 +180,11 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
     return (marked.join(rooted.join(groups, "root").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                     "component_id"))
+
+
+def without_near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
+                            width: int = 3, radius: int = 2) -> DataFrame:
+    """The document with the smallest id of each group, with all its columns."""
+    groups = near_duplicates(documents, id_column=id_column, text_column=text_column, width=width, radius=radius)
+    staying = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return documents.join(staying, documents[id_column].eqNullSafe(staying["doc_id"]), "left_semi")
