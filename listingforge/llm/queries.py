@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingforge.llm import exact_dedup, language, packing, simhash, toxicity
+from listingforge.llm import exact_dedup, language, packing, sharding, simhash, toxicity
 from listingforge.llm.tables import bucket, read
 
 
@@ -52,3 +52,14 @@ WINDOW same AS (PARTITION BY coalesce(text, ''))
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 16,384 bytes without repeated texts."""
     return packing.packed_sequences(read(spark, tables_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes, each with its position.
+
+    The map balances bytes, so a further shard is filled by rebalancing it and
+    ``grown_shard`` stays null.
+    """
+    placed = sharding.sharded(read(spark, tables_dir, "documents"), shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
