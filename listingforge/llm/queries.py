@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingforge.llm import exact_dedup, language, packing, sharding, simhash, toxicity
+from listingforge.llm import exact_dedup, language, licenses, packing, sharding, simhash, toxicity
 from listingforge.llm.tables import bucket, read
 
 
@@ -63,3 +63,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = sharding.sharded(read(spark, tables_dir, "documents"), shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names or contains."""
+    return licenses.scan_licenses(read(spark, tables_dir, "documents"))
