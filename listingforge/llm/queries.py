@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingforge.llm import exact_dedup, language, licenses, packing, sharding, simhash, toxicity
+from listingforge.llm import (exact_dedup, language, licenses, packing, sentencepiece_bpe, sharding,
+                              simhash, toxicity)
 from listingforge.llm.tables import bucket, read
 
 
@@ -68,3 +69,9 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that every document names or contains."""
     return licenses.scan_licenses(read(spark, tables_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The token count of every document, with digests of its ids and of the text
+    they decode to."""
+    return sentencepiece_bpe.token_digests(read(spark, tables_dir, "documents"), sentencepiece_bpe.read_model())
