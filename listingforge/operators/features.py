@@ -63,7 +63,8 @@ def quote_line_counts(quotes: DataFrame) -> DataFrame:
             .agg(F.count_distinct("id").alias("quote_count")))
 
 
-_MIN_LONG = -(2 ** 63)
+#: Rank of a file without a size, below that of any bigint size.
+_NO_SIZE = "-1000000000000000000000"
 
 
 def _type_order(types) -> list[str]:
@@ -73,44 +74,39 @@ def _type_order(types) -> list[str]:
 
 
 def file_rank_key(types=ELIGIBLE_MEDIA_TYPES):
-    """One orderable long per eligible file: ``size * k + type index`` (k
+    """One orderable decimal per eligible file: ``size * k + type index`` (k
     eligible types), null sizes below every size.
 
     The largest key is the representative file, so the choice is a plain
-    ``max`` of a long, which Spark aggregates in a hash table; a ``max`` of a
-    struct would force a sort-based aggregate. Sizes whose key would not fit
-    in a long raise an error instead of ranking wrongly.
+    ``max`` of a number, which Spark aggregates in a hash table; a ``max`` of a
+    struct would force a sort-based aggregate. The decimal is wide enough for
+    every size.
     """
     order = _type_order(types)
-    k = len(order)
-    limit = (2 ** 63 - 1) // k - k
     index = F.coalesce(*[F.when(F.lower("media_type") == t, F.lit(i)) for i, t in enumerate(order)],
-                       F.lit(0)).cast("long")
-    size = F.col("size")
-    return (F.when(size.isNull(), F.lit(_MIN_LONG) + index)
-            .when((size > limit) | (size < -limit),
-                  F.raise_error(F.lit("media size out of the supported range")))
-            .otherwise(size * F.lit(k) + index))
+                       F.lit(0))
+    size = F.col("size").cast("decimal(19,0)") * F.lit(len(order)).cast("decimal(5,0)")
+    base = F.coalesce(size, F.lit(_NO_SIZE).cast("decimal(25,0)"))
+    return (base + index.cast("decimal(5,0)")).cast("decimal(30,0)")
 
 
 def decode_file_rank(key, types=ELIGIBLE_MEDIA_TYPES):
     """``(msize, mtype)`` columns of a key made by :func:`file_rank_key`."""
     order = _type_order(types)
-    k = len(order)
     key = F.col(key) if isinstance(key, str) else key
-    is_null_size = key < F.lit(_MIN_LONG + k)
-    index = F.when(is_null_size, key - F.lit(_MIN_LONG)).otherwise(F.pmod(key, F.lit(k)))
-    whole = (key - F.pmod(key, F.lit(k))).cast("decimal(20,0)")
-    size = F.when(~is_null_size, (whole / F.lit(k)).cast("long"))
-    mtype = F.element_at(F.array(*[F.lit(t) for t in order]), (index + 1).cast("int"))
-    return size, mtype
+    k = F.lit(len(order)).cast("decimal(30,0)")
+    has_size = key >= F.lit(_NO_SIZE).cast("decimal(30,0)") / 2
+    base = F.when(has_size, F.lit(0)).otherwise(F.lit(_NO_SIZE).cast("decimal(30,0)"))
+    index = F.pmod(key - base, k).cast("int")
+    size = F.when(has_size, F.call_function("div", key - index, k))
+    return size, F.element_at(F.array(*[F.lit(t) for t in order]), index + 1)
 
 
 def media_summary(media: DataFrame, types=ELIGIBLE_MEDIA_TYPES) -> DataFrame:
     """Per listing with eligible media: how many files, and the representative
     one (largest size, null sizes last, then lower-cased type descending).
 
-    Size and type are packed into one long key (see :func:`file_rank_key`),
+    Size and type are packed into one key (see :func:`file_rank_key`),
     so they always come from the same file and the choice is one mergeable
     hash aggregate.
     """

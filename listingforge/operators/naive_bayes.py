@@ -45,9 +45,6 @@ ROW_OVERHEAD_BYTES = 48
 #: Salt buckets used for the shuffle join of very large vocabularies.
 SALT_BUCKETS = 16
 
-#: Largest number of distinct classes; each class becomes a score column.
-MAX_CLASSES = 256
-
 
 class GradingError(RuntimeError):
     """The training data cannot produce a model."""
@@ -65,13 +62,6 @@ def document_terms(docs: DataFrame, text_col: str, keys: Sequence[str]) -> DataF
     return exploded.groupBy(*keys, "term").agg(F.count("term").alias("tf"))
 
 
-def vocabulary(doc_terms: DataFrame, is_train: Column) -> DataFrame:
-    """Every distinct token of the training rows: ``term, train_rows, occurrences``."""
-    return (doc_terms.where(is_train & F.col("term").isNotNull())
-            .groupBy("term")
-            .agg(F.count(F.lit(1)).alias("train_rows"), F.sum("tf").alias("occurrences")))
-
-
 @dataclass
 class NaiveBayesModel:
     """A trained model: class statistics on the driver (one entry per class)
@@ -136,12 +126,9 @@ def fit(doc_terms: DataFrame, is_train: Column, label: str = "quality",
                   F.sum("tf").alias("n_tokens"))
              .where(F.col("n_docs") > 0)
              .orderBy(label)
-             .limit(MAX_CLASSES + 1)
              .collect())
     if not stats:
         raise GradingError("no training rows: the model cannot be trained")
-    if len(stats) > MAX_CLASSES:
-        raise GradingError(f"more than {MAX_CLASSES} distinct grades among training rows")
     if any(row[label] is None for row in stats):
         raise GradingError("training rows include a null grade")
     classes = [int(row[label]) for row in stats]
@@ -294,8 +281,6 @@ def evaluate_many(doc_terms: DataFrame, group: Column, train_groups: Sequence[Se
                   F.sum("tf").alias("tokens"))
              .collect())
     classes = sorted({int(r[label]) for r in stats if r[label] is not None and r["docs"] > 0})
-    if len(classes) > MAX_CLASSES:
-        raise GradingError(f"more than {MAX_CLASSES} distinct grades")
     docs = {(r["_g"], r[label]): int(r["docs"]) for r in stats}
     tokens = {(r["_g"], r[label]): int(r["tokens"]) for r in stats}
 

@@ -1,43 +1,18 @@
 """Match listing names against a table of reassignment requests.
 
-Every listing is compared with every valid request inside its own row, so no
-listing-by-request pairs are shuffled and no cross join is planned:
-
-* up to ``INLINE_REQUESTS`` requests become a literal array that each row
-  filters with ``contains`` (one narrow projection over the asset table);
-* beyond that, the lower-cased request texts are compiled into one
-  Aho-Corasick automaton, broadcast once, and each partition of names is
-  scanned in Arrow batches with ``mapInPandas``; every occurrence of every
-  text is found in one pass over a name;
-* request tables too large for one automaton never reach the driver: each
-  name is cut into its distinct substrings of every request length, and
-  those are equi-joined with the request texts in a shuffle join (AQE splits
-  a hot substring's partition).
-
-Both paths return, per listing, the matching requests sorted by
-``(date_created, request_id)``, the order in which requests apply.
+A name can only contain a request's text if it contains how that text begins.
+Names are therefore looked up by their short substrings, joined with the
+requests that begin with them, and then checked for the whole text. This one way
+serves any number of requests, loses no match, and plans no cross join.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-#: Requests matched with an inline array; more use the automaton.
-INLINE_REQUESTS = 1_000
-
-#: Requests compiled into one broadcast automaton at most, and the total
-#: characters of their texts; both are counted before any request is
-#: collected. Larger request tables use the substring join.
-AUTOMATON_REQUESTS = 100_000
-AUTOMATON_CHARACTERS = 4_000_000
 
-MATCH = T.StructType([
-    T.StructField("date_created", T.TimestampType()),
-    T.StructField("request_id", T.LongType()),
-    T.StructField("manufacturer_client_id", T.LongType()),
-])
+#: Characters of a request's text that listings are looked up by.
+HEAD = 6
 
 
 def validate(requests: DataFrame) -> DataFrame:
@@ -49,117 +24,40 @@ def validate(requests: DataFrame) -> DataFrame:
     return requests.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
-def _valid(requests: DataFrame) -> DataFrame:
-    return (validate(requests).where("valid")
-            .select("date_created", F.col("id").alias("request_id"), "manufacturer_client_id",
-                    F.lower("search_text").alias("needle")))
-
-
-def matched_requests(asset: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per listing: ``asset_id, name, manufacturer_client_id, matches`` where
-    ``matches`` is the sorted array of matching valid requests (possibly
-    empty). Null names match nothing."""
-    valid = _valid(requests)
-    size = valid.agg(F.count(F.lit(1)).alias("n"),
-                     F.coalesce(F.sum(F.length("needle")), F.lit(0)).alias("chars")).first()
-    if size["n"] > AUTOMATON_REQUESTS or size["chars"] > AUTOMATON_CHARACTERS:
-        return _substring_join(asset, valid)
-    rows = valid.orderBy("date_created", "request_id").collect()
-    if len(rows) <= INLINE_REQUESTS:
-        return _inline(asset, rows)
-    return _automaton(asset, rows)
-
-
-def _inline(asset: DataFrame, rows: list) -> DataFrame:
-    literal = [F.struct(F.lit(r["date_created"]).cast("timestamp").alias("date_created"),
-                        F.lit(r["request_id"]).cast("long").alias("request_id"),
-                        F.lit(r["manufacturer_client_id"]).cast("long")
-                        .alias("manufacturer_client_id"),
-                        F.lit(r["needle"]).alias("needle"))
-               for r in rows]
-    name = F.lower(F.col("name"))
-    if literal:
-        found = F.filter(F.array(*literal), lambda r: name.contains(r["needle"]))
-        matches = F.transform(found, lambda r: F.struct(
-            r["date_created"].alias("date_created"), r["request_id"].alias("request_id"),
-            r["manufacturer_client_id"].alias("manufacturer_client_id")))
-        matches = F.when(F.col("name").isNull(), F.array().cast(T.ArrayType(MATCH))) \
-            .otherwise(matches)
-    else:
-        matches = F.array().cast(T.ArrayType(MATCH))
-    return asset.select(F.col("id").alias("asset_id"), "name", "manufacturer_client_id",
-                        matches.alias("matches"))
-
-
-def _automaton(asset: DataFrame, rows: list) -> DataFrame:
-    import ahocorasick
+def containing(names: DataFrame, needles: DataFrame, name: str = "lname",
+               needle: str = "needle") -> DataFrame:
+    """Join every row of ``names`` with the rows of ``needles`` whose non-empty
+    text its name contains, ignoring nothing. The columns of both are kept, so their
+    names must differ."""
+    keyed = needles.withColumn("_head", F.substring(needle, 1, HEAD))
+    # At most HEAD different lengths reach the driver.
+    lengths = sorted(r["n"] for r in keyed.select(F.length("_head").alias("n")).distinct().collect())
+    text = F.col(name)
 
-    spark = asset.sparkSession
-    by_needle: dict[str, list[int]] = {}
-    for index, row in enumerate(rows):
-        by_needle.setdefault(row["needle"], []).append(index)
-    automaton = ahocorasick.Automaton()
-    for needle, indexes in by_needle.items():
-        automaton.add_word(needle, tuple(indexes))
-    automaton.make_automaton()
-    shared = spark.sparkContext.broadcast(automaton)
+    def substrings(k: int):
+        found = F.transform(F.sequence(F.lit(1), F.length(text) - k + 1),
+                            lambda at: F.substring(text, at, F.lit(k)))
+        return F.when(F.length(text) >= k, found).otherwise(F.array().cast("array<string>"))
 
-    def scan(batches):
-        import pandas as pd
+    pieces = F.array_distinct(F.flatten(F.array(*map(substrings, lengths)).cast("array<array<string>>")))
+    return (names.where(text.isNotNull()).withColumn("_head", F.explode(pieces))
+            .join(keyed, "_head").where(text.contains(F.col(needle))).drop("_head"))
 
-        machine = shared.value
-        for batch in batches:
-            found = []
-            for text in batch["lname"]:
-                if text is None or not isinstance(text, str):
-                    found.append([])
-                    continue
-                hits = set()
-                for _, indexes in machine.iter(text):
-                    hits.update(indexes)
-                found.append(sorted(hits))
-            yield pd.DataFrame({"asset_id": batch["asset_id"], "name": batch["name"],
-                                "manufacturer_client_id": batch["manufacturer_client_id"],
-                                "hits": found})
 
-    scanned = (asset.select(F.col("id").alias("asset_id"), "name", "manufacturer_client_id",
-                            F.lower("name").alias("lname"))
-               .mapInPandas(scan, "asset_id long, name string, manufacturer_client_id long, "
-                                  "hits array<int>"))
-    table = spark.createDataFrame(
-        [(i, r["date_created"], r["request_id"], r["manufacturer_client_id"])
-         for i, r in enumerate(rows)],
-        "idx int, date_created timestamp, request_id long, manufacturer_client_id long")
-    hits = (scanned.select("asset_id", F.explode("hits").alias("idx"))
-            .join(F.broadcast(table), "idx")
-            .groupBy("asset_id")
-            .agg(F.array_sort(F.collect_list(F.struct(
-                "idx", "date_created", "request_id", "manufacturer_client_id"))).alias("m")))
-    matches = F.transform(F.coalesce(F.col("m"), F.array().cast(
-        "array<struct<idx:int,date_created:timestamp,request_id:bigint,"
-        "manufacturer_client_id:bigint>>")),
-        lambda r: F.struct(r["date_created"].alias("date_created"),
-                           r["request_id"].alias("request_id"),
-                           r["manufacturer_client_id"].alias("manufacturer_client_id")))
-    return (scanned.select("asset_id", "name", "manufacturer_client_id")
-            .join(hits, "asset_id", "left")
-            .select("asset_id", "name", "manufacturer_client_id", matches.alias("matches")))
-
-
-def _substring_join(asset: DataFrame, valid: DataFrame) -> DataFrame:
-    lengths = [r["k"] for r in valid.select(F.length("needle").alias("k")).distinct().collect()]
-    names = asset.select(F.col("id").alias("asset_id"), "name", "manufacturer_client_id")
-    lname = F.lower(F.col("name"))
-    n = F.length(lname)
-    fitting = F.filter(F.array(*[F.lit(k) for k in sorted(lengths)]), lambda k: k <= n)
-    pieces = F.array_distinct(F.flatten(F.transform(fitting, lambda k: F.transform(
-        F.sequence(F.lit(1), n - k + 1), lambda p: F.substring(lname, p, k)))))
-    hits = (names.where(F.col("name").isNotNull())
-            .select("asset_id", F.explode(pieces).alias("needle"))
-            .join(valid, "needle")
-            .groupBy("asset_id")
-            .agg(F.array_sort(F.collect_list(F.struct(
-                "date_created", "request_id", "manufacturer_client_id"))).alias("m")))
-    return (names.join(hits, "asset_id", "left")
-            .select("asset_id", "name", "manufacturer_client_id",
-                    F.coalesce(F.col("m"), F.array().cast(T.ArrayType(MATCH))).alias("matches")))
+def matched_requests(asset: DataFrame, requests: DataFrame) -> DataFrame:
+    """The listings that valid requests match: ``asset_id, name,
+    manufacturer_client_id, matches``.
+
+    ``matches`` is sorted by ``(date_created, request_id)``, the order in which
+    requests apply. Null names match nothing.
+    """
+    valid = (validate(requests).where("valid")
+             .select("date_created", F.col("id").alias("request_id"),
+                     F.col("manufacturer_client_id").alias("to_manufacturer"),
+                     F.lower("search_text").alias("needle")))
+    names = asset.select(F.col("id").alias("asset_id"), "name", "manufacturer_client_id",
+                         F.lower("name").alias("lname"))
+    match = F.struct("date_created", "request_id",
+                     F.col("to_manufacturer").alias("manufacturer_client_id"))
+    return (containing(names, valid).groupBy("asset_id", "name", "manufacturer_client_id")
+            .agg(F.sort_array(F.collect_list(match)).alias("matches")))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +17,6 @@ class DuplicateChangeError(ValueError):
     """A change set names the same key twice."""
 
 
-def latest_per_key(df: DataFrame, key: str, order: str, value_cols: Sequence[str]) -> DataFrame:
-    """Keep one row per key: the values of the row with the largest ``order``."""
-    packed = F.struct(*[F.col(c) for c in value_cols])
-    return (df.groupBy(key).agg(F.max_by(packed, F.col(order)).alias("_last"))
-            .select(key, *[F.col(f"_last.{c}").alias(c) for c in value_cols]))
-
-
-def route_by_class(changes: DataFrame, column: str, classes: Sequence[int] = (1, 2, 3)) -> DataFrame:
-    """Keep changes whose value is one of ``classes``; other values are never
-    written."""
-    return changes.where(F.col(column).isin(*classes))
-
-
 def apply_updates(target: DataFrame, changes: DataFrame, *, key: str, column: str,
                   change_key: str | None = None, change_value: str = "new_value",
                   n_changes: int | None = None, check_unique: bool = True) -> DataFrame:

@@ -17,7 +17,7 @@ from listingforge import schemas
 from listingforge.operators import features as feat
 from listingforge.plans.grading import default_run_id
 from listingforge.sources.store import CatalogueStore
-from listingforge.sources.tables import read_table
+from listingforge.sources.tables import conform, read_table, table_path
 
 #: Reasons a listing cannot be used as it is, in report order.
 QUARANTINE_REASONS = ("null_name", "null_description", "null_grade", "grade_not_1_to_3",
@@ -53,19 +53,26 @@ def representative_media(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _profile(df: DataFrame, table: str) -> DataFrame:
     """One aggregate pass over a table: rows, nulls and distinct values per
     column, and repeated whole rows. Timestamps are compared by their
-    microsecond value, strings exactly."""
+    microsecond value; strings and whole rows by their SHA-256, so that long texts
+    are not shuffled."""
+    def digest(c):
+        return F.unhex(F.sha2(c.cast("binary"), 256))
+
     def key(field: T.StructField):
-        c = F.col(field.name)
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            return digest(c)
         return F.unix_micros(c) if isinstance(field.dataType, T.TimestampType) else c
 
-    aggs = [F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*[key(f).alias(f.name) for f in df.schema.fields]))
-            .alias("distinct_rows")]
+    # A null adds one byte where a value adds 32, so no two rows read alike.
+    whole = F.concat(*[F.coalesce(digest(F.col(f"`{f.name}`").cast("string")), F.lit(b"-"))
+                       for f in df.schema.fields])
+    aggs = [F.count(F.lit(1)).alias("rows"), F.count_distinct(digest(whole)).alias("distinct_rows")]
     for i, field in enumerate(df.schema.fields):
-        aggs.append(F.count(F.col(field.name)).alias(f"filled_{i}"))
+        aggs.append(F.count(F.col(f"`{field.name}`")).alias(f"filled_{i}"))
         aggs.append(F.count_distinct(key(field)).alias(f"distinct_{i}"))
     stats = df.agg(*aggs)
-    entries = [F.struct(F.lit(field.name).alias("column_name"),
+    entries = [F.struct(F.lit(field.name.lower()).alias("column_name"),
                         F.col(f"filled_{i}").alias("filled"),
                         F.col(f"distinct_{i}").alias("distinct_values"))
                for i, field in enumerate(df.schema.fields)]
@@ -79,8 +86,16 @@ def _profile(df: DataFrame, table: str) -> DataFrame:
 
 def catalogue_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, nulls, distinct values and repeated rows for every column of the
-    six catalogue tables, each read with its declared schema."""
-    frames = [_profile(read_table(spark, tables_dir, name), name) for name in schemas.TABLES]
+    six catalogue tables. Declared columns have their declared types and must all
+    be there; columns beyond them are profiled as they are stored."""
+    frames = []
+    for name, schema in schemas.TABLES.items():
+        stored = spark.read.parquet(table_path(tables_dir, name))
+        declared = conform(stored, schema, name, required=schema.names)
+        known = {c.lower() for c in declared.columns}
+        casts = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+        frames.append(_profile(stored.select(*casts, *[F.col(f"`{c}`") for c in stored.columns
+                                                       if c.lower() not in known]), name))
     result = frames[0]
     for frame in frames[1:]:
         result = result.unionByName(frame)
@@ -106,7 +121,7 @@ def asset_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings with a missing name, text, grade or date, or an unknown grade;
     written as a side table and returned."""
     store = CatalogueStore(spark)
-    run_id = default_run_id("asset_quarantine", tables_dir)
+    run_id = default_run_id(spark, "asset_quarantine", tables_dir, ["asset"])
     store.write_run_table(asset_quarantine_rows(read_table(spark, tables_dir, "asset")),
                           "asset_quarantine", run_id)
     return store.read_run_table("asset_quarantine", run_id)
@@ -157,13 +172,13 @@ def classify_lines(quotes: DataFrame, asset: DataFrame) -> DataFrame:
     """Distinct quote lines with ``reason``: null for lines of a known listing,
     'null_asset' or 'unknown_asset' otherwise.
 
-    The listing ids are reduced to the distinct ids the lines use before they
-    meet the asset table, so the hot listing is one row on that side of the
-    join. The lines then meet only the set of unknown ids, which adaptive
+    The listing ids in use are taken from the stored lines and reduced inside each
+    task, so the hot listing is one row where they meet the asset table, and the
+    lines themselves are shuffled once, by line id. They then meet only the set of unknown ids, which adaptive
     execution broadcasts when it is small and splits by skew when it is not.
     """
     lines = _distinct_lines(quotes)
-    used = lines.where(F.col("asset_id").isNotNull()).select("asset_id").distinct()
+    used = quotes.where(F.col("asset_id").isNotNull()).select("asset_id").distinct()
     unknown = (used.join(asset.select(F.col("id").alias("asset_id")), "asset_id", "left_anti")
                .withColumn("_unknown", F.lit(True)))
     return (lines.join(unknown, "asset_id", "left")
@@ -205,7 +220,7 @@ def clean_quote_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated quote lines of known listings, ready for demand counts."""
     quotes = read_table(spark, tables_dir, "quote_asset_detailed")
     asset = read_table(spark, tables_dir, "asset")
-    run_id = default_run_id("clean_quote_lines", tables_dir)
+    run_id = default_run_id(spark, "clean_quote_lines", tables_dir, ["quote_asset_detailed", "asset"])
     return run_clean_quote_lines(quotes, asset, store=CatalogueStore(spark), run_id=run_id)
 
 

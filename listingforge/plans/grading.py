@@ -18,7 +18,9 @@ import hashlib
 from dataclasses import dataclass, field
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JError
 from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -27,7 +29,7 @@ from listingforge.operators import features as feat
 from listingforge.operators import naive_bayes as nb
 from listingforge.operators import ranking, updates
 from listingforge.sources.store import CatalogueStore
-from listingforge.sources.tables import read_table
+from listingforge.sources.tables import input_version, read_table
 from listingforge.functions import text
 
 #: Date the listing age is measured to, fixed so that runs are reproducible.
@@ -38,9 +40,14 @@ TRAIN_FRACTION = 0.55
 MIN_ACCURACY = 0.7
 #: Grades that are written back; any other prediction is never written.
 WRITE_CLASSES = (1, 2, 3)
+#: Tasks that write to the target at the same time, at most.
+MAX_WRITERS = 32
 #: Sync-queue tag of the grading job (the reassignment job uses 'asset').
 GRADING_TAG = "assets"
 
+#: Tables that the grading input is built from.
+INPUTS = ("asset", "quote_asset_detailed", "media")
+
 KEYS = ("asset_id", "quality", "position")
 
 
@@ -65,9 +72,7 @@ class WriteFailedError(RuntimeError):
 
 def load_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three tables the grading input is built from."""
-    return (read_table(spark, tables_dir, "asset"),
-            read_table(spark, tables_dir, "quote_asset_detailed"),
-            read_table(spark, tables_dir, "media"))
+    return tuple(read_table(spark, tables_dir, table) for table in INPUTS)
 
 
 def grading_input(asset: DataFrame, quotes: DataFrame, media: DataFrame,
@@ -356,21 +361,25 @@ class GradingOutcome:
         return self.store.read_run_table("grading_quarantine", self.run_id)
 
 
-def default_run_id(job: str, tables_dir: str, **params) -> str:
-    """A run id derived from the job, its input and its parameters, so that
-    repeating the same call is a retry of the same run."""
-    text_ = repr((job, tables_dir.rstrip("/"), sorted(params.items())))
+def default_run_id(spark: SparkSession, job: str, tables_dir: str, tables: Sequence[str] = INPUTS,
+                   **params) -> str:
+    """A run id derived from the job, its parameters and the files it reads:
+    repeating a call is a retry of the same run, and changed tables start a new
+    one."""
+    version = input_version(spark, tables_dir, tables)
+    text_ = repr((job, tables_dir.rstrip("/"), version, sorted(params.items())))
     return f"{job}-{hashlib.sha1(text_.encode()).hexdigest()[:12]}"
 
 
 def write_by_class(store: CatalogueStore, changes: DataFrame, run_id: str,
                    classes: Sequence[int] = WRITE_CLASSES,
-                   max_writers: int | None = None) -> list[tuple[int, int, str]]:
+                   max_writers: int = MAX_WRITERS) -> list[tuple[int, int, str, str | None]]:
     """Write the changes of each class in order, each under its own folder.
 
     ``max_writers`` caps the write tasks, so the target never sees more
-    concurrent writers. A failed class is reported and the next one is still
-    attempted. Returns ``(grade, rows_written, status)`` per class.
+    concurrent writers. A failed class is reported with its error and the next one
+    is still attempted; the changes are committed only if every class succeeded.
+    Returns ``(grade, rows_written, status, error)`` per class.
     """
     counted = (changes.where(F.col("new_grade").isin(*classes))
                .groupBy("new_grade").count().collect())
@@ -378,18 +387,15 @@ def write_by_class(store: CatalogueStore, changes: DataFrame, run_id: str,
     results = []
     base = store.attempt_path("grade_changes", run_id)
     for grade in classes:
-        rows = changes.where(F.col("new_grade") == F.lit(grade))
-        if max_writers:
-            rows = rows.coalesce(max_writers)
+        rows = changes.where(F.col("new_grade") == F.lit(grade)).coalesce(max_writers)
         target = f"{base}/grade={grade}"
         try:
             (rows.select("asset_id", "old_grade", "new_grade")
              .write.mode("errorifexists").parquet(target))
-            results.append((grade, per_class.get(grade, 0), "ok"))
-        except Exception:
-            # A failed class is recorded; the next class is still attempted.
-            results.append((grade, per_class.get(grade, 0), "failed"))
-    if any(status == "ok" for _, _, status in results):
+            results.append((grade, per_class.get(grade, 0), "ok", None))
+        except (PySparkException, Py4JError) as error:
+            results.append((grade, 0, "failed", str(error)[:2000]))
+    if all(status == "ok" for _, _, status, _ in results):
         store.commit("grade_changes", run_id, base)
     return results
 
@@ -398,11 +404,13 @@ def run_grading_job(asset: DataFrame, quotes: DataFrame, media: DataFrame, *,
                     store: CatalogueStore, run_id: str,
                     as_of: str = DEFAULT_AS_OF, fraction: float = TRAIN_FRACTION,
                     threshold: float = MIN_ACCURACY, classes: Sequence[int] = WRITE_CLASSES,
-                    only_changed: bool = False, max_writers: int | None = None,
+                    only_changed: bool = False, max_writers: int = MAX_WRITERS,
                     alpha: float = 1.0) -> GradingOutcome:
-    """Grade, gate, then write: report, quarantine, changes by class, a new
-    asset snapshot, one sync event per written listing, and the completion
-    marker last. A run already completed is not repeated."""
+    """Grade, gate, then write: report, quarantine, changes by class, their
+    statuses, a new asset snapshot, one sync event per written listing, and the
+    completion marker last. If a class fails, the run ends after the statuses with
+    an error, and a retry delivers all classes anew. A run already completed is not
+    repeated."""
     job = "grade_changes" if only_changed else "grade_listings"
     outcome = GradingOutcome(store, run_id, job)
     if store.is_done(job, run_id):
@@ -421,19 +429,19 @@ def run_grading_job(asset: DataFrame, quotes: DataFrame, media: DataFrame, *,
     if only_changed:
         changes = changes.where(~F.col("old_grade").eqNullSafe(F.col("new_grade")))
     statuses = write_by_class(store, changes, run_id, classes, max_writers)
-    ok = [grade for grade, _, status in statuses if status == "ok"]
-    written = store.read_run_table("grade_changes", run_id).where(F.col("grade").isin(*ok))
-    n_written = sum(rows for _, rows, status in statuses if status == "ok")
+    status_rows = store.spark.createDataFrame(
+        statuses, "grade int, rows_written bigint, status string, error string")
+    store.write_run_table(status_rows, "grade_write_status", run_id, max_files=1)
+    failed = [grade for grade, _, status, _ in statuses if status != "ok"]
+    if failed:
+        raise WriteFailedError(f"grading run {run_id}: writing failed for grades {failed}")
+    written = store.read_run_table("grade_changes", run_id)
+    n_written = sum(rows for _, rows, _, _ in statuses)
     snapshot = updates.apply_updates(asset, written, key="id", column="listing_quality",
                                      change_key="asset_id", change_value="new_grade",
                                      n_changes=n_written, check_unique=False)
     store.write_snapshot(snapshot, "asset", run_id)
     store.append_queue(updates.sync_events(written, "asset_id", GRADING_TAG), run_id)
-    status_rows = store.spark.createDataFrame(
-        statuses, "grade int, rows_written bigint, status string")
-    store.write_run_table(status_rows, "grade_write_status", run_id, max_files=1)
-    if len(ok) != len(statuses):
-        raise WriteFailedError(f"grading run {run_id}: a grade class failed to write")
     store.mark_done(job, run_id)
     return outcome
 
@@ -443,6 +451,6 @@ def run_from_tables(spark: SparkSession, tables_dir: str, *, only_changed: bool
                     **params) -> GradingOutcome:
     asset, quotes, media = load_inputs(spark, tables_dir)
     job = "grade_changes" if only_changed else "grade_listings"
-    run_id = run_id or default_run_id(job, tables_dir, **params)
+    run_id = run_id or default_run_id(spark, job, tables_dir, **params)
     return run_grading_job(asset, quotes, media, store=CatalogueStore(spark, output),
                            run_id=run_id, only_changed=only_changed, **params)

@@ -127,7 +127,8 @@ def grading_sync_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def grade_writes_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows written and status per grade class of a grading run."""
-    return g.run_from_tables(spark, tables_dir).statuses()
+    return g.run_from_tables(spark, tables_dir).statuses().select(
+        "grade", "rows_written", "status")
 
 
 def regraded_asset_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

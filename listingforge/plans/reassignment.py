@@ -81,7 +81,7 @@ def reassign_from_tables(spark: SparkSession, tables_dir: str, *, run_id: str |
                          output: str | None = None, text: str = SEARCH_TEXT,
                          manufacturer_id: int = MANUFACTURER_ID) -> ReassignmentOutcome:
     asset = read_table(spark, tables_dir, "asset")
-    run_id = run_id or default_run_id("reassign_manufacturer", tables_dir, text=text,
+    run_id = run_id or default_run_id(spark, "reassign_manufacturer", tables_dir, ["asset"], text=text,
                                       manufacturer_id=manufacturer_id)
     return run_reassignment(asset, store=CatalogueStore(spark, output), run_id=run_id,
                             text=text, manufacturer_id=manufacturer_id)
@@ -129,7 +129,7 @@ def reassignment_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The plan written as this run's CSV change log and read back."""
     asset = read_table(spark, tables_dir, "asset")
     store = CatalogueStore(spark)
-    run_id = default_run_id("reassignment_change_log", tables_dir, text=SEARCH_TEXT,
+    run_id = default_run_id(spark, "reassignment_change_log", tables_dir, ["asset"], text=SEARCH_TEXT,
                             manufacturer_id=MANUFACTURER_ID)
     plan = updates.plan_reassignment(asset, SEARCH_TEXT, MANUFACTURER_ID)
     store.write_change_log(plan, "reassignment_change_log", run_id)
@@ -204,8 +204,7 @@ def batch_plan(asset: DataFrame, requests: DataFrame) -> DataFrame:
     last matching request in ``(date_created, id)`` order wins."""
     matched = req.matched_requests(asset, requests)
     last = F.element_at(F.col("matches"), -1)
-    return (matched.where(F.size("matches") > 0)
-            .select("asset_id", "name",
+    return (matched.select("asset_id", "name",
                     F.col("manufacturer_client_id").alias("old_manufacturer_client_id"),
                     last["manufacturer_client_id"].alias("new_manufacturer_client_id"),
                     last["request_id"].alias("request_id")))
@@ -243,7 +242,8 @@ def batch_reassign_manufacturers(spark: SparkSession, tables_dir: str) -> DataFr
     """Apply every valid request in order; report each listing's final manufacturer."""
     asset = read_table(spark, tables_dir, "asset")
     requests = read_table(spark, tables_dir, "reassignment_request")
-    run_id = default_run_id("batch_reassign_manufacturers", tables_dir)
+    run_id = default_run_id(spark, "batch_reassign_manufacturers", tables_dir,
+                            ["asset", "reassignment_request"])
     return run_batch(asset, requests, store=CatalogueStore(spark), run_id=run_id)
 
 

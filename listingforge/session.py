@@ -59,12 +59,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return directory
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The configured checkpoint folder itself, the same in every session; Spark
+    keeps each session's own checkpoints in a new folder below it."""
+    return checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+
+
 def output_dir(spark: SparkSession, output: str | None = None) -> str:
     """Folder for job outputs: the argument, the session setting, or a folder
-    beside the checkpoint directory."""
+    in the shared checkpoint folder, which later sessions find again."""
     if output:
         return output.rstrip("/")
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/listingforge-output"
+    return shared_dir(spark) + "/listingforge-output"

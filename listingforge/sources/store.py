@@ -185,6 +185,9 @@ class CatalogueStore:
             return self.change_log_path(run_id)
         target = self.attempt_path("change_log", run_id)
         rows = plan.select(*[F.col(f.name).cast(f.dataType) for f in schemas.CHANGE_LOG.fields])
+        # One more backslash keeps a name that looks like the null mark apart from it.
+        rows = rows.withColumn("name", F.when(F.col("name").startswith("\\"), F.concat(F.lit("\\"), "name"))
+                               .otherwise(F.col("name")))
         rows.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
         self.commit("change_log", run_id, target)
         self.mark_done(job, run_id, "change_log")
@@ -193,5 +196,6 @@ class CatalogueStore:
     def read_change_log(self, run_id: str | None = None, path: str | None = None) -> DataFrame:
         """Read a change log back with its explicit schema."""
         source = path or self.change_log_path(run_id)
-        return (self.spark.read.schema(schemas.CHANGE_LOG)
-                .options(**CSV_OPTIONS).csv(source))
+        rows = self.spark.read.schema(schemas.CHANGE_LOG).options(**CSV_OPTIONS).csv(source)
+        return rows.withColumn("name", F.when(F.col("name").startswith("\\"), F.expr("substring(name, 2)"))
+                               .otherwise(F.col("name")))

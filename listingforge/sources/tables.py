@@ -56,10 +56,14 @@ def read_table(spark: SparkSession, tables_dir: str, table: str,
     return conform(raw, schema, table, required)
 
 
-def read_catalogue(spark: SparkSession, tables_dir: str,
-                   tables: Iterable[str]) -> dict[str, DataFrame]:
-    """Read several tables at once, keyed by table name."""
-    return {name: read_table(spark, tables_dir, name) for name in tables}
+def input_version(spark: SparkSession, tables_dir: str, tables: Iterable[str]) -> str:
+    """A short digest of the files behind some tables: their paths, sizes and
+    modification times. Only the file listing is read, and one row is returned."""
+    paths = [table_path(tables_dir, table) for table in tables]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")))
+    count, total = files.agg(F.count(F.lit(1)), F.sum("h")).first()
+    return f"{count}-{total}"
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, *,

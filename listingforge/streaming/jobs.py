@@ -1,7 +1,7 @@
 """Structured Streaming versions of the incremental parts of the catalogue.
 
 Every job reads its tables with ``readStream`` (declared schemas), keeps its
-progress in a checkpoint under the session's checkpoint folder, and writes
+progress in a checkpoint beside its output, and writes
 through a :class:`KeyedChangelogSink`, so a stop and restart resumes without
 losing or double-counting rows. The final state after all rows have arrived
 equals the batch report of the same name, whatever the arrival order: every
@@ -26,7 +26,6 @@ from listingforge.functions import dates, text
 from listingforge.operators import features as feat
 from listingforge.operators import naive_bayes as nb
 from listingforge.plans import grading as g
-from listingforge.session import checkpoint_dir
 from listingforge.sources.store import CatalogueStore
 from listingforge.sources.tables import conform, read_table, table_path
 from listingforge.streaming.sinks import KeyedChangelogSink
@@ -73,15 +72,17 @@ def run_to_completion(stream: DataFrame, sink: KeyedChangelogSink, name: str,
 
 
 class StreamJob:
-    """Where one stream keeps its checkpoint and its output."""
+    """Where one stream keeps its progress and its output: side by side in the
+    output folder, so that a new session finds both or neither."""
 
     def __init__(self, spark: SparkSession, name: str, tables_dir: str,
                  output: str | None = None, stream_id: str | None = None):
         self.spark = spark
         self.name = name
         self.id = stream_id or _stream_id(name, tables_dir)
-        self.checkpoint = f"{checkpoint_dir(spark).rstrip('/')}/streams/{self.id}"
-        self.output = CatalogueStore(spark, output).path("streams", self.id)
+        store = CatalogueStore(spark, output)
+        self.checkpoint = store.path("streams", self.id, "progress")
+        self.output = store.path("streams", self.id, "rows")
 
     def sink(self, keys, schema, transform: Callable | None = None) -> KeyedChangelogSink:
         return KeyedChangelogSink(self.output, keys, schema, transform)
@@ -344,7 +345,7 @@ def trained_model(spark: SparkSession, tables_dir: str,
                   output: str | None = None) -> nb.NaiveBayesModel:
     """The batch-trained grading model, trained and saved once, then loaded."""
     store = CatalogueStore(spark, output)
-    model_id = g.default_run_id("grading_model", tables_dir)
+    model_id = g.default_run_id(spark, "grading_model", tables_dir)
     if not store.is_done("grading_model", model_id):
         run = g.prepare_from_tables(spark, tables_dir)
         path = store.attempt_path("models", model_id)
@@ -370,7 +371,7 @@ def stream_grade_new_listings(spark: SparkSession, tables_dir: str,
     job = StreamJob(spark, "stream_grade_new_listings", tables_dir, stream_id=stream_id)
     model = trained_model(spark, training_dir or tables_dir)
     store = CatalogueStore(spark)
-    summary_id = g.default_run_id("listing_demand", tables_dir)
+    summary_id = g.default_run_id(spark, "listing_demand", tables_dir, ["quote_asset_detailed", "media"])
     if not store.is_done("listing_demand", summary_id):
         quotes = read_table(spark, tables_dir, "quote_asset_detailed")
         media = read_table(spark, tables_dir, "media")

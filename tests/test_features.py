@@ -23,10 +23,12 @@ def test_representative_media_prefers_size_then_type_and_puts_nulls_last(spark):
     media = spark.createDataFrame(
         [(1, 1, None, "IMAGE"), (2, 1, None, "doc"), (3, 2, 5, "Doc"), (4, 2, 5, "image"),
          (5, 2, 4, "image"), (6, 3, None, "image"), (7, 3, 0, "doc"), (8, None, 9, "image"),
-         (9, 4, 99, " image"), (10, 4, 1, "pdf")],
+         (9, 4, 99, " image"), (10, 4, 1, "pdf"), (11, 5, 2 ** 63 - 1, "image"), (12, 5, 2 ** 63 - 2, "doc"),
+         (13, 6, -2 ** 63, "image"), (14, 6, None, "doc"), (15, 7, -3, "doc")],
         "id bigint, asset_id bigint, size bigint, media_type string")
     got = sorted(tuple(r) for r in feat.representative_media(media).collect())
-    assert got == [(1, None, "image"), (2, 5, "image"), (3, 0, "doc")]
+    assert got == [(1, None, "image"), (2, 5, "image"), (3, 0, "doc"), (5, 2 ** 63 - 1, "image"),
+                   (6, -2 ** 63, "image"), (7, -3, "doc")]
 
 
 def test_quote_lines_count_each_id_once_and_ignore_null_listings(spark):

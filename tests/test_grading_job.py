@@ -75,11 +75,37 @@ def test_only_grades_one_to_three_are_written(spark):
     store = _store(spark)
     statuses = g.write_by_class(store, changes.where(F.col("new_grade").isin(1, 2, 3)), "c1",
                                 max_writers=2)
-    assert statuses == [(1, 4, "ok"), (2, 4, "ok"), (3, 4, "ok")]
+    assert statuses == [(1, 4, "ok", None), (2, 4, "ok", None), (3, 4, "ok", None)]
     written = store.read_run_table("grade_changes", "c1")
     assert sorted({r.grade for r in written.collect()}) == [1, 2, 3]
 
 
+@pytest.mark.parametrize("broken", [{2}, {1, 2, 3}])
+def test_a_failed_class_is_reported_and_a_retry_delivers_all(spark, small_dir, broken):
+    """The folders of the broken grades are taken, so that writing them fails."""
+    tables = g.load_inputs(spark, small_dir)
+    store = _store(spark)
+    taken = store.path("taken")
+    for grade in broken:
+        spark.range(1).write.parquet(f"{taken}/grade={grade}")
+    real = store.attempt_path
+    store.attempt_path = lambda table, *rest: taken if table == "grade_changes" else real(table, *rest)
+    with pytest.raises(g.WriteFailedError):
+        g.run_grading_job(*tables, store=store, run_id="f1")
+    outcome = g.GradingOutcome(store, "f1", "grade_listings")
+    rows = {r.grade: r for r in outcome.statuses().collect()}
+    assert {grade for grade, r in rows.items() if r.status == "failed"} == broken
+    assert all("already exists" in rows[grade].error.lower() or "exist" in rows[grade].error for grade in broken)
+    assert outcome.events().count() == 0
+    with pytest.raises(FileNotFoundError):
+        outcome.snapshot()
+    store.attempt_path = real
+    again = g.run_grading_job(*tables, store=store, run_id="f1")
+    assert {r.status for r in again.statuses().collect()} == {"ok"}
+    assert again.events().count() == again.changes().count() > 0
+    assert again.snapshot().count() == tables[0].count()
+
+
 def test_changes_only_mode_writes_only_changed_grades(spark, small_dir):
     asset, quotes, media = g.load_inputs(spark, small_dir)
     outcome = g.run_grading_job(asset, quotes, media, store=_store(spark), run_id="c2",

@@ -1,8 +1,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from listingforge import schemas
 from listingforge.operators import requests as req
 from listingforge.operators import updates
@@ -79,29 +77,26 @@ def test_batch_applies_requests_in_order(spark):
     assert plan == {1: (10, 888, 6), 2: (11, 777, 2), 3: (None, 777, 2)}
 
 
-def test_automaton_path_matches_inline_path(spark, monkeypatch):
-    asset, _, _ = catalogue_frames(spark)
-    inline = sorted((r.asset_id, tuple(tuple(m) for m in r.matches))
-                    for r in req.matched_requests(asset, _requests(spark)).collect())
-    monkeypatch.setattr(req, "INLINE_REQUESTS", 0)
-    scanned = sorted((r.asset_id, tuple(tuple(m) for m in r.matches))
-                     for r in req.matched_requests(asset, _requests(spark)).collect())
-    assert scanned == inline
-
-
-def test_substring_join_matches_inline_path(spark, monkeypatch):
-    asset, _, _ = catalogue_frames(spark)
-    rows = [(7, "PAPER", 55, None), (8, "r", 66, ts("2025-01-01 00:00:00")),
-            (9, "industrial paper", 99, ts("2025-01-03 00:00:00"))]
-    extra = spark.createDataFrame(rows, schemas.REASSIGNMENT_REQUEST)
-    requests = _requests(spark).unionByName(extra)
-    inline = sorted((r.asset_id, r.name, tuple(tuple(m) for m in r.matches))
-                    for r in req.matched_requests(asset, requests).collect())
-    monkeypatch.setattr(req, "AUTOMATON_REQUESTS", 0)
-    joined = sorted((r.asset_id, r.name, tuple(tuple(m) for m in r.matches))
-                    for r in req.matched_requests(asset, requests).collect())
-    assert joined == inline
-    assert any(len(m) >= 3 for _, _, m in joined)
+def test_any_number_of_requests_matches_exactly(spark):
+    """More than a thousand made-up requests, short and long, against a plain search."""
+    big = 9007199254740993
+    names = [None, "", "r", "Industrial Paper 7", "  paper_%  ROLL", "x" * 300 + "paper", "ÄRGER 12 paper 300"]
+    asset = spark.createDataFrame(
+        [(i, n, None if i == 3 else big + i) for i, n in enumerate(names)],
+        "id long, name string, manufacturer_client_id long")
+    texts = ["r", "PAPER", "paper_%", "ärger", "industrial paper", " ", "x" * 299, *(f"paper {i}" for i in range(1100))]
+    requests = spark.createDataFrame(
+        [(i, t, big + i, None if i % 7 == 0 else ts("2025-01-02 00:00:00")) for i, t in enumerate(texts)],
+        schemas.REASSIGNMENT_REQUEST)
+    want = {}
+    for a, name in enumerate(names):
+        own = [(i % 7 > 0, i) for i, t in enumerate(texts) if name is not None and t.lower() in name.lower()]
+        if own:
+            want[a] = (None if a == 3 else big + a, [(i, big + i) for _, i in sorted(own)])
+    got = {r.asset_id: (r.manufacturer_client_id, [(m.request_id, m.manufacturer_client_id) for m in r.matches])
+           for r in req.matched_requests(asset, requests).collect()}
+    assert got == want and len(want) == 5
+    assert req.matched_requests(asset, requests.limit(0)).collect() == []
 
 
 def test_rejected_requests_have_reasons(spark):
@@ -119,4 +114,3 @@ def test_batch_job_writes_once(spark):
     assert store.read_run_table("rejected_requests", "b1").count() == 3
     snap = {r.id: r.manufacturer_client_id for r in store.read_snapshot("asset", "b1").collect()}
     assert snap[1] == 888 and snap[3] == 777 and snap[4] == 36489
-    assert F is not None

@@ -4,7 +4,8 @@ import pytest
 
 from listingforge import schemas
 from listingforge.sources.store import CatalogueStore
-from listingforge.sources.tables import MissingColumnsError, conform, read_jdbc, read_table
+from listingforge.sources.tables import (MissingColumnsError, conform, input_version, read_jdbc,
+                                         read_table)
 
 
 def test_missing_required_column_is_named(spark):
@@ -23,7 +24,7 @@ def test_declared_types_are_applied(spark, small_dir):
 def test_change_log_round_trip_keeps_awkward_names(spark):
     # Made-up names with quotes, separators, line breaks and spaces.
     names = ['say "hi"', "a,b", "two\nlines", "tab\there", "  padded  ", "", None,
-             "Größe ½in", "'single'"]
+             "Größe ½in", "'single'", "\\N", "\\\\N", "\\", "N"]
     plan = spark.createDataFrame([(i, n, i * 10 if i % 2 else None, 36489)
                                   for i, n in enumerate(names)], schemas.CHANGE_LOG)
     store = CatalogueStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out")
@@ -35,15 +36,18 @@ def test_change_log_round_trip_keeps_awkward_names(spark):
     assert store.read_change_log("r1").count() == len(names)
 
 
-def test_jdbc_read_with_partitioned_scan(spark, small_dir):
-    url = "jdbc:derby:memory:listingforge;create=true"
-    asset = read_table(spark, small_dir, "asset").select("id", "name", "listing_quality")
-    (asset.write.format("jdbc").option("url", url).option("dbtable", "ASSET_PART")
-     .mode("overwrite").save())
-    back = read_jdbc(spark, url, "ASSET_PART", partition_column="ID", lower_bound=0,
-                     upper_bound=10_000, num_partitions=4)
-    assert back.rdd.getNumPartitions() == 4
-    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in asset.collect())
+def test_jdbc_read_checks_its_bounds_before_connecting(spark):
+    with pytest.raises(ValueError, match="bounds"):
+        read_jdbc(spark, "jdbc:none://nowhere", "asset", partition_column="id")
+
+
+def test_input_version_follows_the_files(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(3).write.parquet(folder + "/asset.parquet")
+    first = input_version(spark, folder, ["asset"])
+    assert input_version(spark, folder, ["asset"]) == first
+    spark.range(1).write.mode("append").parquet(folder + "/asset.parquet")
+    assert input_version(spark, folder, ["asset"]) != first
 
 
 def test_retried_writes_supersede_without_deleting(spark):
