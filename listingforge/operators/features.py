@@ -134,6 +134,17 @@ def quote_media_counts(quotes: DataFrame, media: DataFrame,
                     (F.col("quote_count") * F.col("media_count")).alias("qcount")))
 
 
+def demand(asset: DataFrame, quotes: DataFrame, media: DataFrame) -> DataFrame:
+    """What orders the grading input, without any text: one row per feature row
+    with ``asset_id, qcount, msize, mtype, quality, no_text``."""
+    listings = available_listings(asset).select(
+        F.col("id").alias("asset_id"), F.col("listing_quality").alias("quality"),
+        F.col("description").isNull().alias("no_description"))
+    return (listings.join(quote_line_counts(quotes), "asset_id").join(media_summary(media), "asset_id")
+            .select("asset_id", (F.col("quote_count") * F.col("media_count")).alias("qcount"), "msize", "mtype",
+                    "quality", (F.col("no_description") | F.col("msize").isNull()).alias("no_text")))
+
+
 def listing_features(asset: DataFrame, quotes: DataFrame, media: DataFrame,
                      as_of: dt.date | str | None = None,
                      status: str = AVAILABLE_STATUS,
@@ -144,14 +155,19 @@ def listing_features(asset: DataFrame, quotes: DataFrame, media: DataFrame,
     ``qcount`` is quote lines times eligible files, the count the original
     comma join produced; the split is ordered by it.
     """
+    counts = quote_line_counts(quotes).join(media_summary(media, types), "asset_id")
+    return with_demand(asset, counts, as_of, status)
+
+
+def with_demand(asset: DataFrame, counts: DataFrame, as_of: dt.date | str | None = None,
+                status: str = AVAILABLE_STATUS) -> DataFrame:
+    """Feature rows of the available listings in ``counts`` (``asset_id,
+    quote_count, media_count, msize, mtype``)."""
     listings = available_listings(asset, status).select(
         F.col("id").alias("asset_id"), "name", "description",
         F.col("cost_asis").alias("cost"), F.col("sell_asis").alias("sell"),
         F.col("listing_quality").alias("quality"), "date_created")
-    joined = (listings
-              .join(quote_line_counts(quotes), "asset_id")
-              .join(media_summary(media, types), "asset_id"))
-    return joined.select(
+    return listings.join(counts, "asset_id").select(
         "asset_id", "msize", "mtype", "name", "description",
         text.listing_text("msize", "description", "mtype").alias("cdescrip"),
         "cost", "sell", "quality", "quote_count", "media_count",

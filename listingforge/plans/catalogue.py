@@ -89,7 +89,8 @@ def catalogue_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     six catalogue tables. Declared columns have their declared types and must all
     be there; columns beyond them are profiled as they are stored."""
     frames = []
-    for name, schema in schemas.TABLES.items():
+    for name in schemas.CATALOGUE:
+        schema = schemas.TABLES[name]
         stored = spark.read.parquet(table_path(tables_dir, name))
         declared = conform(stored, schema, name, required=schema.names)
         known = {c.lower() for c in declared.columns}
@@ -408,4 +409,4 @@ def _profile_sql(table: str, schema: T.StructType) -> str:
 
 
 CATALOGUE_PROFILE_SQL = "\nUNION ALL ".join(
-    _profile_sql(name, schema) for name, schema in schemas.TABLES.items())
+    _profile_sql(name, schema) for name, schema in ((n, schemas.TABLES[n]) for n in schemas.CATALOGUE))

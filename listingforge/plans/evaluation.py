@@ -68,13 +68,14 @@ def regrade_rounds(ranked: g.RankedInput, max_rounds: int = MAX_ROUNDS,
                    threshold: float = g.MIN_ACCURACY) -> list[tuple]:
     """Grade repeatedly, each round learning from the grades the previous one
     wrote; stop after a round that changes nothing, a failed gate, or
-    ``max_rounds``. The order and split never change (demand is fixed), so
+    ``max_rounds``. The order, the split and the term counts never change, so
     only the grades are carried from round to round, checkpointed to keep
     the lineage short."""
-    labels = None
+    counts = g.document_terms(ranked)
+    terms = counts
     rows = []
     for round_no in range(1, max_rounds + 1):
-        run = g.prepare(None, None, None, ranked=ranked, labels=labels, threshold=threshold)
+        run = g.run_on_terms(ranked, terms, threshold=threshold, owns_terms=False)
         metrics = run.metrics()
         if not metrics["passed"]:
             rows.append((round_no, metrics["accuracy"], False, 0))
@@ -91,7 +92,8 @@ def regrade_rounds(ranked: g.RankedInput, max_rounds: int = MAX_ROUNDS,
         next_labels = (run.scored.select("asset_id", new_grade.cast("int").alias("quality"))
                        .checkpoint(eager=True))
         run.release()
-        labels = next_labels
+        terms = counts.drop("quality").join(next_labels, "asset_id")
+    counts.unpersist()
     return rows
 
 

@@ -75,24 +75,15 @@ def load_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
     return tuple(read_table(spark, tables_dir, table) for table in INPUTS)
 
 
-def grading_input(asset: DataFrame, quotes: DataFrame, media: DataFrame,
-                  as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Feature rows reduced to what the model needs, with a quarantine flag
-    for rows whose text or grade is null."""
-    return (feat.listing_features(asset, quotes, media, as_of)
-            .select("asset_id", "qcount", "cdescrip", "quality",
-                    (F.col("cdescrip").isNull() | F.col("quality").isNull())
-                    .alias("quarantined")))
-
-
 @dataclass
 class RankedInput:
-    """Grading input numbered by demand. ``numbered`` holds every feature row;
-    quarantined ones have a null position."""
+    """Grading input numbered by demand. ``numbered`` holds every feature row
+    without its text; quarantined ones have a null position."""
 
     numbered: DataFrame
     n_input: int
     n_quarantined: int
+    descriptions: DataFrame
 
     @property
     def n_rows(self) -> int:
@@ -102,14 +93,19 @@ class RankedInput:
     def valid(self) -> DataFrame:
         return self.numbered.where(F.col("position").isNotNull())
 
+    def texts(self) -> DataFrame:
+        """``asset_id, quality, position, cdescrip`` of the rows that can be graded."""
+        return (self.valid.join(self.descriptions, "asset_id")
+                .select(*KEYS, text.listing_text("msize", "description", "mtype").alias("cdescrip")))
+
 
-def rank_input(asset: DataFrame, quotes: DataFrame, media: DataFrame,
-               as_of: str = DEFAULT_AS_OF) -> RankedInput:
-    """Number the grading input by ascending ``qcount`` then ``asset_id``."""
-    rows = grading_input(asset, quotes, media, as_of)
-    numbered, n, left_out = ranking.number_rows(rows, ["qcount", "asset_id"],
-                                                counted=~F.col("quarantined"))
-    return RankedInput(numbered, n, left_out)
+def rank_input(asset: DataFrame, quotes: DataFrame, media: DataFrame) -> RankedInput:
+    """Number the grading input by ascending ``qcount`` then ``asset_id``; rows
+    whose text or grade is null are quarantined. Texts stay out of the sort."""
+    rows = feat.demand(asset, quotes, media)
+    numbered, n, left_out = ranking.number_rows(
+        rows, ["qcount", "asset_id"], counted=~F.col("no_text") & F.col("quality").isNotNull())
+    return RankedInput(numbered, n, left_out, asset.select(F.col("id").alias("asset_id"), "description"))
 
 
 @dataclass
@@ -123,6 +119,7 @@ class GradingRun:
     scored: DataFrame
     fraction: float = TRAIN_FRACTION
     threshold: float = MIN_ACCURACY
+    owns_terms: bool = True
     _metrics: dict | None = field(default=None, repr=False)
 
     @property
@@ -149,18 +146,18 @@ class GradingRun:
 
     def release(self) -> None:
         """Drop the persisted intermediate frames."""
-        for df in (self.scored, self.doc_terms, self.model.terms):
+        for df in (self.scored, self.model.terms, *[self.doc_terms] * self.owns_terms):
             df.unpersist()
 
 
-def document_terms(ranked: RankedInput, labels: DataFrame | None = None) -> DataFrame:
+def document_terms(ranked: RankedInput) -> DataFrame:
     """Persisted term counts of every non-quarantined row, keyed by
-    ``asset_id, quality, position``; ``labels`` (asset_id, quality) replaces
-    the grades when given."""
-    docs = ranked.valid
-    if labels is not None:
-        docs = docs.drop("quality").join(labels, "asset_id")
-    return (nb.document_terms(docs, "cdescrip", list(KEYS))
+    ``asset_id, quality, position``.
+
+    The texts are dealt by ``asset_id`` before they are split into terms; the term
+    counts here and the sums of scores later keep to that partitioning.
+    """
+    return (nb.document_terms(ranked.texts().repartition("asset_id"), "cdescrip", list(KEYS))
             .persist(StorageLevel.MEMORY_AND_DISK))
 
 
@@ -179,20 +176,23 @@ def train_and_score(ranked: RankedInput, doc_terms: DataFrame, n_train: int,
 
 
 def prepare(asset: DataFrame, quotes: DataFrame, media: DataFrame, *,
-            as_of: str = DEFAULT_AS_OF, fraction: float = TRAIN_FRACTION,
-            threshold: float = MIN_ACCURACY, alpha: float = 1.0,
-            ranked: RankedInput | None = None,
-            labels: DataFrame | None = None) -> GradingRun:
+            fraction: float = TRAIN_FRACTION, threshold: float = MIN_ACCURACY,
+            alpha: float = 1.0) -> GradingRun:
     """Build, train and score one grading run (no writes)."""
-    ranked = ranked or rank_input(asset, quotes, media, as_of)
+    ranked = rank_input(asset, quotes, media)
+    return run_on_terms(ranked, document_terms(ranked), fraction=fraction, threshold=threshold, alpha=alpha)
+
+
+def run_on_terms(ranked: RankedInput, doc_terms: DataFrame, *, fraction: float = TRAIN_FRACTION,
+                 threshold: float = MIN_ACCURACY, alpha: float = 1.0, owns_terms: bool = True) -> GradingRun:
+    """Train and score on term counts that are there already."""
     n_train = ranking.cut(ranked.n_input, fraction)
-    doc_terms = document_terms(ranked, labels)
     model, scored = train_and_score(ranked, doc_terms, n_train,
                                     F.col("position") <= n_train, alpha)
     scored = (scored.withColumn("split", F.when(F.col("position") <= n_train, "train")
                                 .otherwise("test"))
               .persist(StorageLevel.MEMORY_AND_DISK))
-    return GradingRun(ranked, n_train, doc_terms, model, scored, fraction, threshold)
+    return GradingRun(ranked, n_train, doc_terms, model, scored, fraction, threshold, owns_terms)
 
 
 def prepare_from_tables(spark: SparkSession, tables_dir: str, **kwargs) -> GradingRun:
@@ -233,18 +233,11 @@ def quarantine_rows(run: GradingRun) -> DataFrame:
     """Feature rows left out of grading, with the reason."""
     return (run.ranked.numbered.where(F.col("position").isNull())
             .select("asset_id",
-                    F.when(F.col("cdescrip").isNull() & F.col("quality").isNull(),
-                           "null_text_and_grade")
-                    .when(F.col("cdescrip").isNull(), "null_text")
+                    F.when(F.col("no_text") & F.col("quality").isNull(), "null_text_and_grade")
+                    .when(F.col("no_text"), "null_text")
                     .otherwise("null_grade").alias("reason")))
 
 
-def tokens_frame(ranked: RankedInput) -> DataFrame:
-    """Tokens of every feature row with a non-null text, in text order."""
-    return (ranked.numbered.where(F.col("cdescrip").isNotNull())
-            .select("asset_id", text.tokens("cdescrip").alias("tokens")))
-
-
 def vocabulary_frame(run: GradingRun) -> DataFrame:
     return run.model.terms.select("term", F.col("train_rows").cast("long"),
                                   F.col("occurrences").cast("long"))
@@ -402,7 +395,7 @@ def write_by_class(store: CatalogueStore, changes: DataFrame, run_id: str,
 
 def run_grading_job(asset: DataFrame, quotes: DataFrame, media: DataFrame, *,
                     store: CatalogueStore, run_id: str,
-                    as_of: str = DEFAULT_AS_OF, fraction: float = TRAIN_FRACTION,
+                    fraction: float = TRAIN_FRACTION,
                     threshold: float = MIN_ACCURACY, classes: Sequence[int] = WRITE_CLASSES,
                     only_changed: bool = False, max_writers: int = MAX_WRITERS,
                     alpha: float = 1.0) -> GradingOutcome:
@@ -415,8 +408,7 @@ def run_grading_job(asset: DataFrame, quotes: DataFrame, media: DataFrame, *,
     outcome = GradingOutcome(store, run_id, job)
     if store.is_done(job, run_id):
         return outcome
-    run = prepare(asset, quotes, media, as_of=as_of, fraction=fraction,
-                  threshold=threshold, alpha=alpha)
+    run = prepare(asset, quotes, media, fraction=fraction, threshold=threshold, alpha=alpha)
     metrics = run.metrics()
     if not metrics["passed"]:
         run.release()
@@ -446,6 +438,47 @@ def run_grading_job(asset: DataFrame, quotes: DataFrame, media: DataFrame, *,
     return outcome
 
 
+def unquoted_listings(asset: DataFrame, quotes: DataFrame, media: DataFrame) -> DataFrame:
+    """Available listings with eligible media that lack only quotes: ``asset_id,
+    quality, cdescrip``, those without a text left out."""
+    quoted = quotes.where(F.col("asset_id").isNotNull()).select("asset_id").distinct()
+    return (feat.available_listings(asset)
+            .select(F.col("id").alias("asset_id"), "description", F.col("listing_quality").alias("quality"))
+            .join(quoted, "asset_id", "left_anti")
+            .join(feat.media_summary(media), "asset_id")
+            .select("asset_id", "quality", text.listing_text("msize", "description", "mtype").alias("cdescrip"))
+            .where(F.col("cdescrip").isNotNull()))
+
+
+def run_unquoted_job(asset: DataFrame, quotes: DataFrame, media: DataFrame, *,
+                     store: CatalogueStore, run_id: str) -> DataFrame:
+    """Train and gate as the grading job does, then grade the listings nobody has
+    quoted yet: a report, a new asset snapshot and one sync event per written
+    listing. A run already completed is not repeated."""
+    job = "grade_unquoted_listings"
+    if not store.is_done(job, run_id):
+        run = prepare(asset, quotes, media)
+        metrics = run.metrics()
+        if not metrics["passed"]:
+            run.release()
+            raise AccuracyGateError(metrics)
+        keys = ["asset_id", "quality"]
+        terms = nb.document_terms(unquoted_listings(asset, quotes, media), "cdescrip", keys)
+        grade = nb.prediction(run.model)
+        report = nb.score(run.model, terms, keys).select(
+            "asset_id", F.col("quality").alias("old_grade"), grade.alias("new_grade"),
+            grade.isin(*WRITE_CLASSES).alias("written"))
+        store.write_run_table(report, job, run_id)
+        run.release()
+        written = store.read_run_table(job, run_id).where("written")
+        store.write_snapshot(updates.apply_updates(
+            asset, written, key="id", column="listing_quality", change_key="asset_id",
+            change_value="new_grade", check_unique=False), "asset", run_id)
+        store.append_queue(updates.sync_events(written, "asset_id", GRADING_TAG), run_id)
+        store.mark_done(job, run_id)
+    return store.read_run_table(job, run_id)
+
+
 def run_from_tables(spark: SparkSession, tables_dir: str, *, only_changed: bool = False,
                     run_id: str | None = None, output: str | None = None,
                     **params) -> GradingOutcome:

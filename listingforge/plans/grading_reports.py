@@ -7,12 +7,28 @@ least-demanded 55% train, add-one smoothing and a 0.7 accuracy gate.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingforge.operators import features as feat
+from listingforge.operators import naive_bayes as nb
 from listingforge.operators import ranking
 from listingforge.plans import grading as g
+from listingforge.session import checkpoint_dir
+from listingforge.sources.store import CatalogueStore
+
+
+def _reported(spark: SparkSession, tables_dir: str, report: Callable[[g.GradingRun], DataFrame]) -> DataFrame:
+    """A report on a fresh grading run, checkpointed so that the run's cached
+    tables can be released at once."""
+    checkpoint_dir(spark)
+    run = g.prepare_from_tables(spark, tables_dir)
+    try:
+        return report(run).checkpoint(eager=True)
+    finally:
+        run.release()
 
 
 def listing_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,68 +63,63 @@ def listing_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holdout_accuracy_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split sizes, vocabulary size, holdout accuracy and the 0.7 gate."""
-    return g.gate_frame(g.prepare_from_tables(spark, tables_dir))
+    return _reported(spark, tables_dir, g.gate_frame)
 
 
 def training_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct training token with its row and occurrence counts."""
-    return g.vocabulary_frame(g.prepare_from_tables(spark, tables_dir))
+    return _reported(spark, tables_dir, g.vocabulary_frame)
 
 
 def listing_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-vocabulary term counts per train and test row."""
-    return g.term_counts_frame(g.prepare_from_tables(spark, tables_dir))
+    return _reported(spark, tables_dir, g.term_counts_frame)
 
 
 def grade_priors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows, tokens, log prior and log denominator per grade."""
-    return g.prepare_from_tables(spark, tables_dir).model.class_frame()
+    return _reported(spark, tables_dir, lambda run: run.model.class_frame())
 
 
 def grade_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences and smoothed log likelihood per grade and term."""
-    return g.prepare_from_tables(spark, tables_dir).model.term_frame()
+    return _reported(spark, tables_dir, lambda run: run.model.term_frame())
 
 
 def predict_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model's grade for every train and test row."""
-    return g.predictions_frame(g.prepare_from_tables(spark, tables_dir))
+    return _reported(spark, tables_dir, g.predictions_frame)
 
 
 def grade_posteriors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of every grade for every train and test row."""
-    run = g.prepare_from_tables(spark, tables_dir)
-    from listingforge.operators import naive_bayes as nb
-    return nb.posteriors(run.model, run.scored, "asset_id")
+    return _reported(spark, tables_dir, lambda run: nb.posteriors(run.model, run.scored, "asset_id"))
 
 
 def holdout_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actual against predicted grade over the holdout rows."""
-    return g.confusion_frame(g.prepare_from_tables(spark, tables_dir))
+    return _reported(spark, tables_dir, g.confusion_frame)
 
 
 def grade_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-grade precision and recall over the holdout rows."""
-    return g.precision_recall_frame(g.prepare_from_tables(spark, tables_dir))
+    return _reported(spark, tables_dir, g.precision_recall_frame)
 
 
 def majority_grade_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model's accuracy against always guessing the commonest grade."""
-    return g.majority_baseline_frame(g.prepare_from_tables(spark, tables_dir))
+    return _reported(spark, tables_dir, g.majority_baseline_frame)
 
 
 def top_terms_per_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most frequent training terms of each grade."""
-    return g.top_terms_frame(g.prepare_from_tables(spark, tables_dir))
+    return _reported(spark, tables_dir, g.top_terms_frame)
 
 
 def grade_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Old grade to new grade counts of a grading run; empty if the gate fails."""
-    run = g.prepare_from_tables(spark, tables_dir)
-    report = g.grade_report(run)
-    if not run.metrics()["passed"]:
-        return g.transition_frame(report).limit(0)
-    return g.transition_frame(report)
+    return _reported(spark, tables_dir, lambda run: g.transition_frame(g.grade_report(run)).where(
+        F.lit(run.metrics()["passed"])))
 
 
 def grade_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,6 +159,13 @@ def grade_changes_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcome.changes().select("asset_id", "old_grade", "new_grade")
 
 
+def grade_unquoted_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grades for available listings that nobody has quoted yet, from the model of
+    the grading run; an error if its accuracy gate fails."""
+    run_id = g.default_run_id(spark, "grade_unquoted_listings", tables_dir)
+    return g.run_unquoted_job(*g.load_inputs(spark, tables_dir), store=CatalogueStore(spark), run_id=run_id)
+
+
 # -- reference SQL (DuckDB) ---------------------------------------------------
 # Independent statements of what the reports return, run by the tests over the
 # same Parquet tables registered as views under their table names.
@@ -315,3 +333,22 @@ FROM asset a LEFT JOIN pred p ON p.asset_id = a.id"""
 GRADE_CHANGES_ONLY_SQL = "WITH " + MODEL_CTE + r"""
 SELECT asset_id, quality AS old_grade, CAST(prediction AS INTEGER) AS new_grade FROM pred
 WHERE prediction IN (1, 2, 3) AND prediction IS DISTINCT FROM quality"""
+
+GRADE_UNQUOTED_LISTINGS_SQL = "WITH " + MODEL_CTE + r""",
+u AS (SELECT a.id AS asset_id, a.listing_quality AS quality,
+             CAST(em.size AS VARCHAR) || chr(10) || a.description || chr(10) || em.mtype AS cdescrip
+      FROM asset a JOIN em ON em.asset_id = a.id AND em.rn = 1
+      WHERE lower(a.status) = 'available' AND a.id NOT IN (SELECT asset_id FROM q)),
+ut AS (SELECT asset_id, term, count(*) AS tf
+       FROM (SELECT asset_id, unnest(regexp_extract_all(lower(cdescrip), '[\p{L}\p{N}_]{2,}')) AS term FROM u)
+       JOIN vocab USING (term) GROUP BY 1, 2),
+us AS (SELECT u.asset_id, u.quality, cls.c,
+              ln(cls.n_c / ntrain.n)
+              + coalesce((SELECT sum(ut.tf * ln(tc.n_ct + 1)) FROM ut JOIN tc ON tc.term = ut.term AND tc.c = cls.c
+                          WHERE ut.asset_id = u.asset_id), 0)
+              - coalesce((SELECT sum(tf) FROM ut WHERE ut.asset_id = u.asset_id), 0)
+                * ln(coalesce((SELECT t_c FROM tot WHERE tot.c = cls.c), 0) + vsize.v) AS score
+       FROM u CROSS JOIN cls CROSS JOIN ntrain CROSS JOIN vsize WHERE u.cdescrip IS NOT NULL),
+ub AS (SELECT *, max(score) OVER (PARTITION BY asset_id) AS mx FROM us)
+SELECT asset_id, any_value(quality) AS old_grade, CAST(min(c) AS INTEGER) AS new_grade, min(c) IN (1, 2, 3) AS written
+FROM ub WHERE score >= mx - abs(mx) * 1e-9 GROUP BY asset_id"""

@@ -210,6 +210,19 @@ def batch_plan(asset: DataFrame, requests: DataFrame) -> DataFrame:
                     last["request_id"].alias("request_id")))
 
 
+def deliver(asset: DataFrame, changes: DataFrame, *, store: CatalogueStore, job: str,
+            run_id: str) -> None:
+    """Write the change log of planned manufacturer changes, then the new asset
+    snapshot and one 'asset' sync row per changed listing, both from the log."""
+    store.write_change_log(changes, job, run_id)
+    log = store.read_change_log(run_id)
+    snapshot = updates.apply_updates(asset, log, key="id", column="manufacturer_client_id",
+                                     change_key="asset_id", change_value="new_value",
+                                     n_changes=log.count())
+    store.write_snapshot(snapshot, "asset", run_id)
+    store.append_queue(updates.sync_events(log, "asset_id", REASSIGNMENT_TAG), run_id)
+
+
 def run_batch(asset: DataFrame, requests: DataFrame, *, store: CatalogueStore,
               run_id: str) -> DataFrame:
     """Apply a batch of requests: quarantine rejected requests, write one
@@ -225,15 +238,7 @@ def run_batch(asset: DataFrame, requests: DataFrame, *, store: CatalogueStore,
         log = written.select("asset_id", "name",
                              F.col("old_manufacturer_client_id").alias("old_value"),
                              F.col("new_manufacturer_client_id").alias("new_value"))
-        store.write_change_log(log, job, run_id)
-        changes = store.read_change_log(run_id)
-        n = changes.count()
-        snapshot = updates.apply_updates(asset, changes, key="id",
-                                         column="manufacturer_client_id",
-                                         change_key="asset_id", change_value="new_value",
-                                         n_changes=n)
-        store.write_snapshot(snapshot, "asset", run_id)
-        store.append_queue(updates.sync_events(changes, "asset_id", REASSIGNMENT_TAG), run_id)
+        deliver(asset, log, store=store, job=job, run_id=run_id)
         store.mark_done(job, run_id)
     return store.read_run_table("batch_plan", run_id).drop("name")
 

@@ -30,7 +30,7 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct tokens among training rows."""
     ranked = g.rank_input(*g.load_inputs(spark, tables_dir))
     n_train = ranking.cut(ranked.n_input, g.TRAIN_FRACTION)
-    train = ranked.valid.where(F.col("position") <= n_train)
+    train = ranked.texts().where(F.col("position") <= n_train)
     return (train.select(F.explode(text.tokens("cdescrip")).alias("term"))
             .agg(F.approx_count_distinct("term", DISTINCT_RSD).cast("double")
                  .alias("estimated_terms")))

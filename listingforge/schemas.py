@@ -55,6 +55,49 @@ REASSIGNMENT_REQUEST = T.StructType([
     T.StructField("date_created", T.TimestampType()),
 ])
 
+CATALOGUE_RUN = T.StructType([
+    T.StructField("id", T.LongType(), False),
+    T.StructField("job", T.StringType()),
+    T.StructField("date_created", T.TimestampType()),
+    T.StructField("date_finished", T.TimestampType()),
+])
+
+SYNC_QUEUE_RUN = T.StructType([
+    T.StructField("queue_id", T.LongType(), False),
+    T.StructField("run_id", T.LongType()),
+])
+
+SYNC_DRAIN = T.StructType([
+    T.StructField("id", T.LongType(), False),
+    T.StructField("queue_id", T.LongType()),
+    T.StructField("date_created", T.TimestampType()),
+])
+
+GRADING_MODEL = T.StructType([
+    T.StructField("id", T.LongType(), False),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("date_created", T.TimestampType()),
+])
+
+GRADING_MODEL_CLASS = T.StructType([
+    T.StructField("id", T.LongType(), False),
+    T.StructField("model_id", T.LongType()),
+    T.StructField("grade", T.IntegerType()),
+    T.StructField("train_rows", T.LongType()),
+])
+
+GRADING_MODEL_TERM = T.StructType([
+    T.StructField("id", T.LongType(), False),
+    T.StructField("model_id", T.LongType()),
+    T.StructField("grade", T.IntegerType()),
+    T.StructField("term", T.StringType()),
+    T.StructField("n", T.LongType()),
+])
+
+#: The tables that the jobs load, checked before they run.
+CATALOGUE = ("asset", "quote_asset_detailed", "media", "manufacturer",
+             "website_api_sync_queue", "reassignment_request")
+
 #: Table name -> declared schema.
 TABLES = {
     "asset": ASSET,
@@ -63,6 +106,12 @@ TABLES = {
     "manufacturer": MANUFACTURER,
     "website_api_sync_queue": SYNC_QUEUE,
     "reassignment_request": REASSIGNMENT_REQUEST,
+    "catalogue_run": CATALOGUE_RUN,
+    "sync_queue_run": SYNC_QUEUE_RUN,
+    "website_sync_drain": SYNC_DRAIN,
+    "grading_model": GRADING_MODEL,
+    "grading_model_class": GRADING_MODEL_CLASS,
+    "grading_model_term": GRADING_MODEL_TERM,
 }
 
 #: Columns a job cannot run without, per table. Other declared columns are
@@ -75,6 +124,12 @@ REQUIRED = {
     "manufacturer": ("id", "name"),
     "website_api_sync_queue": ("id", "entity_type", "entity_id", "date_created"),
     "reassignment_request": ("id", "search_text", "manufacturer_client_id", "date_created"),
+    "catalogue_run": ("id", "job", "date_created"),
+    "sync_queue_run": ("queue_id", "run_id"),
+    "website_sync_drain": ("queue_id",),
+    "grading_model": ("id", "run_id", "date_created"),
+    "grading_model_class": ("model_id", "grade", "train_rows"),
+    "grading_model_term": ("model_id", "grade", "term", "n"),
 }
 
 #: Schema of the reassignment change log (one CSV folder per run).

@@ -8,8 +8,7 @@ equals the batch report of the same name, whatever the arrival order: every
 aggregate used is order-independent (counts, maxima).
 
 Repeated quote lines are removed with streaming deduplication on the line
-id, which keeps every id seen in the state store; a bounded-state variant
-with a watermark is used only where late lines may be dropped.
+id, which keeps every id seen in the state store. Texts never enter it.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from listingforge import schemas
 from listingforge.functions import dates, text
@@ -30,11 +30,11 @@ from listingforge.sources.store import CatalogueStore
 from listingforge.sources.tables import conform, read_table, table_path
 from listingforge.streaming.sinks import KeyedChangelogSink
 
-#: Lines arriving more than this far behind the latest time seen are dropped
+#: Lines dated more than this far behind the latest line before them are dropped
 #: by the weekly window report.
 LATE_LINE_LIMIT = "7 days"
-#: Width of the weekly windows.
-WEEK = "7 days"
+#: Width of the weekly windows, and their start after 1970-01-01, a Thursday.
+WEEK, MONDAY = "7 days", "4 days"
 
 
 def stream_table(spark: SparkSession, tables_dir: str, table: str,
@@ -58,7 +58,7 @@ def _stream_id(name: str, tables_dir: str) -> str:
     return f"{name}-{digest}"
 
 
-def run_to_completion(stream: DataFrame, sink: KeyedChangelogSink, name: str,
+def run_to_completion(stream: DataFrame, sink: Callable[[DataFrame, int], None], name: str,
                       checkpoint: str, output_mode: str = "update") -> None:
     """Process everything available, then stop; a later call resumes from
     the checkpoint and processes only what arrived since."""
@@ -221,120 +221,102 @@ def stream_daily_quote_counts(spark: SparkSession, tables_dir: str,
     return job.run(stream, job.sink(["day"], DAILY))
 
 
-WEEKLY = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()),
+LINE = T.StructType([
+    T.StructField("id", T.LongType()),
     T.StructField("asset_id", T.LongType()),
-    T.StructField("lines", T.LongType()),
+    T.StructField("date_created", T.TimestampType()),
 ])
 
 
+def punctual_weeks(lines: DataFrame) -> DataFrame:
+    """Weekly lines per listing without late lines and lines of no listing.
+
+    ``lines`` has one row per line id. A line is late if it is dated more than
+    :data:`LATE_LINE_LIMIT` before the latest date among lines with a smaller id. Ids
+    are cut into ranges of equal width; the latest date before a range comes from a
+    table with one row per range, the one before a line from inside its range.
+    """
+    ranges = 4 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first, last = lines.agg(F.min("id"), F.max("id")).first()
+    width = ((last or 0) - (first or 0)) // ranges + 1
+    placed = lines.withColumn("part", F.floor((F.col("id") - F.lit(first or 0)) / F.lit(width)))
+    earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (placed.groupBy("part").agg(F.max("date_created").alias("latest"))
+              .select("part", F.max("latest").over(earlier_parts).alias("before")))
+    earlier_lines = Window.partitionBy("part").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.greatest("before", "within")
+    week = F.window("date_created", WEEK, WEEK, MONDAY).alias("w")
+    return (placed.withColumn("within", F.max("date_created").over(earlier_lines))
+            .join(F.broadcast(before), "part")
+            .where(F.col("asset_id").isNotNull()
+                   & (latest.isNull() | (F.col("date_created") >= latest - F.expr(f"INTERVAL {LATE_LINE_LIMIT}"))))
+            .groupBy(week, "asset_id").agg(F.count(F.lit(1)).alias("lines"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "asset_id", "lines"))
+
+
 def stream_late_quote_windows(spark: SparkSession, tables_dir: str,
                               max_files_per_trigger: int | None = None,
                               stream_id: str | None = None) -> DataFrame:
     """Weekly quote lines per listing, dropping lines more than seven days
-    behind the latest line time seen.
+    behind the latest line before them.
 
-    The watermark bounds the state: repeated line ids are removed only
-    within it, and windows older than it are finalized and evicted.
+    Whether a line is late depends on the lines with smaller ids, not on how the
+    stream was cut into batches. A watermark moves only between batches, so the
+    stream keeps each line id once and the windows are counted from those.
     """
     job = StreamJob(spark, "stream_late_quote_windows", tables_dir, stream_id=stream_id)
     quotes = stream_table(spark, tables_dir, "quote_asset_detailed", max_files_per_trigger)
-    stream = (quotes.where(F.col("asset_id").isNotNull() & F.col("date_created").isNotNull())
-              .withWatermark("date_created", LATE_LINE_LIMIT)
-              .dropDuplicatesWithinWatermark(["id"])
-              .groupBy(F.window("date_created", WEEK).alias("w"), "asset_id")
-              .agg(F.count(F.lit(1)).alias("lines"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "asset_id", "lines"))
-    return job.run(stream, job.sink(["window_start", "asset_id"], WEEKLY))
+    return punctual_weeks(job.run(quotes.select(*LINE.names), job.sink(["id"], LINE)))
 
 
 # -- listing features ------------------------------------------------------------
 
-FEATURES = T.StructType([
+DEMAND = T.StructType([
     T.StructField("asset_id", T.LongType()),
-    T.StructField("msize", T.LongType()),
-    T.StructField("mtype", T.StringType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("description", T.StringType()),
-    T.StructField("cdescrip", T.StringType()),
-    T.StructField("cost", T.DecimalType(12, 2)),
-    T.StructField("sell", T.DecimalType(12, 2)),
-    T.StructField("quality", T.IntegerType()),
     T.StructField("quote_count", T.LongType()),
     T.StructField("media_count", T.LongType()),
-    T.StructField("qcount", T.LongType()),
-    T.StructField("description_len", T.IntegerType()),
-    T.StructField("current_age", T.IntegerType()),
-    T.StructField("eligible", T.BooleanType()),
-])
-
-_LISTING = T.StructType([
-    T.StructField("name", T.StringType()),
-    T.StructField("description", T.StringType()),
-    T.StructField("cost", T.DecimalType(12, 2)),
-    T.StructField("sell", T.DecimalType(12, 2)),
-    T.StructField("quality", T.IntegerType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("date_created", T.TimestampType()),
+    T.StructField("msize", T.LongType()),
+    T.StructField("mtype", T.StringType()),
 ])
 
 
-def listing_state_stream(asset: DataFrame, quotes: DataFrame, media: DataFrame) -> DataFrame:
-    """One running row per listing id combining its listing row, its distinct
-    quote lines and its eligible media, from three streams."""
-    listing = F.struct(F.col("name"), F.col("description"), F.col("cost_asis").alias("cost"),
-                       F.col("sell_asis").alias("sell"), F.col("listing_quality").alias("quality"),
-                       F.col("status"), F.col("date_created"))
-    none_listing = F.lit(None).cast(_LISTING)
-    none_file = F.lit(None).cast("long")
-    rows = asset.select(F.col("id").alias("asset_id"), listing.alias("a"),
-                        F.lit(0).alias("q"), none_file.alias("f"))
-    lines = (distinct_lines(quotes)
-             .select("asset_id", none_listing.alias("a"), F.lit(1).alias("q"),
-                     none_file.alias("f")))
-    files = (feat.eligible_media(media)
-             .select("asset_id", none_listing.alias("a"), F.lit(0).alias("q"),
-                     feat.file_rank_key().alias("f")))
-    return (rows.unionByName(lines).unionByName(files).groupBy("asset_id")
-            .agg(F.max("a").alias("a"), F.sum("q").cast("long").alias("quote_count"),
-                 F.count("f").alias("media_count"), F.max("f").alias("f")))
-
-
-def features_from_state(state: DataFrame, as_of: str = g.DEFAULT_AS_OF) -> DataFrame:
-    """Feature columns of each running listing row, with ``eligible`` set once
-    the listing is available, quoted and has eligible media."""
+def demand_stream(quotes: DataFrame, media: DataFrame) -> DataFrame:
+    """Running quote-line and media counts and the representative file per listing id."""
+    no_file = F.lit(None).cast("decimal(30,0)")
+    lines = distinct_lines(quotes).select("asset_id", F.lit(1).alias("q"), no_file.alias("f"))
+    files = feat.eligible_media(media).select("asset_id", F.lit(0).alias("q"), feat.file_rank_key().alias("f"))
     msize, mtype = feat.decode_file_rank("f")
-    return state.select(
-        "asset_id", msize.alias("msize"), mtype.alias("mtype"),
-        F.col("a.name").alias("name"), F.col("a.description").alias("description"),
-        text.listing_text(msize, F.col("a.description"), mtype).alias("cdescrip"),
-        F.col("a.cost").alias("cost"), F.col("a.sell").alias("sell"),
-        F.col("a.quality").alias("quality"), "quote_count", "media_count",
-        (F.col("quote_count") * F.col("media_count")).alias("qcount"),
-        text.char_length(F.col("a.description")).alias("description_len"),
-        dates.age_days(F.col("a.date_created"), as_of).alias("current_age"),
-        (F.col("a").isNotNull()
-         & F.coalesce(feat.is_available(F.col("a.status")), F.lit(False))
-         & (F.col("quote_count") > 0) & (F.col("media_count") > 0)).alias("eligible"))
+    return (lines.unionByName(files).groupBy("asset_id")
+            .agg(F.sum("q").cast("long").alias("quote_count"), F.count("f").alias("media_count"), F.max("f").alias("f"))
+            .select("asset_id", "quote_count", "media_count", msize.alias("msize"), mtype.alias("mtype")))
 
 
 def stream_listing_features(spark: SparkSession, tables_dir: str,
                             max_files_per_trigger: int | None = None,
                             stream_id: str | None = None) -> DataFrame:
-    """Incremental ``listing_features`` from three streams."""
-    job = StreamJob(spark, "stream_listing_features", tables_dir, stream_id=stream_id)
-    stream = listing_state_stream(
-        stream_table(spark, tables_dir, "asset", max_files_per_trigger),
+    """Incremental ``listing_features`` from three streams.
+
+    Quote lines and media update small counts per listing. Listings are stored as
+    they arrive, and the two meet when the features are read.
+    """
+    name = "stream_listing_features"
+    listings = StreamJob(spark, name + "_listings", tables_dir, stream_id=stream_id and stream_id + "-listings")
+    arrived = listings.run(stream_table(spark, tables_dir, "asset", max_files_per_trigger),
+                           listings.sink(["id"], schemas.ASSET))
+    counts = StreamJob(spark, name + "_demand", tables_dir, stream_id=stream_id and stream_id + "-demand")
+    demand = counts.run(demand_stream(
         stream_table(spark, tables_dir, "quote_asset_detailed", max_files_per_trigger),
-        stream_table(spark, tables_dir, "media", max_files_per_trigger))
-    sink = job.sink(["asset_id"], FEATURES, features_from_state)
-    return job.run(stream, sink).where("eligible").drop("eligible")
+        stream_table(spark, tables_dir, "media", max_files_per_trigger)), counts.sink(["asset_id"], DEMAND))
+    return feat.with_demand(arrived, demand.where((F.col("quote_count") > 0) & (F.col("media_count") > 0)),
+                            g.DEFAULT_AS_OF)
 
 
 # -- grading arriving listings -----------------------------------------------------
 
+#: Epoch of grades given after the batch that brought the listing.
+LATE_EPOCH = -1
+
 PREDICTION = T.StructType([
     T.StructField("asset_id", T.LongType()),
     T.StructField("prediction", T.IntegerType()),
@@ -356,6 +338,13 @@ def trained_model(spark: SparkSession, tables_dir: str,
     return nb.load_model(spark, store.committed_path("models", model_id))
 
 
+ARRIVED = T.StructType([
+    T.StructField("asset_id", T.LongType()),
+    T.StructField("description", T.StringType()),
+    T.StructField("quality", T.IntegerType()),
+])
+
+
 def stream_grade_new_listings(spark: SparkSession, tables_dir: str,
                               max_files_per_trigger: int | None = None,
                               stream_id: str | None = None,
@@ -364,9 +353,9 @@ def stream_grade_new_listings(spark: SparkSession, tables_dir: str,
 
     The model is trained on the tables in ``training_dir`` (by default the
     same folder) and stored; later runs load it. Quote lines and media are
-    static tables: their per-listing summaries are computed once, stored and
-    joined to each micro-batch of arriving listings, which is tokenized and
-    scored against the stored model (broadcast when its vocabulary is small).
+    static tables, summarised once for each state of their files. A listing that
+    arrived before its first quote is kept and graded by the first run that finds
+    one.
     """
     job = StreamJob(spark, "stream_grade_new_listings", tables_dir, stream_id=stream_id)
     model = trained_model(spark, training_dir or tables_dir)
@@ -375,26 +364,32 @@ def stream_grade_new_listings(spark: SparkSession, tables_dir: str,
     if not store.is_done("listing_demand", summary_id):
         quotes = read_table(spark, tables_dir, "quote_asset_detailed")
         media = read_table(spark, tables_dir, "media")
-        store.write_run_table(feat.quote_line_counts(quotes), "quote_line_counts", summary_id)
-        store.write_run_table(feat.media_summary(media), "media_summary", summary_id)
+        store.write_run_table(feat.quote_line_counts(quotes).select("asset_id")
+                              .join(feat.media_summary(media), "asset_id"), "listing_demand", summary_id)
         store.mark_done("listing_demand", summary_id)
-    lines = store.read_run_table("quote_line_counts", summary_id)
-    files = store.read_run_table("media_summary", summary_id)
-    asset = stream_table(spark, tables_dir, "asset", max_files_per_trigger)
-    docs = (feat.available_listings(asset)
-            .select(F.col("id").alias("asset_id"), "description",
-                    F.col("listing_quality").alias("quality"))
-            .join(lines, "asset_id").join(files, "asset_id")
-            .select("asset_id", "quality",
-                    text.listing_text("msize", "description", "mtype").alias("cdescrip"))
-            .where(F.col("cdescrip").isNotNull() & F.col("quality").isNotNull()))
-
-    def score_batch(batch: DataFrame) -> DataFrame:
-        terms = nb.document_terms(batch, "cdescrip", ["asset_id"])
-        return nb.score(model, terms, ["asset_id"]).select(
+    demand = store.read_run_table("listing_demand", summary_id)
+
+    def graded(listings: DataFrame) -> DataFrame:
+        docs = (listings.join(demand, "asset_id")
+                .select("asset_id", text.listing_text("msize", "description", "mtype").alias("cdescrip"))
+                .where(F.col("cdescrip").isNotNull()))
+        return nb.score(model, nb.document_terms(docs, "cdescrip", ["asset_id"]), ["asset_id"]).select(
             "asset_id", nb.prediction(model).alias("prediction"))
 
-    return job.run(docs, job.sink(["asset_id"], PREDICTION, score_batch))
+    predictions = job.sink(["asset_id"], PREDICTION, graded)
+    waiting = KeyedChangelogSink(job.output + "-arrived", ["asset_id"], ARRIVED)
+
+    def receive(batch: DataFrame, batch_id: int) -> None:
+        waiting(batch, batch_id)
+        predictions(batch, batch_id)
+
+    asset = stream_table(spark, tables_dir, "asset", max_files_per_trigger)
+    run_to_completion(feat.available_listings(asset).where(F.col("listing_quality").isNotNull())
+                      .select(F.col("id").alias("asset_id"), "description", F.col("listing_quality").alias("quality")),
+                      receive, job.id, job.checkpoint, "append")
+    late = waiting.read(spark).join(predictions.read(spark), "asset_id", "left_anti")
+    predictions(late, LATE_EPOCH)
+    return predictions.read(spark)
 
 
 # -- reference SQL (DuckDB) ---------------------------------------------------

@@ -10,7 +10,9 @@ import os
 import duckdb
 
 CATALOGUE = ("asset", "quote_asset_detailed", "media", "manufacturer",
-             "website_api_sync_queue", "reassignment_request", "documents")
+             "website_api_sync_queue", "reassignment_request", "catalogue_run", "sync_queue_run",
+             "website_sync_drain", "grading_model", "grading_model_class", "grading_model_term",
+             "documents")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from listingforge.operators import ranking
+from listingforge.operators import ranking, updates
 from listingforge.plans import evaluation as ev
 from listingforge.plans import grading as g
 
@@ -35,14 +35,19 @@ def test_sweep_equals_separate_models_and_the_gate(spark, small_dir):
         assert (n_test, n_correct) == _single(ranked, doc_terms, train, ~train, n_train)
         assert passed == g.gate_passes(accuracy)
     doc_terms.unpersist()
-    gate = g.gate_frame(g.prepare(None, None, None, ranked=ranked)).first()
+    gate = g.gate_frame(g.prepare(*g.load_inputs(spark, small_dir))).first()
     assert (gate.n_train, gate.n_correct) == (rows[1][1], rows[1][3])
 
 
-def test_regrading_stops_when_stable(spark, small_dir):
-    ranked = g.rank_input(*g.load_inputs(spark, small_dir))
-    rows = ev.regrade_rounds(ranked)
-    assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
-    last = rows[-1]
-    assert last[3] == 0 or not last[2] or len(rows) == ev.MAX_ROUNDS
-    assert all(r[2] for r in rows[:-1])
+def test_regrading_equals_runs_on_the_regraded_table(spark, small_dir):
+    asset, quotes, media = g.load_inputs(spark, small_dir)
+    rows = ev.regrade_rounds(g.rank_input(asset, quotes, media), max_rounds=3)
+    assert len(rows) == 3 or rows[-1][3] == 0 or not rows[-1][2]
+    for round_no, accuracy, passed, changed in rows:
+        run = g.prepare(asset, quotes, media)
+        assert (round_no, accuracy, passed) == (round_no, run.metrics()["accuracy"], run.metrics()["passed"])
+        written = g.grade_report(run).where(F.col("written")).checkpoint()
+        assert changed == written.where("NOT old_grade <=> new_grade").count()
+        asset = updates.apply_updates(asset, written, key="id", column="listing_quality",
+                                      change_key="asset_id", change_value="new_grade").checkpoint()
+        run.release()

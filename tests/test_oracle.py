@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from listingforge.plans import catalogue, grading_reports, reassignment
+from listingforge.plans import catalogue, grading_reports, history, manufacturers, reassignment
 from listingforge.streaming import jobs as streams
 from tests.oracle import assert_same
 
@@ -15,7 +15,8 @@ CASES = [
         "grade_term_counts", "predict_grades", "grade_posteriors", "holdout_confusion_matrix",
         "grade_precision_recall", "majority_grade_baseline", "top_terms_per_grade",
         "grade_transition_matrix", "grade_listings", "grading_sync_events",
-        "grade_writes_by_class", "regraded_asset_snapshot", "grade_changes_only")
+        "grade_writes_by_class", "regraded_asset_snapshot", "grade_changes_only",
+        "grade_unquoted_listings")
 ] + [
     (reassignment, name) for name in (
         "name_search", "name_pattern_search", "manufacturer_digit_lookup", "reassignment_plan",
@@ -29,6 +30,9 @@ CASES = [
         "sync_queue_tag_values", "repeated_quote_lines", "orphan_quote_lines",
         "clean_quote_lines", "ungraded_listing_reasons", "latest_sync_event_per_entity",
         "grade_mix_by_manufacturer", "quote_demand_by_grade")
+] + [
+    (manufacturers, "correct_manufacturers_by_name"), (manufacturers, "merge_duplicate_manufacturers"),
+    (history, "sync_queue_backlog"), (history, "grading_model_versions"),
 ] + [(streams, "stream_daily_quote_counts")]
 
 

@@ -1,9 +1,15 @@
 """Streams resume from their checkpoint and end equal to the batch reports."""
 
+import datetime as dt
+import os
 import random
+import subprocess
+import sys
 import tempfile
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from listingforge.plans import catalogue, grading_reports
 from listingforge.sources.tables import read_table
@@ -56,13 +62,60 @@ def test_stream_resumes_and_equals_batch(spark, small_dir, name, sql):
     assert again.count() == final.count()
 
 
-def test_late_windows_drop_only_late_lines(spark, small_dir):
-    out = streams.stream_late_quote_windows(spark, small_dir, stream_id="test-late")
-    lines = out.agg({"lines": "sum"}).first()[0]
-    distinct = read_table(spark, small_dir, "quote_asset_detailed").where(
-        "asset_id IS NOT NULL").select("id").distinct().count()
-    assert 0 < lines <= distinct
-    assert out.where("window_end <= window_start").count() == 0
+def test_late_lines_are_dropped_however_the_stream_is_cut(spark):
+    """Made-up lines; the plain rule goes through them by id."""
+    from listingforge import schemas
+
+    rng = random.Random(4)
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    lines = [(i * 3, 1, rng.choice([None, 1, 2]),
+              start + dt.timedelta(days=i // 4 - rng.choice([0, 0, 0, 6, 7, 8, 40]), seconds=rng.choice([0, 0, 1])))
+             for i in range(160)]
+    lines[50] = (lines[50][0], 1, 1, lines[49][3] - dt.timedelta(days=7))
+    latest, want = None, Counter()
+    for _, _, asset, at in lines:
+        if asset is not None and (latest is None or latest - at <= dt.timedelta(days=7)):
+            monday = (at - dt.timedelta(days=at.weekday())).replace(hour=0, minute=0, second=0)
+            want[monday, asset] += 1
+        latest = max(latest or at, at)
+    assert sum(want.values()) < 100
+    for parts in (1, 3):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tables"
+        for part in range(parts):
+            own = lines[len(lines) * part // parts:len(lines) * (part + 1) // parts]
+            rng.shuffle(own)
+            (spark.createDataFrame(own + own[:9], schemas.QUOTE_LINE).coalesce(1).write.mode("append")
+             .parquet(folder + "/quote_asset_detailed.parquet"))
+        rows = streams.stream_late_quote_windows(spark, folder, max_files_per_trigger=1).collect()
+        assert {(r.window_start.astimezone(dt.timezone.utc), r.asset_id): r.lines for r in rows} == want
+        assert {r.window_end - r.window_start for r in rows} == {dt.timedelta(days=7)}
+
+
+RESTART = """
+import sys
+from listingforge.session import build_session
+from listingforge.streaming import jobs
+folder, out, names = sys.argv[1], sys.argv[2], sys.argv[3:]
+spark = build_session("local[4]", shuffle_partitions=4, checkpoint_dir=folder + "/shared")
+for name in names:
+    getattr(jobs, name)(spark, folder + "/tables").write.mode("errorifexists").parquet(out + "/" + name)
+"""
+
+
+def test_streams_resume_in_a_new_session(spark, small_dir):
+    """Two processes on the same folders; rows arrive between them."""
+    cases = dict(CASES) | {"stream_grade_new_listings": grading_reports.PREDICT_GRADES_SQL}
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for step in (0, 1):
+        for table in TABLES:
+            df = read_table(spark, small_dir, table)
+            (df.where(F.pmod(F.hash("id"), F.lit(2)) == step).coalesce(1).write.mode("append")
+             .parquet(f"{folder}/tables/{table}.parquet"))
+        names = [n for n in cases if step or n != "stream_grade_new_listings"]
+        subprocess.run([sys.executable, "-c", RESTART, folder, f"{folder}/out{step}", *names],
+                       check=True, timeout=900, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    for name, sql in cases.items():
+        assert_same(spark.read.parquet(f"{folder}/out1/{name}"), small_dir, sql)
 
 
 def test_grading_stream_scores_arriving_listings_with_the_batch_model(spark, small_dir):
