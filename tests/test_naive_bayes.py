@@ -83,7 +83,7 @@ def _brute_force(train, test):
 
 def test_predictions_match_a_plain_python_model(spark, small_dir):
     run = g.prepare_from_tables(spark, small_dir)
-    rows = run.ranked.valid.select("asset_id", "quality", "position", "cdescrip").collect()
+    rows = run.ranked.texts().select("asset_id", "quality", "position", "cdescrip").collect()
     rows.sort(key=lambda r: r.position)
     docs = [(r.asset_id, r.quality, _python_tokens(r.cdescrip)) for r in rows]
     expected = _brute_force(docs[:run.n_train], docs[run.n_train:])
@@ -118,3 +118,12 @@ def test_salted_join_matches_broadcast_join(spark, monkeypatch):
     assert salted == broadcast
     # A null text yields no term rows; grading quarantines such rows first.
     assert {r[0] for r in broadcast[0]} == set(range(1, 43)) - {41}
+
+
+def test_any_number_of_grades(spark):
+    rows = [(i, i, i, f"word{i} common") for i in range(1, 301)] + [(999, 5, 999, "WORD123")]
+    terms = nb.document_terms(_docs(spark, rows), "text", KEYS)
+    model = nb.fit(terms, F.col("position") <= 300)
+    assert model.classes == list(range(1, 301))
+    probe = nb.score(model, terms.where("asset_id = 999"), KEYS).select(nb.prediction(model).alias("p"))
+    assert probe.first().p == 123
