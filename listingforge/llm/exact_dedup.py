@@ -94,8 +94,9 @@ def exact_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_co
     text = whole_text(text_column)
     owner = F.struct(F.col(id_column).alias("id"), F.unhex(F.sha2(text, 256)).alias("hash"))
     named = stored(identities(documents.select(owner.alias("owner"), text.alias("text"))), "identities")
-    groups = named.groupBy("rounds", "name").agg(F.max("owner.id").alias("keep_id"),
-                                                 F.count(F.lit(1)).alias("group_size"))
+    # Kept as a table, so that Spark can split the rows of a large group among tasks in the join.
+    groups = stored(named.groupBy("rounds", "name").agg(F.max("owner.id").alias("keep_id"),
+                                                        F.count(F.lit(1)).alias("group_size")), "groups")
     return named.join(groups, ["rounds", "name"]).select(
         F.col("owner.id").alias("doc_id"), "keep_id", "group_size",
         F.col("owner.id").eqNullSafe(F.col("keep_id")).alias("kept"),
