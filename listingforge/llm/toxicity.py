@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,11 @@ def features(word: str) -> list[str]:
     return [word + " ", *(word[:n] for n in BEGINNINGS if len(word) >= n)] if word else []
 
 
+def family(text: str) -> int:
+    """The smallest hash of a text's words, which near copies have in common."""
+    return min((crc32(word.encode("utf-8", "surrogatepass")) for word in set(text.lower().split())), default=0)
+
+
 @dataclass
 class ToxicityModel:
     """A lexicon of features with the chance that a document holding one is toxic."""
@@ -95,11 +101,11 @@ def choose_lexicon(names: list[str], held_by: list[np.ndarray], toxic: np.ndarra
     toxic_left = float(toxic.sum())
     base = min(toxic_left / max(total, 1), 0.999)
     strong = _evidence(bad, held, base) >= min_evidence
-    overall = (bad + 3 * base) / (held + 3)
+    overall = (bad + base) / (held + 1)
     while names and 0 < toxic_left:
         base = min(toxic_left / total, 0.999)
         chance = (bad + 3 * base) / (held + 3)
-        found = np.where(strong & (chance >= 0.6), _evidence(bad, held, base), 0.0)
+        found = np.where(strong & (chance >= 0.75), _evidence(bad, held, base), 0.0)
         best = int(found.argmax())
         if found[best] < min_evidence / 3:
             break
@@ -154,10 +160,13 @@ def fit(documents: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", t
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "held": [
-                [place[f] for f in held(text) if f in place] for text in batch["text"]]})
+            yield pd.DataFrame({
+                "toxic": batch["toxic"], "family": [family(text) for text in batch["text"]],
+                "held": [[place[f] for f in held(text) if f in place] for text in batch["text"]]})
 
-    rows = texts.mapInPandas(candidates, "toxic int, held array<int>").collect()
+    # Near copies bring the same words again and again; one of each family is enough.
+    rows = (texts.mapInPandas(candidates, "toxic int, family long, held array<int>")
+            .groupBy("toxic", "family").agg(F.min("held").alias("held")).orderBy("toxic", "family").collect())
     return ToxicityModel(reader, choose_lexicon(
         names, [np.array(r["held"], int) for r in rows], np.array([r["toxic"] for r in rows]), min_evidence))
 
