@@ -33,9 +33,30 @@ def features(word: str) -> list[str]:
     return [word + " ", *(word[:n] for n in BEGINNINGS if len(word) >= n)] if word else []
 
 
-def family(text: str) -> int:
-    """The smallest hash of a text's words, which near copies have in common."""
-    return min((crc32(word.encode("utf-8", "surrogatepass")) for word in set(text.lower().split())), default=0)
+def sketch(text: str) -> list[int]:
+    """Four smallest hashes of a text's five-word runs; near copies have at least
+    one of them in common."""
+    words = text.lower().split()
+    runs = {" ".join(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
+    hashes = np.array([crc32(run.encode("utf-8", "surrogatepass")) for run in runs], np.uint32)
+    return [int((hashes * np.uint32(factor)).min()) for factor in (1, 0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)]
+
+
+def one_of_each_family(sketches: list[list[int]]) -> list[int]:
+    """Indexes of the first text of each group that shared sketch values connect."""
+    parent = list(range(len(sketches)))
+
+    def top(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = i = parent[parent[i]]
+        return i
+
+    first: dict[tuple[int, int], int] = {}
+    for i, values in enumerate(sketches):
+        for key in enumerate(values):
+            a, b = top(first.setdefault(key, i)), top(i)
+            parent[max(a, b)] = min(a, b)
+    return [i for i, above in enumerate(parent) if i == above]
 
 
 @dataclass
@@ -161,14 +182,16 @@ def fit(documents: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", t
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({
-                "toxic": batch["toxic"], "family": [family(text) for text in batch["text"]],
+                "toxic": batch["toxic"], "sketch": [sketch(text) for text in batch["text"]],
                 "held": [[place[f] for f in held(text) if f in place] for text in batch["text"]]})
 
+    rows = (texts.mapInPandas(candidates, "toxic int, sketch array<long>, held array<int>")
+            .orderBy("toxic", "sketch", "held").collect())
     # Near copies bring the same words again and again; one of each family is enough.
-    rows = (texts.mapInPandas(candidates, "toxic int, family long, held array<int>")
-            .groupBy("toxic", "family").agg(F.min("held").alias("held")).orderBy("toxic", "family").collect())
+    kept = [rows[i] for label in (0, 1) for own in [[i for i, r in enumerate(rows) if r["toxic"] == label]]
+            for i in map(own.__getitem__, one_of_each_family([rows[i]["sketch"] for i in own]))]
     return ToxicityModel(reader, choose_lexicon(
-        names, [np.array(r["held"], int) for r in rows], np.array([r["toxic"] for r in rows]), min_evidence))
+        names, [np.array(r["held"], int) for r in kept], np.array([r["toxic"] for r in kept]), min_evidence))
 
 
 def toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> Column:
