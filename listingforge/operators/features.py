@@ -152,8 +152,7 @@ def listing_features(asset: DataFrame, quotes: DataFrame, media: DataFrame,
     """One feature row per available listing with at least one quote line and
     one eligible media file.
 
-    ``qcount`` is quote lines times eligible files, the count the original
-    comma join produced; the split is ordered by it.
+    ``qcount`` is quote lines times eligible files; the split is ordered by it.
     """
     counts = quote_line_counts(quotes).join(media_summary(media, types), "asset_id")
     return with_demand(asset, counts, as_of, status)

@@ -35,15 +35,14 @@ TIE_TOLERANCE = 1e-9
 #: scoring. The estimate counts the measured term bytes plus a per-row
 #: overhead and eight bytes per numeric column, so a wide table (one count
 #: column per fold and class) is broadcast only when it really is small.
-#: Larger tables are joined by a salted shuffle, so hot terms (a media type
-#: word occurs in nearly every text) spread over many tasks.
+#: Of larger tables only the frequent terms are broadcast.
 BROADCAST_BYTES = 64 << 20
 
 #: Bytes a broadcast hash table spends per row beyond its values.
 ROW_OVERHEAD_BYTES = 48
 
-#: Salt buckets used for the shuffle join of very large vocabularies.
-SALT_BUCKETS = 16
+#: A term is frequent if it has more rows than this share of a shuffle partition.
+FREQUENT_SHARE = 4
 
 
 class GradingError(RuntimeError):
@@ -162,22 +161,24 @@ def broadcastable(n_terms: int, term_bytes: int, numeric_columns: int) -> bool:
     return estimate <= BROADCAST_BYTES
 
 
-def join_terms(docs: DataFrame, side: DataFrame, keys: Sequence[str], n_terms: int,
-               term_bytes: int, how: str = "left") -> DataFrame:
+def join_terms(docs: DataFrame, side: DataFrame, n_terms: int, term_bytes: int,
+               how: str = "left") -> DataFrame:
     """Join document term rows with a per-term table on ``term``.
 
     A table within the broadcast budget is broadcast and the documents are
-    not shuffled. A larger one is replicated into ``SALT_BUCKETS`` copies and
-    each document row goes to the copy its ``keys`` hash to, so one hot term
-    is spread over ``SALT_BUCKETS`` tasks instead of one.
+    not shuffled. Of a larger one, the terms that would fill a good part of a shuffle
+    partition by themselves (a media type word occurs in nearly every text) are
+    broadcast; there can only be a few for each partition. The rest is shuffled.
     """
     if broadcastable(n_terms, term_bytes, len(side.columns) - 1):
         return docs.join(F.broadcast(side), "term", how)
-    salt = (F.abs(F.xxhash64(*[F.col(c) for c in keys])) % SALT_BUCKETS).cast("int")
-    salted_docs = docs.withColumn("_salt", salt)
-    salted_side = side.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
-    return salted_docs.join(salted_side, ["term", "_salt"], how).drop("_salt")
+    parts = FREQUENT_SHARE * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = docs.count() / parts
+    frequent = F.broadcast(docs.where(F.col("term").isNotNull()).groupBy("term").count()
+                           .where(F.col("count") > limit).select("term"))
+    return (docs.join(frequent, "term", "left_semi")
+            .join(F.broadcast(side.join(frequent, "term", "left_semi")), "term", how)
+            .unionByName(docs.join(frequent, "term", "left_anti").join(side, "term", how)))
 
 
 def _model_side(model: NaiveBayesModel) -> DataFrame:
@@ -192,7 +193,7 @@ def score(model: NaiveBayesModel, doc_terms: DataFrame, keys: Sequence[str]) ->
     ``model.classes`` order, plus ``known_tokens`` (L_d)."""
     k = len(model.classes)
     side = _model_side(model)
-    joined = join_terms(doc_terms, side, keys, model.vocabulary_size, model.term_bytes)
+    joined = join_terms(doc_terms, side, model.vocabulary_size, model.term_bytes)
     known = F.col("w_0").isNotNull()
     sums = (joined.groupBy(*keys)
             .agg(F.sum(F.when(known, F.col("tf")).otherwise(0)).alias("known_tokens"),
@@ -315,7 +316,7 @@ def evaluate_many(doc_terms: DataFrame, group: Column, train_groups: Sequence[Se
     testers = [[m for m in models if g in test_groups[m]] for g in range(n_groups)]
     which = F.element_at(F.array(*[F.array(*[F.lit(m) for m in ms]).cast("array<int>")
                                    for ms in testers]), F.col("_g") + 1)
-    rows = join_terms(tagged.withColumn("_m", F.explode(which)), side, ["asset_id", "_m"],
+    rows = join_terms(tagged.withColumn("_m", F.explode(which)), side,
                       int(sizes_row["n"]), int(sizes_row["b"]))
     model_col = F.col("_m") + 1
 

@@ -68,7 +68,7 @@ def reconcile(plan: DataFrame, after: DataFrame, manufacturer_id: int) -> DataFr
     """Counts before and after a reassignment.
 
     ``old_rows`` is the plan size; ``new_rows`` counts listings whose id
-    contains the manufacturer's digits (the original closing check, which also
+    contains the manufacturer's digits (a check on digits, which also
     counts 136489 for 36489); ``exact_rows`` those with exactly the id;
     ``not_applied`` planned listings whose manufacturer is not the id.
     """

@@ -246,7 +246,7 @@ def vocabulary_frame(run: GradingRun) -> DataFrame:
 def term_counts_frame(run: GradingRun) -> DataFrame:
     """In-vocabulary term counts of every train and test row."""
     vocab = run.model.terms.select("term")
-    return (nb.join_terms(run.doc_terms.where(F.col("term").isNotNull()), vocab, ["asset_id"],
+    return (nb.join_terms(run.doc_terms.where(F.col("term").isNotNull()), vocab,
                           run.model.vocabulary_size, run.model.term_bytes, "left_semi")
             .select("asset_id", "term", F.col("tf").cast("long")))
 

@@ -107,7 +107,7 @@ def test_salted_join_matches_broadcast_join(spark, monkeypatch):
         group = (F.col("position") % 3).cast("int")
         evaluated = nb.evaluate_many(terms, group, [[0, 1], [1, 2]], [[2], [0]], 3)
         semi = sorted((r.asset_id, r.term, r.tf) for r in nb.join_terms(
-            terms.where(F.col("term").isNotNull()), model.terms.select("term"), ["asset_id"],
+            terms.where(F.col("term").isNotNull()), model.terms.select("term"),
             model.vocabulary_size, model.term_bytes, "left_semi").collect())
         model.terms.unpersist()
         return got, evaluated, semi
