@@ -185,8 +185,7 @@ def fit(documents: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", t
                 "toxic": batch["toxic"], "sketch": [sketch(text) for text in batch["text"]],
                 "held": [[place[f] for f in held(text) if f in place] for text in batch["text"]]})
 
-    rows = (texts.mapInPandas(candidates, "toxic int, sketch array<long>, held array<int>")
-            .orderBy("toxic", "sketch", "held").collect())
+    rows = sorted(texts.mapInPandas(candidates, "toxic int, sketch array<long>, held array<int>").collect())
     # Near copies bring the same words again and again; one of each family is enough.
     kept = [rows[i] for label in (0, 1) for own in [[i for i, r in enumerate(rows) if r["toxic"] == label]]
             for i in map(own.__getitem__, one_of_each_family([rows[i]["sketch"] for i in own]))]
