@@ -34,7 +34,9 @@ _LATIN = np.array([_CODE.get(chr(i).lower(), OTHER) for i in range(256)], np.int
 
 _SIGNS = re.escape("".join(LOOKALIKES))
 _SPACED = re.compile(r"(?<!\w)[^\W_](?:[ .\-_*]{1,2}[^\W_]){3,}(?!\w)")
-_SUSPECT = re.compile(rf"[^\W\d_][{_SIGNS}]|[{_SIGNS}][^\W\d_]|([^\W\d_])\1\1")
+_SUSPECT = re.compile(rf"[^\W\d_][{_SIGNS}]|[{_SIGNS}][^\W\d_]|([^\W\d_])\1|[^\W\d_][\W_]+\w|\w[\W_]+[^\W\d_]")
+#: Where words may meet without a space: at any sign, or at those that stand for no letter.
+_MEETINGS = re.compile(r"[\W_]+"), re.compile(rf"[^\w{_SIGNS}]+|_+")
 _EDGES = re.compile(r"^[^\w@$!|+€]+|[^\w@$]+$")
 
 
@@ -62,6 +64,11 @@ def count_trigrams(documents: DataFrame, text_column: str = "text") -> np.ndarra
     return total.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
 
 
+def bare(seen: str) -> str:
+    """A word without the signs around it that stand for no letter."""
+    return seen if seen.isalpha() else _EDGES.sub("", seen)
+
+
 class Reader:
     """Restores disguised words under a character model.
 
@@ -110,10 +117,24 @@ class Reader:
         return "".join(reversed(parts)).rstrip(" ")
 
     def word(self, seen: str) -> str:
-        """A lower-case word without the signs around it, restored if it is disguised."""
-        word = seen if seen.isalpha() else _EDGES.sub("", seen)
+        """A lower-case word without the signs around it, restored if it may be
+        disguised: by a look-alike, a repeated letter or a sign inside it."""
+        word = bare(seen)
         return self.read(word) if _SUSPECT.search(word) else word
 
+    def readings(self, seen: str) -> set[str]:
+        """What a run of characters without a space may say: the word as it was seen,
+        the word restored, and the words that meet at its signs, each restored.
+
+        The seen form stays because a double letter may be part of the word."""
+        word = bare(seen)
+        if not _SUSPECT.search(word):
+            return {word}
+        found = {word, self.read(word)}
+        if not word.isalnum():
+            found.update(self.word(part) for meeting in _MEETINGS for part in meeting.split(word) if part != word)
+        return found
+
     def words(self, text: str) -> list[str]:
         """All words of a whole text in lower case as they were seen, but with
         letters that were set apart joined to the word they spell."""

@@ -2,7 +2,8 @@
 
 Words are restored by the noisy-channel reader and then looked up in a lexicon
 of words and word beginnings that was learned from labelled documents. The
-beginnings catch inflected forms that no labelled document held.
+beginnings catch inflected forms that no labelled document held. Short neighbouring
+words are also read as one, unless all of them are ordinary words.
 """
 
 from __future__ import annotations
@@ -17,11 +18,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingforge.llm.deobfuscation import Reader, count_trigrams
+from listingforge.llm.deobfuscation import Reader, bare, count_trigrams
 from listingforge.llm.tables import share_of, stored, whole_text
 
 #: Lengths of the word beginnings that count as features.
 BEGINNINGS = (4, 5, 6)
+#: Most letters of a fragment, and most fragments that are read as one word.
+FRAGMENT, FRAGMENTS = 4, 4
+#: Share of the labelled documents that hold an ordinary word without being toxic.
+ORDINARY = 0.001
 #: Chance that a text without any word of the lexicon is toxic.
 LEAK = 0.02
 #: Words that a task remembers before it forgets them all.
@@ -61,10 +66,12 @@ def one_of_each_family(sketches: list[list[int]]) -> list[int]:
 
 @dataclass
 class ToxicityModel:
-    """A lexicon of features with the chance that a document holding one is toxic."""
+    """A lexicon of features with the chance that a document holding one is toxic,
+    and the short words that are no fragments of others."""
 
     reader: Reader
     lexicon: dict[str, float]
+    ordinary: frozenset[str] = frozenset()
     known: dict[str, float] = field(default_factory=dict)
 
     def word_score(self, seen: str) -> float:
@@ -73,15 +80,37 @@ class ToxicityModel:
         if score is None:
             if len(self.known) >= _REMEMBERED:
                 self.known.clear()
+            # A space marks fragments: their word must be in the lexicon up to its last letter.
+            rest = 1 if " " in seen else len(seen)
             score = self.known[seen] = max(
-                (self.lexicon.get(f, 0.0) for f in features(self.reader.word(seen))), default=0.0)
+                (self.lexicon.get(f, 0.0) for word in self.reader.readings(seen.replace(" ", ""))
+                 for f in features(word) if len(f) >= len(word) - rest), default=0.0)
         return score
 
+    def fragments(self, words: list[str]) -> set[str]:
+        """Runs of two to four short neighbouring words that may be one word, with
+        spaces between them. At least one of them is not an ordinary word."""
+        found = set()
+        for i in [i for i, w in enumerate(words) if len(w) <= FRAGMENT + 2 and w not in self.ordinary]:
+            if not 0 < len(own := bare(words[i])) <= FRAGMENT or own in self.ordinary:
+                continue
+            start = max(0, i - FRAGMENTS + 1)
+            near = [bare(w) if len(w) <= FRAGMENT + 2 else "" for w in words[start:i + FRAGMENTS]]
+            first = last = i - start
+            while first and 0 < len(near[first - 1]) <= FRAGMENT:
+                first -= 1
+            while last + 1 < len(near) and 0 < len(near[last + 1]) <= FRAGMENT:
+                last += 1
+            found.update(" ".join(near[a:b]) for a in range(first, i - start + 1)
+                         for b in range(max(a + 2, i - start + 1), min(a + FRAGMENTS, last + 1) + 1))
+        return found
+
     def score(self, text: str) -> float:
         """Chance that the whole text is toxic, taking each different word as
         independent evidence."""
         clean = 1.0 - LEAK
-        for word in set(self.reader.words(text)):
+        words = self.reader.words(text) if self.lexicon else []
+        for word in {*words, *self.fragments(words)}:
             clean *= 1.0 - self.word_score(word)
         return 1.0 - clean
 
@@ -157,8 +186,17 @@ def fit(documents: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", t
     texts = (documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
              .where(F.col("text").isNotNull()).join(chosen, "id").select("text", "toxic"))
 
+    known_features: dict[str, list[str]] = {}
+
     def held(text: str) -> set[str]:
-        return {f for w in set(reader.words(text)) for f in features(reader.word(w))}
+        found = set()
+        for word in set(reader.words(text)):
+            if word not in known_features:
+                if len(known_features) >= _REMEMBERED:
+                    known_features.clear()
+                known_features[word] = [f for w in reader.readings(word) for f in features(w)]
+            found.update(known_features[word])
+        return found
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, toxic = Counter(), Counter()
@@ -178,6 +216,10 @@ def fit(documents: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", t
     names = [r["feature"] for r in counts.where((F.col("feature") != "") & (F.col("toxic") >= 4)
                                                 & (2 * F.col("toxic") >= F.col("held"))).select("feature").collect()]
     place = {name: i for i, name in enumerate(names)}
+    clean = F.col("held") - F.col("toxic")
+    ordinary = frozenset(r["feature"].rstrip() for r in counts.where(
+        F.col("feature").endswith(" ") & (F.length("feature") <= FRAGMENT + 1)
+        & (clean >= max(2, ORDINARY * total["held"]))).select("feature").collect())
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -190,7 +232,8 @@ def fit(documents: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", t
     kept = [rows[i] for label in (0, 1) for own in [[i for i, r in enumerate(rows) if r["toxic"] == label]]
             for i in map(own.__getitem__, one_of_each_family([rows[i]["sketch"] for i in own]))]
     return ToxicityModel(reader, choose_lexicon(
-        names, [np.array(r["held"], int) for r in kept], np.array([r["toxic"] for r in kept]), min_evidence))
+        names, [np.array(r["held"], int) for r in kept], np.array([r["toxic"] for r in kept]), min_evidence),
+        ordinary)
 
 
 def toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> Column:

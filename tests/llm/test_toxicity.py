@@ -35,6 +35,15 @@ def test_letters_set_apart_are_joined(reader):
     assert "moron" in reader.words("a m.o.r.o.n")
 
 
+@pytest.mark.parametrize("seen", [
+    "stuupid", "iidiot", "idi.ot", "mo-ron", "mo ron", "id i ot", "m0 ron,", "listen,moron", "hi!moron", "stu_pid"])
+def test_insults_are_found_in_every_disguise(reader, seen):
+    model = toxicity.ToxicityModel(reader, {"idiot ": 0.9, "moron ": 0.9, "stupid ": 0.9, "goon ": 0.9},
+                                   frozenset(["the", "go", "on", "of"]))
+    assert model.score(f"the book {seen} of the house") > 0.8
+    assert model.score("the good book of the house, go on") < 0.1
+
+
 def test_trigrams_cover_whole_texts(spark):
     counts = count_trigrams(documents(spark, ["ab" * 700_000, "ab", None]))
     assert counts.shape == (SYMBOLS,) * 3
