@@ -77,25 +77,39 @@ MAX_GAP = 3
 
 _BREAK = "\u2029"
 _LEADER = r"[\s#*/;>-]*"
+#: Words that may follow a notice on its line.
+_FOLLOWING = ("and|or|but|by|with|without|as|see|for|which|that|in|at|on|to|from|unless|except|while|where|if|is|are|"
+              "was|has|have|can|may|it|you|we|this|these|the|a|an|all|copyright|c")
 
 
 def _normal_python(sentence: str) -> str:
     return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
+def _known_pattern() -> str:
+    """Matches the words of any known sentence, whatever signs are between them.
+
+    No word may follow on the same line that could belong to the last one, as in
+    "the MIT License plan"; a word such as "and" may.
+    """
+    by_first: dict[str, list[str]] = {}
+    for words in sorted((_normal_python(s).split() for s in SENTENCES.values()), key=len, reverse=True):
+        by_first.setdefault(words[0], []).append("".join("[^A-Za-z0-9]++" + w for w in words[1:]))
+    known = "|".join(f"{first}(?:{'|'.join(rests)})" for first, rests in by_first.items())
+    return rf"(?i)(?<![a-z0-9])(?:{known})(?![a-z0-9]|[ \t]+(?!(?:{_FOLLOWING})\b)[a-z0-9])"
+
+
 def sentences(text: Column) -> Column:
     """The normalised sentences of a text: words and numbers in lower case.
 
-    Line ends count as spaces, and comment marks after them are dropped. A blank
-    line ends a sentence, and so does a line end before the first words of a known
-    one, so that a notice is found below a line without a full stop.
+    Line ends count as spaces, and comment marks after them are dropped. A full stop
+    or a blank line ends a sentence. A known sentence also stands for itself inside
+    a line or next to one without a full stop.
     """
-    starts = sorted({re.escape(" ".join(s.split()[:3])) for s in SENTENCES.values()})
-    known = rf"(?i)\n{_LEADER}(?:\d+\.|\([a-z0-9]\))?\s*(?={'|'.join(starts)})"
-    broken = F.regexp_replace(F.regexp_replace(text, known, _BREAK), rf"\n{_LEADER}\n", _BREAK)
-    joined = F.regexp_replace(broken, rf"\n{_LEADER}", " ")
-    return F.transform(F.split(joined, rf"{_BREAK}|(?<=[.!?])\s+"),
-                       lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+    apart = F.regexp_replace(text, _known_pattern(), f"{_BREAK}$0{_BREAK}")
+    joined = F.regexp_replace(F.regexp_replace(apart, rf"\n{_LEADER}\n", _BREAK), rf"\n{_LEADER}", " ")
+    return F.filter(F.transform(F.split(joined, rf"{_BREAK}|(?<=[.!?])\s+"),
+                                lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))), lambda s: s != "")
 
 
 def found_sentences(text: Column, max_gap: int = MAX_GAP) -> Column:

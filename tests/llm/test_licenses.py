@@ -29,6 +29,14 @@ def test_full_texts_and_notices(spark):
            (["MIT"], 1), (["MIT"], 1), (["MIT", "CC-BY-4.0"], 4)]
 
 
+def test_notices_are_found_whatever_stands_around_them(spark):
+    assert found(spark, [
+        "# Released under the MIT License\nimport os", "(c) 2020 Foo, released under the MIT License.",
+        "/* Foo is released under the MIT License, see LICENSE */ int x;",
+        "Foo, released under the\n * MIT License and written by Bar", "Released under the MIT License\n" * 2,
+    ]) == [(["MIT"], 1)] * 4 + [(["MIT"], 2)]
+
+
 def test_parts_alone_and_far_apart_do_not_match(spark):
     far = f"{S['bsd_grant']}\n\n{'Other. ' * 9}{S['bsd_source']} {S['bsd_binary']}"
     assert found(spark, [S["mit_notice"], far, None, "", "He is released under the MIT License plan.", "x" * 200_000]) == [
