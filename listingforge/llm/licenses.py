@@ -50,11 +50,80 @@ SENTENCES = {
     "gpl3_or_later": "This program is free software: you can redistribute it and/or modify it under the terms of the "
                      "GNU General Public License as published by the Free Software Foundation, either version 3 of "
                      "the License, or (at your option) any later version.",
-    "gpl3_name": "This work is licensed under the GNU General Public License, version 3.",
+    "gnu_example": "one line to give the program's name and a brief idea of what it does.",
     "cc_by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "cc_by_nc_name": "Licensed under CC BY-NC 4.0.",
 }
 
+#: Titles and key sentences that show a licence (SPDX identifier) by themselves.
+KEY_SENTENCES = {
+    "Apache License Version 2.0, January 2004": "Apache-2.0",
+    "GNU General Public License Version 2, June 1991": "GPL-2.0-only",
+    "GNU General Public License Version 3, 29 June 2007": "GPL-3.0-only",
+    "GNU Lesser General Public License Version 2.1, February 1999": "LGPL-2.1-only",
+    "GNU Lesser General Public License Version 3, 29 June 2007": "LGPL-3.0-only",
+    "GNU Affero General Public License Version 3, 19 November 2007": "AGPL-3.0-only",
+    "Mozilla Public License Version 2.0": "MPL-2.0",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+    "Eclipse Public License - v 1.0": "EPL-1.0",
+    "Eclipse Public License - v 2.0": "EPL-2.0",
+    "Boost Software License - Version 1.0 - August 17th, 2003": "BSL-1.0",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+    "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted.": "0BSD",
+    "Altered source versions must be plainly marked as such, and must not be misrepresented as being the original "
+    "software.": "Zlib",
+    "This is free and unencumbered software released into the public domain.": "Unlicense",
+    "CC0 1.0 Universal": "CC0-1.0",
+    "has waived all copyright and related or neighboring rights": "CC0-1.0",
+}
+
+#: What notices such as "licensed under the ..." call a licence.
+NAMES = {
+    "MIT": ["MIT License", "MIT", "Expat License", "MIT/X11 License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache License v2",
+                   "Apache 2.0 License", "Apache 2.0", "Apache-2.0", "Apache 2 License", "Apache Software License 2.0",
+                   "Apache Software License, Version 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "BSD-2-Clause", "2-Clause BSD License", "Simplified BSD License",
+                     'BSD 2-Clause "Simplified" License', "FreeBSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "BSD-3-Clause", "3-Clause BSD License", "New BSD License",
+                     "Modified BSD License", "Revised BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+    "0BSD": ["0BSD", "Zero-Clause BSD License", "BSD Zero Clause License"],
+    "ISC": ["ISC License", "ISC"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0",
+                "Mozilla Public License v2.0", "MPL 2.0", "MPL v2.0", "MPLv2"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0", "BSL-1.0"],
+    "Zlib": ["zlib License", "zlib"],
+    "Unlicense": ["Unlicense", "Unlicense License"],
+    "CC0-1.0": ["CC0 1.0", "CC0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal",
+                "Creative Commons CC0 1.0 Universal", "Creative Commons Zero License"],
+    "Artistic-2.0": ["Artistic License 2.0", "Artistic-2.0"],
+} | {f"EPL-{v}": [f"Eclipse Public License {v}", f"Eclipse Public License v{v}", f"Eclipse Public License v. {v}",
+                  f"Eclipse Public License, Version {v}", f"EPL {v}", f"EPL v{v}"] for v in ("1.0", "2.0")
+} | {f"CC-{short}-{v}": [f"CC {short} {v}", f"Creative Commons {long} {v}", *(
+        f"Creative Commons {long} {v} {place}{end}" for place in ("International", "Unported")
+        for end in ("", " License", " Public License")), f"Creative Commons {long} {v} License"]
+     for short, long in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                         "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                         "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items() for v in ("3.0", "4.0")}
+
+for _short, _long, _versions in (("GPL", "General", ("2.0", "3.0")), ("LGPL", "Lesser General", ("2.1", "3.0")),
+                                 ("AGPL", "Affero General", ("3.0",))):
+    for _v in _versions:
+        _plain = _v.removesuffix(".0")
+        _called = [f"{name}{v}" for name in (f"GNU {_long} Public License", f"GNU {_short}", _short)
+                   for n in {_v, _plain} for v in (f" version {n}", f" v{n}", f" {n}", f"v{n}")]
+        _published = f"GNU {_long} Public License as published by the Free Software Foundation"
+        NAMES[f"{_short}-{_v}-only"] = [*_called, f"{_short}-{_v}-only", f"{_published}, version {_plain}",
+                                        f"{_published}; version {_plain} of the License"]
+        NAMES[f"{_short}-{_v}-or-later"] = [
+            *(f"{name} {later}" for name in _called
+              for later in ("or later", "or any later version", "or (at your option) any later version")),
+            f"{_published}; either version {_plain} of the License, or (at your option) any later version"]
+
 #: Sequences of sentences that make a licence (SPDX identifiers).
 RULES = [
     (("mit_grant", "mit_notice", "mit_as_is"), "MIT"),
@@ -67,15 +136,19 @@ RULES = [
     (("bsd_grant", "bsd_source", "bsd_binary"), "BSD-2-Clause"),
     (("gpl2_or_later",), "GPL-2.0-or-later"),
     (("gpl3_or_later",), "GPL-3.0-or-later"),
-    (("gpl3_name",), "GPL-3.0-only"),
     (("cc_by",), "CC-BY-4.0"),
     (("cc_by_nc_name",), "CC-BY-NC-4.0"),
 ]
 
+RULES += [((f"is_{spdx}",), spdx) for spdx in sorted({*KEY_SENTENCES.values(), *NAMES})]
+# The GNU licences end with a notice to copy; it says nothing about the text around it.
+RULES += [(("gnu_example", name), "") for name in
+          ("gpl2_or_later", "gpl3_or_later", "is_LGPL-2.1-or-later", "is_AGPL-3.0-or-later")]
+
 #: Sentences that may stand between two of a rule, such as list numbers and addresses.
 MAX_GAP = 3
 
-_BREAK = "\u2029"
+_BREAK, _KNOWN = "\u2029", "\u2028"
 _LEADER = r"[\s#*/;>-]*"
 #: Words that may follow a notice on its line.
 _FOLLOWING = ("and|or|but|by|with|without|as|see|for|which|that|in|at|on|to|from|unless|except|while|where|if|is|are|"
@@ -86,6 +159,18 @@ def _normal_python(sentence: str) -> str:
     return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
+#: The words of a notice before the name of the licence.
+_UNDER = (r"(?:(?:licen[sc]ed|released|distributed|available|published|provided|redistribute it and or modify it) under "
+          r"(?:the )?(?:terms (?:and conditions )?of )?(?:the |an )?|spdx license identifier |license )")
+
+
+def _known_sentences() -> dict[str, str]:
+    """The name of each known sentence by its normal form; notices begin with "under"."""
+    return ({_normal_python(s): name for name, s in SENTENCES.items()}
+            | {_normal_python(s): f"is_{spdx}" for s, spdx in KEY_SENTENCES.items()}
+            | {"under " + _normal_python(n): f"is_{spdx}" for spdx, names in NAMES.items() for n in names})
+
+
 def _known_pattern() -> str:
     """Matches the words of any known sentence, whatever signs are between them.
 
@@ -93,33 +178,40 @@ def _known_pattern() -> str:
     "the MIT License plan"; a word such as "and" may.
     """
     by_first: dict[str, list[str]] = {}
-    for words in sorted((_normal_python(s).split() for s in SENTENCES.values()), key=len, reverse=True):
-        by_first.setdefault(words[0], []).append("".join("[^A-Za-z0-9]++" + w for w in words[1:]))
+    gap = "[^A-Za-z0-9]++"
+    for words in sorted((s.split() for s in _known_sentences()), key=len, reverse=True):
+        by_first.setdefault(words[0], []).append("".join(gap + w for w in words[1:]))
+    names = "|".join(rest.removeprefix(gap) for rest in by_first.pop("under"))
     known = "|".join(f"{first}(?:{'|'.join(rests)})" for first, rests in by_first.items())
-    return rf"(?i)(?<![a-z0-9])(?:{known})(?![a-z0-9]|[ \t]+(?!(?:{_FOLLOWING})\b)[a-z0-9])"
+    known += f"|{_UNDER.replace(' ', gap)}(?:{names})"
+    return rf"(?i)(?<![a-z0-9])(?:{known})(?![a-z0-9]|\.[0-9]|[ \t]+(?!(?:{_FOLLOWING})\b)[a-z0-9])"
 
 
 def sentences(text: Column) -> Column:
-    """The normalised sentences of a text: words and numbers in lower case.
+    """The sentences of a text; known ones begin with a mark and are in normal form.
 
-    Line ends count as spaces, and comment marks after them are dropped. A full stop
-    or a blank line ends a sentence. A known sentence also stands for itself inside
-    a line or next to one without a full stop.
+    A full stop or a blank line ends a sentence, but not inside a known one, which
+    stands for itself inside a line or next to one without a full stop.
     """
-    apart = F.regexp_replace(text, _known_pattern(), f"{_BREAK}$0{_BREAK}")
-    joined = F.regexp_replace(F.regexp_replace(apart, rf"\n{_LEADER}\n", _BREAK), rf"\n{_LEADER}", " ")
-    return F.filter(F.transform(F.split(joined, rf"{_BREAK}|(?<=[.!?])\s+"),
-                                lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))), lambda s: s != "")
+    later = F.regexp_replace(text, r"(?i)(GPL[ -]?v?\d(?:\.\d)?)\+", "$1 or later")
+    pieces = F.split(F.regexp_replace(later, _known_pattern(), f"{_BREAK}{_KNOWN}$0{_BREAK}"), _BREAK)
+    apart = F.flatten(F.transform(pieces, lambda p: F.when(p.startswith(_KNOWN), F.array(F.concat(
+        F.lit(_KNOWN), F.trim(F.regexp_replace(F.lower(p), "[^a-z0-9]+", " "))))).otherwise(
+        F.split(p, rf"\n{_LEADER}\n|(?<=[.!?])\s+"))))
+    return F.filter(apart, lambda s: s.rlike("[A-Za-z0-9]"))
 
 
 def found_sentences(text: Column, max_gap: int = MAX_GAP) -> Column:
     """The names of the known sentences in reading order, each followed by a space;
     a bar stands where more than ``max_gap`` other sentences lie between two."""
-    names = {_normal_python(s): name for name, s in SENTENCES.items()}
+    names = _known_sentences()
     lookup = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
     hits = F.filter(F.transform(sentences(text), lambda s, i: F.struct(i.alias("at"), s.alias("sentence"))),
-                    lambda h: h["sentence"].isin(*names))
-    named = F.transform(hits, lambda h: F.struct(h["at"].alias("at"), lookup[h["sentence"]].alias("name")))
+                    lambda h: h["sentence"].startswith(_KNOWN))
+    hits = F.transform(hits, lambda h: F.struct(h["at"].alias("at"), F.substr(h["sentence"], F.lit(2)).alias("sentence")))
+    named = F.filter(F.transform(hits, lambda h: F.struct(h["at"].alias("at"), F.coalesce(
+        lookup[h["sentence"]], lookup[F.regexp_replace(h["sentence"], "^" + _UNDER, "under ")]).alias("name"))),
+        lambda h: h["name"].isNotNull())
     earlier = F.concat(F.array(F.lit(None).cast("int")), F.transform(named, lambda h: h["at"]))
     return F.array_join(F.zip_with(named, earlier, lambda h, last: F.when(h.isNotNull(), F.concat(
         F.when(h["at"] - last - 1 > max_gap, "| ").otherwise(""), h["name"], F.lit(" ")))), "")
@@ -130,7 +222,8 @@ def matched_licenses(found: Column) -> Column:
     rules = sorted(((" ".join(names) + " ", spdx) for names, spdx in RULES), key=lambda r: -r[0].count(" "))
     lookup = F.create_map(*[F.lit(x) for rule in rules for x in rule])
     pattern = r"\b(?:" + "|".join(re.escape(rule) for rule, _ in rules) + ")"
-    return F.transform(F.regexp_extract_all(found, F.lit(pattern), F.lit(0)), lambda rule: lookup[rule])
+    return F.filter(F.transform(F.regexp_extract_all(found, F.lit(pattern), F.lit(0)), lambda rule: lookup[rule]),
+                    lambda spdx: spdx != "")
 
 
 def scan_licenses(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -37,6 +37,25 @@ def test_notices_are_found_whatever_stands_around_them(spark):
     ]) == [(["MIT"], 1)] * 4 + [(["MIT"], 2)]
 
 
+def test_common_licences_are_known(spark):
+    lesser = ("This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU "
+              "Lesser General Public\n * License as published by the Free Software Foundation; either\n * version 2.1 of "
+              "the License, or (at your option) any later version.")
+    notices = {
+        "Licensed under the MIT License.": "MIT", "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;": "GPL-2.0-or-later",
+        lesser: "LGPL-2.1-or-later", "Distributed under the GNU AGPLv3+.": "AGPL-3.0-or-later",
+        "This work is licensed under the GNU General Public License, version 3 or later.": "GPL-3.0-or-later",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": "MPL-2.0",
+        "made available under the terms of the Eclipse Public License 2.0 which is": "EPL-2.0",
+        "Released under CC BY-SA 4.0": "CC-BY-SA-4.0", "CC0 1.0 Universal\n\nStatement of Purpose": "CC0-1.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "License: ISC": "ISC", "   Apache License\n   Version 2.0, January 2004\n   http://www.apache.org": "Apache-2.0",
+        "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n" + "Terms. " * 9 + "\n\n<one line to give the program's "
+        "name and a brief idea of what it does.>\nCopyright (C) <year>\n\n" + S["gpl3_or_later"]: "GPL-3.0-only",
+    }
+    assert found(spark, list(notices)) == [([spdx], 1) for spdx in notices.values()]
+
+
 def test_parts_alone_and_far_apart_do_not_match(spark):
     far = f"{S['bsd_grant']}\n\n{'Other. ' * 9}{S['bsd_source']} {S['bsd_binary']}"
     assert found(spark, [S["mit_notice"], far, None, "", "He is released under the MIT License plan.", "x" * 200_000]) == [
