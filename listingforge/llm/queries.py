@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingforge.llm import (exact_dedup, language, licenses, packing, sentencepiece_bpe, sharding,
                               simhash, toxicity)
 from listingforge.llm.tables import bucket, read
+from listingforge.session import output_dir
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,9 +62,11 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 16 shards of nearly equal bytes, each with its position.
 
     The map balances bytes, so a further shard is filled by rebalancing it and
-    ``grown_shard`` stays null.
+    ``grown_shard`` stays null. The map of each folder of tables is kept among the
+    outputs and edited when its documents have changed.
     """
-    placed = sharding.sharded(read(spark, tables_dir, "documents"), shards=16)
+    maps = f"{output_dir(spark)}/shard-maps/{sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    placed = sharding.sharded(read(spark, tables_dir, "documents"), shards=16, map_folder=maps)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 

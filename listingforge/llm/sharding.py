@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -48,12 +49,18 @@ def balanced(sizes: dict[int, int], shards: int, slots: int = SLOTS) -> dict[int
 def rebalanced(placed: dict[int, int], sizes: dict[int, int], shards: int, tolerance: float = 0.02) -> dict[int, int]:
     """Edit an assignment for new sizes or more shards, moving few slots: each time
     the largest shard gives the smallest one the slot that evens them out best,
-    until they differ by at most ``tolerance`` of the mean or no move helps."""
+    until they differ by at most ``tolerance`` of the mean or no move helps. With
+    fewer shards, the slots of those that are gone go to the smallest ones first."""
     placed = dict(placed)
     held: list[set[int]] = [set() for _ in range(shards)]
     for slot, shard in placed.items():
-        held[shard].add(slot)
+        if shard < shards:
+            held[shard].add(slot)
     totals = [sum(sizes.get(s, 1) for s in own) for own in held]
+    for slot in sorted((s for s, shard in placed.items() if shard >= shards), key=lambda s: (-sizes.get(s, 1), s)):
+        placed[slot] = least = totals.index(min(totals))
+        held[least].add(slot)
+        totals[least] += sizes.get(slot, 1)
     while True:
         most, least = totals.index(max(totals)), totals.index(min(totals))
         gap = totals[most] - totals[least]
@@ -68,10 +75,15 @@ def rebalanced(placed: dict[int, int], sizes: dict[int, int], shards: int, toler
         totals[least] += sizes.get(slot, 1)
 
 
+def numbers(values: list[int], kind: str = "int") -> Column:
+    """A constant array, from one literal because thousands take long to build."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
 def map_table(like: DataFrame, placed: dict[int, int], version: int) -> DataFrame:
     """One version of a slot-to-shard map as a table, ready to be appended to a
     stored map."""
-    pairs = F.array(*[F.lit(placed[s]) for s in range(len(placed))])
+    pairs = numbers([placed[s] for s in range(len(placed))])
     return like.sparkSession.range(1).select(
         F.lit(version).alias("version"), F.posexplode(pairs).alias("virtual_slot", "shard"))
 
@@ -82,10 +94,36 @@ def latest(maps: DataFrame) -> DataFrame:
             .select("virtual_slot", "last.version", "last.shard"))
 
 
+def current(like: DataFrame, folder: str, sizes: dict[int, int], shards: int, slots: int = SLOTS) -> dict[int, int]:
+    """The assignment to use now, from the map stored in ``folder``.
+
+    The last version is edited for the present sizes, and the result is appended
+    as a new version if any slot moved. Without a stored map, a balanced one
+    becomes version 1. One job at a time may edit a map.
+    """
+    try:
+        stored = latest(like.sparkSession.read.schema(MAP).parquet(folder)).collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = []
+    before = {r["virtual_slot"]: r["shard"] for r in stored}
+    if before and len(before) != slots:
+        raise ValueError(f"the map in {folder} has {len(before)} slots, not {slots}")
+    placed = rebalanced(before, sizes, shards) if before else balanced(sizes, shards, slots)
+    if placed != before:
+        version = max((r["version"] for r in stored), default=0) + 1
+        map_table(like, placed, version).coalesce(1).write.mode("append").parquet(folder)
+    return placed
+
+
 def sharded(documents: DataFrame, *, shards: int = 16, slots: int = SLOTS, id_column: str = "doc_id",
-            text_column: str = "text") -> DataFrame:
+            text_column: str = "text", map_folder: str | None = None) -> DataFrame:
     """Place documents in shards of nearly equal bytes and number them there.
 
+    The slot-to-shard map is kept in ``map_folder``, on storage that all executors
+    share, so later runs move few slots. Without a folder it is made anew.
+
     Returns one row per input row: ``doc_id``, ``size`` (UTF-8 bytes of the text
     and 1), ``text_crc32``, ``shard``, ``virtual_slot`` and ``slot``, the position in
     the shard from 0 without gaps, by virtual slot and id. A null text has no bytes.
@@ -98,13 +136,14 @@ def sharded(documents: DataFrame, *, shards: int = 16, slots: int = SLOTS, id_co
                             F.crc32(data).alias("text_crc32"))
     rows = rows.withColumn("virtual_slot", virtual_slot("doc_id", "text_crc32", slots=slots))
     found = slot_sizes(rows)
-    placed = balanced({slot: size for slot, (size, _) in found.items()}, shards, slots)
+    sizes = {slot: size for slot, (size, _) in found.items()}
+    placed = current(documents, map_folder, sizes, shards, slots) if map_folder else balanced(sizes, shards, slots)
     before, first = [0] * shards, []
     for slot in range(slots):
         first.append(before[placed[slot]])
         before[placed[slot]] += found.get(slot, (0, 0))[1]
     assignment = map_table(documents, placed, 1).withColumn("first", F.element_at(
-        F.array(*[F.lit(n).cast("long") for n in first]), F.col("virtual_slot") + 1))
+        numbers(first, "bigint"), F.col("virtual_slot") + 1))
     within = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32")
     return (rows.withColumn("place", F.row_number().over(within) - 1)
             .join(F.broadcast(assignment), "virtual_slot")

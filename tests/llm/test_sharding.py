@@ -49,6 +49,25 @@ def test_a_stored_map_keeps_its_versions(spark):
     assert {r.virtual_slot: r.shard for r in sharding.latest(maps).collect()} == second
 
 
+def test_added_documents_leave_most_rows_in_their_shard(spark, scratch):
+    tables = os.path.join(scratch, "growing")
+    texts = ["word " * (i % 37 + 1) for i in range(3_000)]
+    shards, sizes = [], []
+    for part in (texts[:2_500], texts[2_500:], []):
+        documents(spark, part, first_id=1 + 2_500 * len(shards)).write.mode("append").parquet(tables + "/documents.parquet")
+        rows = queries.document_shards(spark, tables).collect()
+        shards.append({r.doc_id: r.shard for r in rows})
+        sizes.append([sum(r.size for r in rows if r.shard == s) for s in range(16)])
+    assert sum(shards[0][i] != shards[1][i] for i in shards[0]) < 0.15 * len(shards[0])
+    assert shards[1] == shards[2] and len(shards[1]) == 3_000
+    assert all(max(own) - min(own) <= 0.05 * sum(own) / 16 for own in sizes)
+
+
+def test_fewer_shards_take_over_all_slots():
+    placed = sharding.rebalanced(sharding.balanced({}, 5), {}, 4)
+    assert set(placed.values()) == set(range(4))
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [None, "é", "é", ""]).selectExpr(
         "nullif(doc_id, 1) AS doc_id", "text", "1 AS shard", "2 AS size", "3 AS slot")
