@@ -166,7 +166,9 @@ _UNDER = (r"(?:(?:licen[sc]ed|released|distributed|available|published|provided|
 
 def _known_sentences() -> dict[str, str]:
     """The name of each known sentence by its normal form; notices begin with "under"."""
-    return ({_normal_python(s): name for name, s in SENTENCES.items()}
+    # The clause usually names an organisation; the words after it are the same.
+    any_holder = SENTENCES["bsd_names"].partition("copyright holder ")[2]
+    return ({_normal_python(s): name for name, s in SENTENCES.items()} | {_normal_python(any_holder): "bsd_names"}
             | {_normal_python(s): f"is_{spdx}" for s, spdx in KEY_SENTENCES.items()}
             | {"under " + _normal_python(n): f"is_{spdx}" for spdx, names in NAMES.items() for n in names})
 

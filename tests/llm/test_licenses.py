@@ -49,6 +49,8 @@ def test_common_licences_are_known(spark):
         "made available under the terms of the Eclipse Public License 2.0 which is": "EPL-2.0",
         "Released under CC BY-SA 4.0": "CC-BY-SA-4.0", "CC0 1.0 Universal\n\nStatement of Purpose": "CC0-1.0",
         "This is free and unencumbered software released into the public domain.": "Unlicense",
+        f"{S['bsd_grant']}\n1. {S['bsd_source']}\n2. {S['bsd_binary']}\n3. "
+        + S["bsd_names"].replace("the copyright holder", "Foo Inc."): "BSD-3-Clause",
         "License: ISC": "ISC", "   Apache License\n   Version 2.0, January 2004\n   http://www.apache.org": "Apache-2.0",
         "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n" + "Terms. " * 9 + "\n\n<one line to give the program's "
         "name and a brief idea of what it does.>\nCopyright (C) <year>\n\n" + S["gpl3_or_later"]: "GPL-3.0-only",
