@@ -7,7 +7,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingforge.llm import (exact_dedup, language, licenses, packing, sentencepiece_bpe, sharding,
+from listingforge.llm import (exact_dedup, language, licenses, packing, phrases, sentencepiece_bpe, sharding,
                               simhash, toxicity)
 from listingforge.llm.tables import bucket, read
 from listingforge.session import output_dir
@@ -80,3 +80,45 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The token count of every document, with digests of its ids and of the text
     they decode to."""
     return sentencepiece_bpe.token_digests(read(spark, tables_dir, "documents"), sentencepiece_bpe.read_model())
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read(spark, tables_dir, "documents"))
+
+
+#: The same phrases by counting every run of words.
+DOCUMENT_PHRASES_SQL = """
+WITH pieces AS (
+  SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(translate(coalesce(text, ''),
+         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\n\x0B\f\r]')) AS piece
+  FROM documents),
+worded AS (
+  SELECT lang, list_filter(regexp_split_to_array(piece, '[ \t]+'), lambda w: w <> '') AS w FROM pieces),
+runs AS (
+  SELECT lang, k, phrase, count(*) AS f
+  FROM (SELECT lang, k, unnest(list_transform(range(1, len(w) - k + 2),
+                                              lambda i: array_to_string(w[i:i + k - 1], ' '))) AS phrase
+        FROM worded, (VALUES (1), (2), (3)) AS sizes(k) WHERE len(w) >= k)
+  GROUP BY ALL),
+totals AS (SELECT lang, sum(f) AS n FROM runs WHERE k = 1 GROUP BY lang),
+candidates AS (SELECT lang, k, phrase, f AS a FROM runs WHERE k > 1 AND f >= 10),
+cuts AS (
+  SELECT lang, phrase, a, c, string_split(phrase, ' ') AS w
+  FROM candidates, (VALUES (1), (2)) AS places(c) WHERE c < k),
+scored AS (
+  SELECT cuts.lang, cuts.phrase, a, c, x.f AS l, y.f AS r,
+         1000000::HUGEINT * a * a // (x.f::HUGEINT * y.f) AS score
+  FROM cuts JOIN runs x ON x.lang = cuts.lang AND x.k = c AND x.phrase = array_to_string(w[:c], ' ')
+  JOIN runs y ON y.lang = cuts.lang AND y.k = len(w) - c AND y.phrase = array_to_string(w[c + 1:], ' ')),
+least AS (SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, c) = 1),
+outermost AS (
+  SELECT * FROM least WHERE NOT EXISTS (
+    SELECT 1 FROM candidates longer WHERE longer.lang = least.lang AND longer.k = 3 AND 100 * longer.a >= 50 * least.a
+      AND len(string_split(least.phrase, ' ')) = 2
+      AND (starts_with(longer.phrase, least.phrase || ' ') OR ends_with(longer.phrase, ' ' || least.phrase)))),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank FROM outermost)
+SELECT lang, rank, phrase, a, l, r, n::BIGINT AS n, score::BIGINT AS score
+FROM ranked JOIN totals USING (lang) WHERE rank <= 2000
+"""
