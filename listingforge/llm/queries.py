@@ -7,7 +7,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingforge.llm import (exact_dedup, language, licenses, packing, phrases, sentencepiece_bpe, sharding,
+from listingforge.llm import (exact_dedup, language, licenses, packing, phrases, quality, sentencepiece_bpe, sharding,
                               simhash, toxicity)
 from listingforge.llm.tables import bucket, read
 from listingforge.session import output_dir
@@ -39,6 +39,15 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labels outside the held-out third."""
+    docs = read(spark, tables_dir, "documents")
+    held_out = bucket("doc_id", 3) == 1
+    model = quality.fit(docs, read(spark, tables_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays."""
     return exact_dedup.exact_duplicates(read(spark, tables_dir, "documents"))
