@@ -161,30 +161,35 @@ def broadcastable(n_terms: int, term_bytes: int, numeric_columns: int) -> bool:
     return estimate <= BROADCAST_BYTES
 
 
-def join_terms(docs: DataFrame, side: DataFrame, n_terms: int, term_bytes: int,
-               how: str = "left") -> DataFrame:
-    """Join document term rows with a per-term table on ``term``.
+def join_terms(docs: DataFrame, side: DataFrame, n_terms: int, term_bytes: int) -> DataFrame:
+    """Look up the terms of documents in a table with one row per term.
+
+    ``side`` holds ``term``, ``train_rows`` (how many documents have the term) and any
+    values. Rows whose term it lacks are left out; the marker rows of the documents
+    stay, with nulls.
 
     A table within the broadcast budget is broadcast and the documents are
     not shuffled. Of a larger one, the terms that would fill a good part of a shuffle
     partition by themselves (a media type word occurs in nearly every text) are
-    broadcast; there can only be a few for each partition. The rest is shuffled.
+    broadcast; there can only be a few for each partition. Marker rows meet only
+    these, so they stay where they are, and just the rare terms are shuffled.
     """
+    found = F.col("term").isNull() | F.col("train_rows").isNotNull()
     if broadcastable(n_terms, term_bytes, len(side.columns) - 1):
-        return docs.join(F.broadcast(side), "term", how)
+        return docs.join(F.broadcast(side), "term", "left").where(found)
     parts = FREQUENT_SHARE * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = docs.count() / parts
-    frequent = F.broadcast(docs.where(F.col("term").isNotNull()).groupBy("term").count()
-                           .where(F.col("count") > limit).select("term"))
-    return (docs.join(frequent, "term", "left_semi")
-            .join(F.broadcast(side.join(frequent, "term", "left_semi")), "term", how)
-            .unionByName(docs.join(frequent, "term", "left_anti").join(side, "term", how)))
+    limit = (side.agg(F.sum("train_rows")).first()[0] or 0) / parts
+    frequent = F.broadcast(side.where(F.col("train_rows") > limit))
+    return (docs.join(frequent, "term", "left").where(found)
+            .unionByName(docs.where(F.col("term").isNotNull())
+                         .join(F.broadcast(frequent.select("term")), "term", "left_anti")
+                         .join(side.where(F.col("train_rows") <= limit), "term")))
 
 
 def _model_side(model: NaiveBayesModel) -> DataFrame:
     weights = [F.log(F.col(model.count_column(i)) / F.lit(model.alpha) + 1).alias(f"w_{i}")
                for i in range(len(model.classes))]
-    return model.terms.select("term", *weights)
+    return model.terms.select("term", "train_rows", *weights)
 
 
 def score(model: NaiveBayesModel, doc_terms: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -297,7 +302,8 @@ def evaluate_many(doc_terms: DataFrame, group: Column, train_groups: Sequence[Se
     counts = [F.sum(F.when((F.col("_g") == g) & (F.col(label) == c), F.col("tf")).otherwise(0))
               .alias(column[(g, i)])
               for g in range(n_groups) for i, c in enumerate(classes)]
-    terms = (tagged.where(F.col("term").isNotNull()).groupBy("term").agg(*counts)
+    terms = (tagged.where(F.col("term").isNotNull()).groupBy("term")
+             .agg(F.count(F.lit(1)).alias("train_rows"), *counts)
              .persist(StorageLevel.MEMORY_AND_DISK))
 
     def model_count(m, i):
@@ -312,7 +318,7 @@ def evaluate_many(doc_terms: DataFrame, group: Column, train_groups: Sequence[Se
                           *[F.count_if(in_vocabulary(m)).alias(f"v_{m}") for m in models]).first()
     vocab = [int(sizes_row[f"v_{m}"]) for m in models]
 
-    side = terms.select("term", *[F.col(c) for c in column.values()])
+    side = terms.select("term", "train_rows", *[F.col(c) for c in column.values()])
     testers = [[m for m in models if g in test_groups[m]] for g in range(n_groups)]
     which = F.element_at(F.array(*[F.array(*[F.lit(m) for m in ms]).cast("array<int>")
                                    for ms in testers]), F.col("_g") + 1)

@@ -245,9 +245,9 @@ def vocabulary_frame(run: GradingRun) -> DataFrame:
 
 def term_counts_frame(run: GradingRun) -> DataFrame:
     """In-vocabulary term counts of every train and test row."""
-    vocab = run.model.terms.select("term")
+    vocab = run.model.terms.select("term", "train_rows")
     return (nb.join_terms(run.doc_terms.where(F.col("term").isNotNull()), vocab,
-                          run.model.vocabulary_size, run.model.term_bytes, "left_semi")
+                          run.model.vocabulary_size, run.model.term_bytes)
             .select("asset_id", "term", F.col("tf").cast("long")))
 
 
@@ -400,8 +400,8 @@ def run_grading_job(asset: DataFrame, quotes: DataFrame, media: DataFrame, *,
                     only_changed: bool = False, max_writers: int = MAX_WRITERS,
                     alpha: float = 1.0) -> GradingOutcome:
     """Grade, gate, then write: report, quarantine, changes by class, their
-    statuses, a new asset snapshot, one sync event per written listing, and the
-    completion marker last. If a class fails, the run ends after the statuses with
+    statuses, a new asset snapshot and one sync event per written listing, all
+    committed together. If a class fails, the run ends after the statuses with
     an error, and a retry delivers all classes anew. A run already completed is not
     repeated."""
     job = "grade_changes" if only_changed else "grade_listings"
@@ -413,28 +413,28 @@ def run_grading_job(asset: DataFrame, quotes: DataFrame, media: DataFrame, *,
     if not metrics["passed"]:
         run.release()
         raise AccuracyGateError(metrics)
-    store.write_run_table(grade_report(run, classes), "grading_report", run_id)
-    store.write_run_table(quarantine_rows(run), "grading_quarantine", run_id)
-    run.release()
-    report = outcome.report()
-    changes = report.where(F.col("written"))
-    if only_changed:
-        changes = changes.where(~F.col("old_grade").eqNullSafe(F.col("new_grade")))
-    statuses = write_by_class(store, changes, run_id, classes, max_writers)
-    status_rows = store.spark.createDataFrame(
-        statuses, "grade int, rows_written bigint, status string, error string")
-    store.write_run_table(status_rows, "grade_write_status", run_id, max_files=1)
-    failed = [grade for grade, _, status, _ in statuses if status != "ok"]
+    with store.together():
+        store.write_run_table(grade_report(run, classes), "grading_report", run_id)
+        store.write_run_table(quarantine_rows(run), "grading_quarantine", run_id)
+        run.release()
+        changes = outcome.report().where(F.col("written"))
+        if only_changed:
+            changes = changes.where(~F.col("old_grade").eqNullSafe(F.col("new_grade")))
+        statuses = write_by_class(store, changes, run_id, classes, max_writers)
+        status_rows = store.spark.createDataFrame(
+            statuses, "grade int, rows_written bigint, status string, error string")
+        store.write_run_table(status_rows, "grade_write_status", run_id, max_files=1)
+        failed = [grade for grade, _, status, _ in statuses if status != "ok"]
+        if not failed:
+            written = store.read_run_table("grade_changes", run_id)
+            snapshot = updates.apply_updates(asset, written, key="id", column="listing_quality",
+                                             change_key="asset_id", change_value="new_grade",
+                                             n_changes=sum(rows for _, rows, _, _ in statuses), check_unique=False)
+            store.write_snapshot(snapshot, "asset", run_id)
+            store.append_queue(updates.sync_events(written, "asset_id", GRADING_TAG), run_id)
+            store.mark_done(job, run_id)
     if failed:
         raise WriteFailedError(f"grading run {run_id}: writing failed for grades {failed}")
-    written = store.read_run_table("grade_changes", run_id)
-    n_written = sum(rows for _, rows, _, _ in statuses)
-    snapshot = updates.apply_updates(asset, written, key="id", column="listing_quality",
-                                     change_key="asset_id", change_value="new_grade",
-                                     n_changes=n_written, check_unique=False)
-    store.write_snapshot(snapshot, "asset", run_id)
-    store.append_queue(updates.sync_events(written, "asset_id", GRADING_TAG), run_id)
-    store.mark_done(job, run_id)
     return outcome
 
 
@@ -468,14 +468,15 @@ def run_unquoted_job(asset: DataFrame, quotes: DataFrame, media: DataFrame, *,
         report = nb.score(run.model, terms, keys).select(
             "asset_id", F.col("quality").alias("old_grade"), grade.alias("new_grade"),
             grade.isin(*WRITE_CLASSES).alias("written"))
-        store.write_run_table(report, job, run_id)
-        run.release()
-        written = store.read_run_table(job, run_id).where("written")
-        store.write_snapshot(updates.apply_updates(
-            asset, written, key="id", column="listing_quality", change_key="asset_id",
-            change_value="new_grade", check_unique=False), "asset", run_id)
-        store.append_queue(updates.sync_events(written, "asset_id", GRADING_TAG), run_id)
-        store.mark_done(job, run_id)
+        with store.together():
+            store.write_run_table(report, job, run_id)
+            run.release()
+            written = store.read_run_table(job, run_id).where("written")
+            store.write_snapshot(updates.apply_updates(
+                asset, written, key="id", column="listing_quality", change_key="asset_id",
+                change_value="new_grade", check_unique=False), "asset", run_id)
+            store.append_queue(updates.sync_events(written, "asset_id", GRADING_TAG), run_id)
+            store.mark_done(job, run_id)
     return store.read_run_table(job, run_id)
 
 

@@ -91,7 +91,7 @@ def test_predictions_match_a_plain_python_model(spark, small_dir):
     assert got == expected
 
 
-def test_salted_join_matches_broadcast_join(spark, monkeypatch):
+def test_shuffled_join_matches_broadcast_join(spark, monkeypatch):
     # "image" occurs in every text, like the media type word of real grading texts.
     rows = [(i, 1 + i % 3, i, f"image pump {'rusty' if i % 2 else 'clean'} w{i % 5}")
             for i in range(1, 41)] + [(41, 2, 41, None), (42, 1, 42, "zz")]
@@ -107,19 +107,37 @@ def test_salted_join_matches_broadcast_join(spark, monkeypatch):
         group = (F.col("position") % 3).cast("int")
         evaluated = nb.evaluate_many(terms, group, [[0, 1], [1, 2]], [[2], [0]], 3)
         semi = sorted((r.asset_id, r.term, r.tf) for r in nb.join_terms(
-            terms.where(F.col("term").isNotNull()), model.terms.select("term"),
-            model.vocabulary_size, model.term_bytes, "left_semi").collect())
+            terms.where(F.col("term").isNotNull()), model.terms.select("term", "train_rows"),
+            model.vocabulary_size, model.term_bytes).collect())
         model.terms.unpersist()
         return got, evaluated, semi
 
     broadcast = run()
     monkeypatch.setattr(nb, "BROADCAST_BYTES", 0)
-    salted = run()
-    assert salted == broadcast
+    assert run() == broadcast
     # A null text yields no term rows; grading quarantines such rows first.
     assert {r[0] for r in broadcast[0]} == set(range(1, 43)) - {41}
 
 
+def test_a_large_vocabulary_leaves_marker_rows_in_place(spark, scratch, monkeypatch):
+    monkeypatch.setattr(nb, "BROADCAST_BYTES", 0)
+    rows = [(i, 1 + i % 3, i, f"image pump w{i % 50}") for i in range(400)]
+    path = scratch + "/listing-terms"
+    nb.document_terms(_docs(spark, rows), "text", KEYS).repartition(4).write.parquet(path + "/docs")
+    terms = spark.read.parquet(path + "/docs")
+    trained = nb.fit(terms, F.col("position") < 300)
+    nb.save_model(trained, path + "/model")
+    trained.terms.unpersist()
+    model = nb.load_model(spark, path + "/model")
+    joined = nb.join_terms(terms, model.terms.select("term", "train_rows"), model.vocabulary_size, model.term_bytes)
+    markers = joined.where(F.col("term").isNull()).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in markers) == 400
+    assert max(r["count"] for r in markers) < 250
+    # The listing terms are read twice: beside the frequent terms, and for the rare ones.
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[asset_id", plan)) == 2
+
+
 def test_any_number_of_grades(spark):
     rows = [(i, i, i, f"word{i} common") for i in range(1, 301)] + [(999, 5, 999, "WORD123")]
     terms = nb.document_terms(_docs(spark, rows), "text", KEYS)
