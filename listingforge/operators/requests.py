@@ -2,7 +2,8 @@
 
 A name can only contain a request's text if it contains how that text begins.
 Names are therefore looked up by their short substrings, joined with the
-requests that begin with them, and then checked for the whole text. This one way
+requests that begin with them, and then checked for the whole text. Only ids go
+with the substrings; the names are fetched for the pairs that are left. This one way
 serves any number of requests, loses no match, and plans no cross join.
 """
 
@@ -24,11 +25,10 @@ def validate(requests: DataFrame) -> DataFrame:
     return requests.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
-def containing(names: DataFrame, needles: DataFrame, name: str = "lname",
+def candidates(names: DataFrame, needles: DataFrame, key: str = "asset_id", name: str = "lname",
                needle: str = "needle") -> DataFrame:
-    """Join every row of ``names`` with the rows of ``needles`` whose non-empty
-    text its name contains, ignoring nothing. The columns of both are kept, so their
-    names must differ."""
+    """Pairs of a name's ``key`` and a row of ``needles`` whose text begins somewhere in
+    the name."""
     keyed = needles.withColumn("_head", F.substring(needle, 1, HEAD))
     # At most HEAD different lengths reach the driver.
     lengths = sorted(r["n"] for r in keyed.select(F.length("_head").alias("n")).distinct().collect())
@@ -40,8 +40,18 @@ def containing(names: DataFrame, needles: DataFrame, name: str = "lname",
         return F.when(F.length(text) >= k, found).otherwise(F.array().cast("array<string>"))
 
     pieces = F.array_distinct(F.flatten(F.array(*map(substrings, lengths)).cast("array<array<string>>")))
-    return (names.where(text.isNotNull()).withColumn("_head", F.explode(pieces))
-            .join(keyed, "_head").where(text.contains(F.col(needle))).drop("_head"))
+    return (names.where(text.isNotNull()).select(key, F.explode(pieces).alias("_head"))
+            .join(keyed, "_head").drop("_head").distinct())
+
+
+def containing(names: DataFrame, needles: DataFrame, key: str = "asset_id", name: str = "lname",
+               needle: str = "needle") -> DataFrame:
+    """Join every row of ``names`` with the rows of ``needles`` whose non-empty
+    text its name contains, ignoring nothing. The columns of both are kept, so their
+    names must differ. Rows of ``names`` without a ``key`` match nothing, and equal rows of
+    ``needles`` count once."""
+    return (names.join(candidates(names, needles, key, name, needle), key)
+            .where(F.col(name).contains(F.col(needle))))
 
 
 def matched_requests(asset: DataFrame, requests: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from listingforge import schemas
 from listingforge.operators import requests as req
 from listingforge.operators import updates
@@ -97,6 +99,10 @@ def test_any_number_of_requests_matches_exactly(spark):
            for r in req.matched_requests(asset, requests).collect()}
     assert got == want and len(want) == 5
     assert req.matched_requests(asset, requests.limit(0)).collect() == []
+    # Only ids go with the substrings of the names.
+    pairs = req.candidates(asset.select(F.col("id").alias("asset_id"), F.lower("name").alias("lname")),
+                           requests.select(F.lower("search_text").alias("needle")))
+    assert pairs.columns == ["asset_id", "needle"]
 
 
 def test_rejected_requests_have_reasons(spark):
