@@ -64,9 +64,12 @@ def _profile(df: DataFrame, table: str) -> DataFrame:
             return digest(c)
         return F.unix_micros(c) if isinstance(field.dataType, T.TimestampType) else c
 
-    # A null adds one byte where a value adds 32, so no two rows read alike.
-    whole = F.concat(*[F.coalesce(digest(F.col(f"`{f.name}`").cast("string")), F.lit(b"-"))
-                       for f in df.schema.fields])
+    def marked(field: T.StructField):
+        # A value follows its length and a null is a dash, so no two rows read alike.
+        value = F.col(f"`{field.name}`").cast("string")
+        return F.coalesce(F.concat(F.octet_length(value).cast("string"), F.lit(":"), value), F.lit("-"))
+
+    whole = F.concat(*map(marked, df.schema.fields))
     aggs = [F.count(F.lit(1)).alias("rows"), F.count_distinct(digest(whole)).alias("distinct_rows")]
     for i, field in enumerate(df.schema.fields):
         aggs.append(F.count(F.col(f"`{field.name}`")).alias(f"filled_{i}"))
@@ -206,14 +209,15 @@ def run_clean_quote_lines(quotes: DataFrame, asset: DataFrame, *, store: Catalog
     job = "clean_quote_lines"
     if not store.is_done(job, run_id):
         classified = classify_lines(quotes, asset).persist(StorageLevel.MEMORY_AND_DISK)
-        store.write_run_table(classified.where(F.col("reason").isNotNull())
-                              .select("id", "quote_id", "asset_id", "date_created", "reason"),
-                              "quote_line_quarantine", run_id)
-        store.write_snapshot(classified.where(F.col("reason").isNull())
-                             .select("id", "quote_id", "asset_id", "date_created"),
-                             "quote_asset_detailed", run_id)
-        classified.unpersist()
-        store.mark_done(job, run_id)
+        with store.together():
+            store.write_run_table(classified.where(F.col("reason").isNotNull())
+                                  .select("id", "quote_id", "asset_id", "date_created", "reason"),
+                                  "quote_line_quarantine", run_id)
+            store.write_snapshot(classified.where(F.col("reason").isNull())
+                                 .select("id", "quote_id", "asset_id", "date_created"),
+                                 "quote_asset_detailed", run_id)
+            classified.unpersist()
+            store.mark_done(job, run_id)
     return store.read_snapshot("quote_asset_detailed", run_id)
 
 

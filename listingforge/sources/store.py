@@ -8,19 +8,21 @@ fresh attempt folder and is then recorded in an append-only commit log:
 * ``<root>/website_api_sync_queue/run_id=<id>/attempt=<a>/``  queue rows of a run
 * ``<root>/change_log/run_id=<id>/attempt=<a>/``          CSV change logs
 * ``<root>/<side table>/run_id=<id>/attempt=<a>/``        quarantines and reports
-* ``<root>/_commits/{runs,versions}/<table>/<key>/``      commit records
-* ``<root>/_runs/<job>/<run_id>/<step>/``                 completion markers
+* ``<root>/_commits/key=<run id or version>/``            commit records
 
 Readers take the latest committed attempt of a run, so a retried run (same
 run id) replaces its earlier output for every reader without removing any
 file, and never adds rows twice. An attempt that failed before its commit is
-never read.
+never read. A job records all its outputs and its completion in one file, at its
+end, so readers see its snapshot and its queue rows together or not at all.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +47,7 @@ CSV_OPTIONS = {
 }
 
 
-COMMIT = "kind string, table_name string, key string, path string, committed_at timestamp"
+COMMIT = "kind string, table_name string, path string, committed_at timestamp"
 
 
 class MissingOutputError(FileNotFoundError):
@@ -58,8 +60,9 @@ class CatalogueStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = output_dir(spark, root)
-        # Attempts this store committed itself: their reads need no lookup.
+        # What this store committed itself, or will at the end of a block: reads of it need no lookup.
         self._own_commits: dict[tuple[str, str, str], str] = {}
+        self._waiting: list[tuple[str, str, str, str]] | None = None
 
     # -- paths and commits ---------------------------------------------------
     def path(self, *parts: str) -> str:
@@ -72,57 +75,69 @@ class CatalogueStore:
 
     def commit(self, table: str, run_id: str, target: str, kind: str = "runs") -> None:
         """Record ``target`` as the current output of ``table`` for ``run_id``."""
-        record = self.spark.createDataFrame(
-            [(kind, table, run_id, target, dt.datetime.now(dt.timezone.utc))], COMMIT)
-        record.coalesce(1).write.mode("append").parquet(self.path("_commits", kind, table, run_id))
-        self._own_commits[(kind, table, run_id)] = target
+        with self.together():
+            self._waiting.append((kind, table, run_id, target))
+            self._own_commits[(kind, table, run_id)] = target
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Commit everything that is written inside the block at its end, in one file
+        for each run id or version. If the block fails, nothing of it is committed.
+        Only this store sees the outputs before. Blocks inside one another are one."""
+        if self._waiting is not None:
+            yield
+            return
+        before, self._waiting = dict(self._own_commits), []
+        try:
+            yield
+            now = dt.datetime.now(dt.timezone.utc)
+            for key in dict.fromkeys(row[2] for row in self._waiting):
+                records = [(kind, table, path, now) for kind, table, of, path in self._waiting if of == key]
+                (self.spark.createDataFrame(records, COMMIT).coalesce(1)
+                 .write.mode("append").parquet(self.path("_commits", f"key={key}")))
+        except BaseException:
+            self._own_commits = before
+            raise
+        finally:
+            self._waiting = None
+
+    def _latest(self, table: str, kind: str, run_id: str | None = None) -> dict[str, str]:
+        """The latest committed attempt of ``table`` for each run, or for one of them
+        (one row per run reaches the driver)."""
+        try:
+            if run_id is None:
+                commits = self.spark.read.schema(COMMIT + ", key string").parquet(self.path("_commits"))
+            else:
+                commits = (self.spark.read.schema(COMMIT).parquet(self.path("_commits", f"key={run_id}"))
+                           .withColumn("key", F.lit(run_id)))
+        except AnalysisException:
+            return {}
+        latest = F.max_by(F.col("path"), F.struct("committed_at", "path"))
+        return {r["key"]: r["p"] for r in commits.where((F.col("kind") == kind) & (F.col("table_name") == table))
+                .groupBy("key").agg(latest.alias("p")).collect()}
 
     def committed_path(self, table: str, run_id: str, kind: str = "runs") -> str:
         """The latest committed attempt of ``table`` for ``run_id``."""
-        own = self._own_commits.get((kind, table, run_id))
-        if own is not None:
-            return own
-        try:
-            rows = (self.spark.read.schema(COMMIT)
-                    .parquet(self.path("_commits", kind, table, run_id))
-                    .orderBy(F.col("committed_at").desc(), F.col("path").desc())
-                    .limit(1).collect())
-        except AnalysisException:
-            rows = []
-        if not rows:
+        found = self._own_commits.get((kind, table, run_id)) or self._latest(table, kind, run_id).get(run_id)
+        if found is None:
             raise MissingOutputError(f"no committed {table} output for {run_id}")
-        return rows[0]["path"]
+        return found
 
     def committed_paths(self, table: str, kind: str = "runs") -> list[str]:
-        """The latest committed attempt of ``table`` for every run (one row
-        per run reaches the driver)."""
-        try:
-            commits = (self.spark.read.schema(COMMIT).option("recursiveFileLookup", "true")
-                       .parquet(self.path("_commits", kind, table)))
-        except AnalysisException:
-            return []
-        latest = F.max_by(F.col("path"), F.struct("committed_at", "path"))
-        return [r["p"] for r in commits.groupBy("key").agg(latest.alias("p")).collect()]
+        """The latest committed attempt of ``table`` for every run."""
+        return list(self._latest(table, kind).values())
 
     # -- markers -----------------------------------------------------------
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).schema
-            return True
-        except AnalysisException:
-            return False
-
     def is_done(self, job: str, run_id: str, step: str = "complete") -> bool:
         """Whether ``step`` of a run has been marked done."""
-        return self._exists(self.path("_runs", job, run_id, step))
+        try:
+            return bool(self.committed_path(f"{job}/{step}", run_id, "markers"))
+        except MissingOutputError:
+            return False
 
     def mark_done(self, job: str, run_id: str, step: str = "complete") -> None:
-        """Record that ``step`` of a run finished; written after its outputs."""
-        now = dt.datetime.now(dt.timezone.utc)
-        marker = self.spark.createDataFrame(
-            [(job, run_id, step, now)],
-            "job string, run_id string, step string, finished_at timestamp")
-        marker.coalesce(1).write.mode("append").parquet(self.path("_runs", job, run_id, step))
+        """Record that ``step`` of a run finished."""
+        self.commit(f"{job}/{step}", run_id, "done", "markers")
 
     # -- generic tables ----------------------------------------------------
     def write_run_table(self, df: DataFrame, table: str, run_id: str,
@@ -189,8 +204,9 @@ class CatalogueStore:
         rows = rows.withColumn("name", F.when(F.col("name").startswith("\\"), F.concat(F.lit("\\"), "name"))
                                .otherwise(F.col("name")))
         rows.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
-        self.commit("change_log", run_id, target)
-        self.mark_done(job, run_id, "change_log")
+        with self.together():
+            self.commit("change_log", run_id, target)
+            self.mark_done(job, run_id, "change_log")
         return target
 
     def read_change_log(self, run_id: str | None = None, path: str | None = None) -> DataFrame:

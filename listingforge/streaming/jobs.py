@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from listingforge import schemas
 from listingforge.functions import dates, text
 from listingforge.operators import features as feat
 from listingforge.operators import naive_bayes as nb
+from listingforge.operators.ranking import number_rows
 from listingforge.plans import grading as g
 from listingforge.sources.store import CatalogueStore
 from listingforge.sources.tables import conform, read_table, table_path
@@ -32,7 +34,7 @@ from listingforge.streaming.sinks import KeyedChangelogSink
 
 #: Lines dated more than this far behind the latest line before them are dropped
 #: by the weekly window report.
-LATE_LINE_LIMIT = "7 days"
+LATE_LINE_LIMIT = timedelta(hours=7 * 24)
 #: Width of the weekly windows, and their start after 1970-01-01, a Thursday.
 WEEK, MONDAY = "7 days", "4 days"
 
@@ -232,24 +234,24 @@ def punctual_weeks(lines: DataFrame) -> DataFrame:
     """Weekly lines per listing without late lines and lines of no listing.
 
     ``lines`` has one row per line id. A line is late if it is dated more than
-    :data:`LATE_LINE_LIMIT` before the latest date among lines with a smaller id. Ids
-    are cut into ranges of equal width; the latest date before a range comes from a
-    table with one row per range, the one before a line from inside its range.
+    :data:`LATE_LINE_LIMIT` before the latest date among lines with a smaller id. The
+    lines are cut in order of their ids into parts of equal size; the latest date before
+    a part comes from a table with one row per part, the one before a line from its own part.
     """
-    ranges = 4 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    first, last = lines.agg(F.min("id"), F.max("id")).first()
-    width = ((last or 0) - (first or 0)) // ranges + 1
-    placed = lines.withColumn("part", F.floor((F.col("id") - F.lit(first or 0)) / F.lit(width)))
+    numbered, n, _ = number_rows(lines, ["id"])
+    parts = 4 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = numbered.withColumn("part", F.floor(F.col("position") / F.lit(n // parts + 1)))
     earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = (placed.groupBy("part").agg(F.max("date_created").alias("latest"))
               .select("part", F.max("latest").over(earlier_parts).alias("before")))
     earlier_lines = Window.partitionBy("part").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     latest = F.greatest("before", "within")
+    limit = LATE_LINE_LIMIT // timedelta(microseconds=1)
     week = F.window("date_created", WEEK, WEEK, MONDAY).alias("w")
     return (placed.withColumn("within", F.max("date_created").over(earlier_lines))
             .join(F.broadcast(before), "part")
             .where(F.col("asset_id").isNotNull()
-                   & (latest.isNull() | (F.col("date_created") >= latest - F.expr(f"INTERVAL {LATE_LINE_LIMIT}"))))
+                   & (latest.isNull() | (F.unix_micros(latest) - F.unix_micros("date_created") <= limit)))
             .groupBy(week, "asset_id").agg(F.count(F.lit(1)).alias("lines"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "asset_id", "lines"))
@@ -323,19 +325,20 @@ PREDICTION = T.StructType([
 ])
 
 
-def trained_model(spark: SparkSession, tables_dir: str,
+def trained_model(spark: SparkSession, tables_dir: str, stream_id: str,
                   output: str | None = None) -> nb.NaiveBayesModel:
-    """The batch-trained grading model, trained and saved once, then loaded."""
+    """The grading model of a stream: trained in batch and stored when the stream first
+    runs, then loaded, however the tables change."""
     store = CatalogueStore(spark, output)
-    model_id = g.default_run_id(spark, "grading_model", tables_dir)
-    if not store.is_done("grading_model", model_id):
+    if not store.is_done("grading_model", stream_id):
         run = g.prepare_from_tables(spark, tables_dir)
-        path = store.attempt_path("models", model_id)
+        path = store.attempt_path("models", stream_id)
         nb.save_model(run.model, path)
-        store.commit("models", model_id, path)
+        with store.together():
+            store.commit("models", stream_id, path)
+            store.mark_done("grading_model", stream_id)
         run.release()
-        store.mark_done("grading_model", model_id)
-    return nb.load_model(spark, store.committed_path("models", model_id))
+    return nb.load_model(spark, store.committed_path("models", stream_id))
 
 
 ARRIVED = T.StructType([
@@ -352,13 +355,15 @@ def stream_grade_new_listings(spark: SparkSession, tables_dir: str,
     """Grade listings as they arrive with a model trained once in batch.
 
     The model is trained on the tables in ``training_dir`` (by default the
-    same folder) and stored; later runs load it. Quote lines and media are
+    same folder) when the stream first runs, and stored with it. All later runs load
+    it, so one model gives every grade of a stream; a new ``stream_id`` starts with
+    a new model. Quote lines and media are
     static tables, summarised once for each state of their files. A listing that
     arrived before its first quote is kept and graded by the first run that finds
     one.
     """
     job = StreamJob(spark, "stream_grade_new_listings", tables_dir, stream_id=stream_id)
-    model = trained_model(spark, training_dir or tables_dir)
+    model = trained_model(spark, training_dir or tables_dir, job.id)
     store = CatalogueStore(spark)
     summary_id = g.default_run_id(spark, "listing_demand", tables_dir, ["quote_asset_detailed", "media"])
     if not store.is_done("listing_demand", summary_id):

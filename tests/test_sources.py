@@ -1,3 +1,4 @@
+import os
 import tempfile
 
 import pytest
@@ -68,3 +69,27 @@ def test_retried_writes_supersede_without_deleting(spark):
     assert store.queued("r3").count() == 0
     with pytest.raises(FileNotFoundError):
         store.read_run_table("report", "r2")
+
+
+def test_outputs_of_a_block_appear_together_or_not_at_all(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store, reader = CatalogueStore(spark, root), CatalogueStore(spark, root)
+    events = spark.createDataFrame([("asset", 1)], schemas.SYNC_EVENT)
+
+    def deliver(fail):
+        with store.together():
+            store.write_snapshot(events, "things", "r1")
+            store.append_queue(events, "r1")
+            assert store.queued("r1").count() == 1 and reader.queued("r1").count() == 0
+            store.mark_done("job", "r1")
+            if fail:
+                raise ValueError("lost")
+
+    with pytest.raises(ValueError):
+        deliver(fail=True)
+    for one in (store, reader):
+        assert one.queued("r1").count() == one.queue().count() == 0 and not one.is_done("job", "r1")
+    deliver(fail=False)
+    assert reader.queue().count() == reader.read_snapshot("things", "r1").count() == 1 and reader.is_done("job", "r1")
+    records = [name for _, _, names in os.walk(root + "/_commits") for name in names if name.endswith(".parquet")]
+    assert len(records) == 1

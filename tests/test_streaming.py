@@ -91,6 +91,23 @@ def test_late_lines_are_dropped_however_the_stream_is_cut(spark):
         assert {r.window_end - r.window_start for r in rows} == {dt.timedelta(days=7)}
 
 
+def test_lateness_is_in_hours_and_ids_may_be_far_apart(spark):
+    """Made-up lines around the end of summer time in Berlin, the last with a huge id."""
+    utc = dt.timezone.utc
+    latest = dt.datetime(2025, 10, 27, 12, tzinfo=utc)
+    week = dt.timedelta(hours=7 * 24)
+    rows = [(i, 1, latest - dt.timedelta(days=40)) for i in range(-50, 0)]
+    rows += [(1, 1, latest), (2, 2, latest - week), (3, 3, latest - week - dt.timedelta(minutes=30)),
+             (2 ** 63 - 1, 4, latest)]
+    lines = spark.createDataFrame(rows, "id long, asset_id long, date_created timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        found = streams.punctual_weeks(lines).groupBy("asset_id").agg(F.sum("lines").alias("n")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert {r.asset_id: r.n for r in found} == {1: 51, 2: 1, 4: 1}
+
+
 RESTART = """
 import sys
 from listingforge.session import build_session
@@ -135,6 +152,31 @@ def test_grading_stream_scores_arriving_listings_with_the_batch_model(spark, sma
     assert_same(final, small_dir, grading_reports.PREDICT_GRADES_SQL)
 
 
+def test_a_stream_keeps_its_model_when_listings_arrive(spark, small_dir):
+    from listingforge.operators import naive_bayes as nb
+    from listingforge.sources.store import CatalogueStore
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tables"
+    for name in ("asset", "quote_asset_detailed", "media"):
+        read_table(spark, small_dir, name).write.parquet(f"{folder}/{name}.parquet")
+    first = streams.stream_grade_new_listings(spark, folder, stream_id="test-one-model").collect()
+    # Copies of all rows under new ids: new listings, all with grade 3.
+    shift = F.lit(10_000_000)
+    (read_table(spark, small_dir, "asset").withColumn("id", F.col("id") + shift).withColumn("listing_quality", F.lit(3))
+     .write.mode("append").parquet(f"{folder}/asset.parquet"))
+    for name in ("quote_asset_detailed", "media"):
+        (read_table(spark, small_dir, name).withColumn("id", F.col("id") + shift)
+         .withColumn("asset_id", F.col("asset_id") + shift).write.mode("append").parquet(f"{folder}/{name}.parquet"))
+    second = {r.asset_id: r.prediction for r in
+              streams.stream_grade_new_listings(spark, folder, stream_id="test-one-model").collect()}
+    assert first
+    for row in first:
+        assert second[row.asset_id] == second[row.asset_id + 10_000_000] == row.prediction
+    path = CatalogueStore(spark).committed_path("models", "test-one-model")
+    assert os.listdir(os.path.dirname(path.removeprefix("file:"))) == [os.path.basename(path)]
+    assert nb.load_model(spark, path).vocabulary_size > 0
+
+
 def test_stream_counts_lines_per_listing_like_the_batch(spark):
     from listingforge import schemas
 
