@@ -40,6 +40,26 @@ _MEETINGS = re.compile(r"[\W_]+"), re.compile(rf"[^\w{_SIGNS}]+|_+")
 _EDGES = re.compile(r"^[^\w@$!|+€]+|[^\w@$]+$")
 
 
+#: What each character of the first 65,536 is folded to: look-alikes to their letter, and signs to nothing.
+_FOLDED = np.array([ord({"l": "i"}.get(c, c)) if (c := LOOKALIKES.get(chr(i), chr(i))[0]).isalnum() else 0
+                    for i in range(1 << 16)] + [0], np.uint16)
+
+
+def folded(text: str) -> tuple[str, np.ndarray, np.ndarray]:
+    """A lower-case text without gaps and signs, with look-alikes merged and repeats collapsed,
+    and where each character of that form begins and ends in the text.
+
+    A word and all its disguises have one form, so a search there misses none.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = _FOLDED[np.minimum(codes, 1 << 16)]
+    at = np.flatnonzero(kinds)
+    kinds = kinds[at]
+    first = np.flatnonzero(np.r_[kinds[:1] > 0, kinds[1:] != kinds[:-1]])
+    last = np.r_[first[1:], len(at)][:len(first)] - 1
+    return kinds[first].tobytes().decode("utf-16-le", "surrogatepass"), at[first], at[last]
+
+
 def count_trigrams(documents: DataFrame, text_column: str = "text") -> np.ndarray:
     """How often each symbol follows each pair of symbols in all whole texts."""
     cells = SYMBOLS ** 3
@@ -128,7 +148,7 @@ class Reader:
 
         The seen form stays because a double letter may be part of the word."""
         word = bare(seen)
-        if not _SUSPECT.search(word):
+        if word.isalnum() and not _SUSPECT.search(word):
             return {word}
         found = {word, self.read(word)}
         if not word.isalnum():

@@ -2,35 +2,41 @@
 
 Words are restored by the noisy-channel reader and then looked up in a lexicon
 of words and word beginnings that was learned from labelled documents. The
-beginnings catch inflected forms that no labelled document held. Short neighbouring
+beginnings catch inflected forms that no labelled document held. Neighbouring
 words are also read as one, unless all of them are ordinary words.
+
+Reading every word would take long. A text is first reduced to a form without gaps,
+signs and repeats, in which look-alikes are merged. An automaton finds there all places
+where a word of the lexicon can stand, and only these are read.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from zlib import crc32
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingforge.llm.deobfuscation import Reader, bare, count_trigrams
+from listingforge.llm.deobfuscation import Reader, bare, count_trigrams, folded
 from listingforge.llm.tables import share_of, stored, whole_text
 
 #: Lengths of the word beginnings that count as features.
 BEGINNINGS = (4, 5, 6)
-#: Most letters of a fragment, and most fragments that are read as one word.
-FRAGMENT, FRAGMENTS = 4, 4
 #: Share of the labelled documents that hold an ordinary word without being toxic.
 ORDINARY = 0.001
 #: Chance that a text without any word of the lexicon is toxic.
 LEAK = 0.02
 #: Words that a task remembers before it forgets them all.
 _REMEMBERED = 300_000
+_WORDS = re.compile(r"\S+")
 
 
 def features(word: str) -> list[str]:
@@ -67,52 +73,72 @@ def one_of_each_family(sketches: list[list[int]]) -> list[int]:
 @dataclass
 class ToxicityModel:
     """A lexicon of features with the chance that a document holding one is toxic,
-    and the short words that are no fragments of others."""
+    and the ordinary words, which alone make up no other."""
 
     reader: Reader
     lexicon: dict[str, float]
     ordinary: frozenset[str] = frozenset()
     known: dict[str, float] = field(default_factory=dict)
 
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds the reduced forms of the lexicon; built by each process for itself."""
+        found = ahocorasick.Automaton()
+        for feature in self.lexicon:
+            if form := folded(feature)[0]:
+                found.add_word(form, len(form))
+        found.make_automaton()
+        return found
+
     def word_score(self, seen: str) -> float:
         """The highest chance that the lexicon gives a word as it was seen."""
         score = self.known.get(seen)
         if score is None:
             if len(self.known) >= _REMEMBERED:
                 self.known.clear()
-            # A space marks fragments: their word must be in the lexicon up to its last letter.
+            # A space marks words read as one: that must be in the lexicon up to its last letter.
             rest = 1 if " " in seen else len(seen)
             score = self.known[seen] = max(
                 (self.lexicon.get(f, 0.0) for word in self.reader.readings(seen.replace(" ", ""))
                  for f in features(word) if len(f) >= len(word) - rest), default=0.0)
         return score
 
-    def fragments(self, words: list[str]) -> set[str]:
-        """Runs of two to four short neighbouring words that may be one word, with
-        spaces between them. At least one of them is not an ordinary word."""
-        found = set()
-        for i in [i for i, w in enumerate(words) if len(w) <= FRAGMENT + 2 and w not in self.ordinary]:
-            if not 0 < len(own := bare(words[i])) <= FRAGMENT or own in self.ordinary:
-                continue
-            start = max(0, i - FRAGMENTS + 1)
-            near = [bare(w) if len(w) <= FRAGMENT + 2 else "" for w in words[start:i + FRAGMENTS]]
-            first = last = i - start
-            while first and 0 < len(near[first - 1]) <= FRAGMENT:
-                first -= 1
-            while last + 1 < len(near) and 0 < len(near[last + 1]) <= FRAGMENT:
-                last += 1
-            found.update(" ".join(near[a:b]) for a in range(first, i - start + 1)
-                         for b in range(max(a + 2, i - start + 1), min(a + FRAGMENTS, last + 1) + 1))
-        return found
+    def run_score(self, words: list[str]) -> float:
+        """The same for neighbouring words read as one; ordinary words are left apart."""
+        own = [bare(w) for w in words]
+        return 0.0 if self.ordinary.issuperset(own) else self.word_score(" ".join(own))
+
+    def suspects(self, lowered: str) -> tuple[set[str], set[tuple[str, ...]]]:
+        """The words of a text, and the runs of words, that may hide a word of the lexicon."""
+        words: set[str] = set()
+        runs: set[tuple[str, ...]] = set()
+        if not self.lexicon:
+            return words, runs
+        form, begins, ends = folded(lowered)
+        found = [(end - size + 1, end) for end, size in self.automaton.iter(form)] if len(self.automaton) else []
+        if found:
+            spans = [(m.start(), m.end()) for m in _WORDS.finditer(lowered)]
+            starts = np.array([start for start, _ in spans])
+            # A repeated letter may stretch over several words, and the hidden word begin or end in each.
+            place = [np.searchsorted(starts, at, "right") - 1 for at in (begins, ends)]
+            for first, last in set(found):
+                for i in range(place[0][first], place[1][first] + 1):
+                    for j in range(max(i, place[0][last]), place[1][last] + 1):
+                        own = tuple(lowered[a:b] for a, b in spans[i:j + 1])
+                        words.update(own[:1] if i == j else ())
+                        runs.update([own] if i < j else ())
+        return words, runs
 
     def score(self, text: str) -> float:
-        """Chance that the whole text is toxic, taking each different word as
-        independent evidence."""
-        clean = 1.0 - LEAK
-        words = self.reader.words(text) if self.lexicon else []
-        for word in {*words, *self.fragments(words)}:
+        """Chance that the whole text is toxic: each different word is
+        independent evidence, or the clearest run of words counts if that says more."""
+        clean, split = 1.0, 1.0
+        words, runs = self.suspects(text.lower())
+        for word in words:
             clean *= 1.0 - self.word_score(word)
-        return 1.0 - clean
+        for run in runs:
+            split = min(split, 1.0 - self.run_score(list(run)))
+        return 1.0 - (1.0 - LEAK) * min(clean, split)
 
 
 def _evidence(toxic: np.ndarray, held: np.ndarray, base: float) -> np.ndarray:
@@ -218,8 +244,7 @@ def fit(documents: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", t
     place = {name: i for i, name in enumerate(names)}
     clean = F.col("held") - F.col("toxic")
     ordinary = frozenset(r["feature"].rstrip() for r in counts.where(
-        F.col("feature").endswith(" ") & (F.length("feature") <= FRAGMENT + 1)
-        & (clean >= max(2, ORDINARY * total["held"]))).select("feature").collect())
+        F.col("feature").endswith(" ") & (clean >= max(2, ORDINARY * total["held"]))).select("feature").collect())
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

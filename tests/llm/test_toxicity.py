@@ -36,7 +36,8 @@ def test_letters_set_apart_are_joined(reader):
 
 
 @pytest.mark.parametrize("seen", [
-    "stuupid", "iidiot", "idi.ot", "mo-ron", "mo ron", "id i ot", "m0 ron,", "listen,moron", "hi!moron", "stu_pid"])
+    "stuupid", "iidiot", "idi.ot", "mo-ron", "mo ron", "id i ot", "m0 ron,", "listen,moron", "hi!moron", "stu_pid",
+    "stupi d", "s tupid", "st upid", "i\nd\ni\no\nt", "m o\tr o n", "1 d 1 0 t", "s-t-u p i d"])
 def test_insults_are_found_in_every_disguise(reader, seen):
     model = toxicity.ToxicityModel(reader, {"idiot ": 0.9, "moron ": 0.9, "stupid ": 0.9, "goon ": 0.9},
                                    frozenset(["the", "go", "on", "of"]))
@@ -44,6 +45,25 @@ def test_insults_are_found_in_every_disguise(reader, seen):
     assert model.score("the good book of the house, go on") < 0.1
 
 
+def test_only_reading_suspects_gives_the_score_of_reading_everything(reader):
+    """Against a plain version that reads every word and every run of words."""
+    model = toxicity.ToxicityModel(reader, {"idiot ": 0.9, "idio": 0.8, "moron ": 0.7, "loos": 0.6, "pass ": 0.5},
+                                   frozenset(["the", "o", "no"]))
+    rng = random.Random(8)
+    pieces = ["id", "io", "i", "ot", "1d", "i0t", "t", "mo", "ron", "m0r", "n", "lo", "os", "o", "pas", "s", "$", "ii",
+              "the", "no", ".", "!", "-", "é", "\u2013"]
+    hits = 0
+    for _ in range(2_500):
+        text = "".join(rng.choice(pieces) + rng.choice(["", "", " ", "\n"]) for _ in range(8))
+        words = text.lower().split()
+        clean = float(np.prod([1 - model.word_score(w) for w in set(words)]))
+        runs = [model.run_score(words[i:j]) for i in range(len(words)) for j in range(i + 2, len(words) + 1)]
+        want = 1 - (1 - toxicity.LEAK) * min(clean, 1 - max(runs, default=0.0))
+        assert np.isclose(model.score(text), want), text
+        hits += want > 0.3
+    assert hits > 100
+
+
 def test_trigrams_cover_whole_texts(spark):
     counts = count_trigrams(documents(spark, ["ab" * 700_000, "ab", None]))
     assert counts.shape == (SYMBOLS,) * 3
