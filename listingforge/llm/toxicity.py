@@ -37,6 +37,8 @@ LEAK = 0.02
 #: Words that a task remembers before it forgets them all.
 _REMEMBERED = 300_000
 _WORDS = re.compile(r"\S+")
+#: Signs at the end of a word, which stand for no letter.
+_TAILS = re.compile(r"[^\w\s@$]+(?!\S)")
 
 
 def features(word: str) -> list[str]:
@@ -114,7 +116,7 @@ class ToxicityModel:
         runs: set[tuple[str, ...]] = set()
         if not self.lexicon:
             return words, runs
-        form, begins, ends = folded(lowered)
+        form, begins, ends = folded(_TAILS.sub(lambda m: " " * len(m[0]), lowered))
         found = [(end - size + 1, end) for end, size in self.automaton.iter(form)] if len(self.automaton) else []
         if found:
             spans = [(m.start(), m.end()) for m in _WORDS.finditer(lowered)]
