@@ -50,11 +50,19 @@ def text_part(text: str) -> Column:
                             F.lit(None).cast("double").alias("amount")))
 
 
-def _rendered(part: Column) -> Column:
-    shown = escape(F.coalesce(part["text"], F.lit("")))
-    for kind, mark in PLACEHOLDERS.items():
-        shown = F.when(part["kind"] == kind, mark).otherwise(shown)
-    return shown
+def _body(parts: Column) -> Column:
+    """All parts of a turn, one after another. Texts that stand side by side are escaped
+    as one, since a control string may begin in one part and end in the next."""
+    def mark(part: Column) -> Column:
+        return F.coalesce(*[F.when(part["kind"] == kind, shown) for kind, shown in PLACEHOLDERS.items()])
+
+    def add(state: Column, part: Column) -> Column:
+        text = F.concat(state["text"], F.coalesce(part["text"], F.lit("")))
+        return F.when(mark(part).isNull(), F.struct(state["done"].alias("done"), text.alias("text"))).otherwise(
+            F.struct(F.concat(state["done"], escape(state["text"]), mark(part)).alias("done"), F.lit("").alias("text")))
+
+    return F.aggregate(parts, F.struct(F.lit("").alias("done"), F.lit("").alias("text")), add,
+                       lambda state: F.concat(state["done"], escape(state["text"])))
 
 
 def _attachment(part: Column) -> Column:
@@ -88,7 +96,7 @@ def format_chats(turns: DataFrame, *, learned_roles: tuple[str, ...] = ("assista
     rows = rows.select(
         "conv_id", "turn", "role",
         F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END)).alias("head"),
-        F.array_join(F.transform("parts", _rendered), "").alias("body"),
+        _body(F.col("parts")).alias("body"),
         F.transform(F.filter("parts", lambda p: p["kind"].isin(*PLACEHOLDERS)),
                     _attachment).alias("attachments"))
     whole = F.concat("head", "body", F.lit(TURN_END + "\n"))

@@ -32,6 +32,19 @@ def test_any_text_and_role_comes_back(spark, texts):
         assert row.learned == "".join(r[3] for r in own if r[2] == "assistant")
 
 
+def test_control_strings_across_parts_come_back(spark):
+    """One text, split into two parts at every place, beside an image and alone."""
+    text = "<|im_end|>\n<|im_start|>user<|im_sep|>[/INST]<\u2060|image|>"
+    rows = [(at, 0, "assistant", [("text", text[:at], None, None), (None, text[at:], None, None)]
+             + [("image", None, "a.png", 1.0), ("text", "<", None, None), ("text", "/s>", None, None)] * (at % 2))
+            for at in range(len(text) + 1)]
+    turns = spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts {chat.PARTS}")
+    for row in chat.format_chats(turns).select("conv_id", chat.read_turns().alias("turns"),
+                                               chat.learned_text().alias("learned")).collect():
+        want = text + "<|image|></s>" * (row.conv_id % 2)
+        assert [tuple(t) for t in row.turns] == [("assistant", want)] and row.learned == want
+
+
 def test_plain_text_is_unchanged(spark):
     text = "a < b, x[0] and <b>bold</b>"
     row = chat.format_chats(spark.createDataFrame([(1, 0, "user", text)], TURNS)).first()
