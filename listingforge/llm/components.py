@@ -1,8 +1,9 @@
 """Connected components of a link table by alternating star contractions.
 
-Both contractions are a grouped minimum and a join back, so no node's
-neighbours are ever gathered in one place, and the number of rounds grows with
-the logarithm of the longest path rather than with the path.
+Both contractions are a grouped minimum and a join back. The minima are written
+before the join, so Spark can split the links of a node with very many neighbours
+among tasks. The number of rounds grows with the logarithm of the longest path
+rather than with the path.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from listingforge.llm.tables import stored
 def _point_to_smallest(pairs: DataFrame) -> DataFrame:
     """For pairs (node, other), link every ``other`` with the smallest value
     among the node and its others."""
-    smallest = pairs.groupBy("node").agg(F.min("other").alias("least"))
+    smallest = stored(pairs.groupBy("node").agg(F.min("other").alias("least")), "smallest")
     return (pairs.join(smallest, "node")
             .select("node", "other", F.least("node", "least").alias("least")))
 

@@ -36,7 +36,9 @@ def _name_blocks(blocks: DataFrame, digest: Callable[[Column], Column]) -> DataF
     marked = blocks.withColumn("digest", digest(F.col("block")))
     names = stored(_numbered(marked.select("digest", "block").distinct(), "digest", "block")
                    .select("digest", "name"), "blocks")
-    found = names.groupBy("digest").agg(F.count(F.lit(1)).alias("contents"), F.min("name").alias("name"))
+    # Kept as a table, so that Spark can split the copies of a frequent block among tasks in the joins.
+    found = stored(names.groupBy("digest").agg(F.count(F.lit(1)).alias("contents"), F.min("name").alias("name")),
+                   "found")
     narrow = marked.select("owner", "place", "blocks", "digest").distinct()
     unclear = found.where(F.col("contents") > 1)
     if unclear.isEmpty():

@@ -7,7 +7,7 @@ are ordered by the room they have left; the search for a document starts at the
 least room that holds it and moves on to the next larger until a bin is
 compatible, which makes that bin the tightest one there is.
 
-Documents are dealt into lots of a few thousand by hashed id and each lot is
+Pieces are dealt into lots of a few thousand by hashed id and each lot is
 packed on its own, so tasks stay small and a common source or cluster is spread
 over all of them. Only ids and sizes move, not texts.
 """
@@ -15,6 +15,7 @@ over all of them. Only ids and sizes move, not texts.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from listingforge.llm.tables import whole_text
 
-#: Documents that are packed together, about.
+#: Pieces that are packed together, about.
 LOT = 2_000
 
 
@@ -35,6 +36,8 @@ def pack(items: Iterable[tuple[int, object, object]], capacity: int, per_source:
     nothing.
     """
     items = list(items)
+    # Only clusters with several items need a bit, so bitmaps stay short.
+    met = Counter(cluster for _, _, cluster in items)
     source_numbers: dict[object, int] = {}
     cluster_numbers: dict[object, int] = {}
     room: list[tuple[int, int]] = []
@@ -48,7 +51,7 @@ def pack(items: Iterable[tuple[int, object, object]], capacity: int, per_source:
         if source is not None:
             first = source_numbers.setdefault(source, len(source_numbers)) * per_source
             slots = [1 << first + k for k in range(per_source)]
-        cluster_bit = 0 if cluster is None else 1 << cluster_numbers.setdefault(cluster, len(cluster_numbers))
+        cluster_bit = 0 if cluster is None or met[cluster] == 1 else 1 << cluster_numbers.setdefault(cluster, len(cluster_numbers))
         # A copy of the last item conflicts with all bins that had less room than the last one took.
         copy = cluster is not None and before == items[i]
         start = bisect_left(room, (max(size, passed) if copy else size, -1))
@@ -95,7 +98,8 @@ def packed_sequences(documents: DataFrame, *, capacity: int = 16_384, per_source
         F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(capacity).cast("long")),
         lambda start: F.struct(start.alias("start"), F.least(F.col("size") - start, F.lit(capacity)).alias("length"))))
         .alias("piece", "span"))
-    lots = max(1, documents.count() // LOT)
+    count = items.agg(F.sum(F.greatest(F.lit(1), F.ceil(F.col("size") / capacity)))).first()[0] or 0
+    lots = max(1, int(count) // LOT)
     dealt = pieces.select("doc_id", "piece", "span.*", "source", F.concat("cluster", F.lit("/"), "piece").alias("cluster"),
                           F.pmod(F.xxhash64("doc_id", "piece", "cluster"), F.lit(lots)).alias("lot"))
 

@@ -34,7 +34,7 @@ LONGEST = 3
 #: Size of the survivors' bitmap, as a power of two: 32 MiB.
 FILTER_BITS = 28
 #: Words that a task gathers before it counts them.
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 #: Bytes of a long text that are split into words at a time, about.
 STRETCH = 4_000_000
 
@@ -79,16 +79,20 @@ class Chunk:
             going_on = self.ids[at + length] != 0
             at, run = at[going_on], run[going_on]
 
-    def counted(self, at: np.ndarray, length: int) -> tuple[list[str], np.ndarray]:
-        """The runs that start at the given places as text, with their exact counts."""
+    def counted(self, at: np.ndarray, length: int) -> Iterator[tuple[list[str], np.ndarray]]:
+        """The runs that start at the given places as text, with their exact counts, some
+        at a time."""
         names = list(self.known)
         key = self.ids[at].astype(np.int64)
         for i in range(1, length):
             # Numbers of shorter runs stay below the count of places, so that keys fit 64 bits.
             key = np.unique(key, return_inverse=True)[1] * len(names) + self.ids[at + i]
         _, first, n = np.unique(key, return_index=True, return_counts=True)
-        return [b" ".join(names[j] for j in self.ids[i:i + length]).decode("utf-8", "replace")
-                for i in at[first].tolist()], n
+        places = at[first]
+        for start in range(0, len(places), 50_000):
+            words = self.ids[places[start:start + 50_000, None] + np.arange(length)].tolist()
+            yield ([b" ".join(map(names.__getitem__, own)).decode("utf-8", "replace") for own in words],
+                   n[start:start + 50_000])
 
 
 def _chunks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[str, Chunk]]:
@@ -123,8 +127,8 @@ def survivors(texts: DataFrame, min_count: int, chunk: int = CHUNK, filter_bits:
     """A bitmap with the bits of all runs that can occur ``min_count`` times in one
     language. ``texts`` has ``lang`` and ``text``."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # About 16 MB of text for each slice, and a whole number of bytes of the bitmap.
-    slices = min(max(3, (total >> 24).bit_length()), filter_bits - 3)
+    # About 4 MB of text for each slice, and a whole number of bytes of the bitmap.
+    slices = min(max(3, (total >> 22).bit_length()), filter_bits - 3)
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for language, words in _chunks(batches, chunk):
@@ -147,7 +151,7 @@ def survivors(texts: DataFrame, min_count: int, chunk: int = CHUNK, filter_bits:
     parts = (texts.mapInPandas(summarise, "slice long, mass long, keys binary, counts binary")
              .groupBy("slice").applyInPandas(survive, "slice long, bits binary"))
     bitmap = np.zeros((1 << slices, 1 << filter_bits - slices - 3), np.uint8)
-    for row in parts.toLocalIterator():
+    for row in parts.collect():
         bitmap[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
     return bitmap.reshape(-1)
 
@@ -169,10 +173,10 @@ def frequent_runs(texts: DataFrame, min_count: int, chunk: int = CHUNK, filter_b
             for length, at, run in words.runs(language):
                 bit = run >> np.uint64(64 - filter_bits)
                 kept = shared.value[bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7))).astype(np.uint8) & 1
-                found, n = words.counted(at[kept.astype(bool)], length)
                 if length == 1:
                     yield rows(language, 0, [""], [len(at)])
-                yield rows(language, length, found, n)
+                for found, n in words.counted(at[kept.astype(bool)], length):
+                    yield rows(language, length, found, n)
 
     return (texts.mapInPandas(recount, "lang string, words int, phrase string, n long")
             .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))

@@ -176,7 +176,7 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_col
     rooted = stored(
         values.join(roots, values["fingerprint"] == roots["node"], "left")
         .select("fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")), "roots")
-    groups = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    groups = stored(rooted.groupBy("root").agg(F.min("least_id").alias("component_id")), "groups")
     return (marked.join(rooted.join(groups, "root").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                     "component_id"))

@@ -1,6 +1,7 @@
 """Best-fit packing against a plain search, and its laws over whole tables."""
 
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 
 from hypothesis import given, settings
@@ -42,6 +43,22 @@ def test_thousands_of_copies_go_into_bins_of_their_own():
     assert len(set(placed)) == 20_000
 
 
+def test_many_full_pieces_take_little_memory():
+    items = [(10, "a", str(i)) for i in range(100_000)]
+    tracemalloc.start()
+    placed = packing.pack(items, 10, 4)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(set(placed)) == 100_000 and most < 200e6
+
+
+def test_lots_are_dealt_by_pieces(spark):
+    docs = documents(spark, ["x" * 30_000] * 3 + ["short"])
+    rows = packing.packed_sequences(docs, capacity=10).collect()
+    lots = Counter(r.lot for r in rows)
+    assert sum(lots.values()) == 9_001 and len(lots) == 4 and max(lots.values()) < 3_000
+
+
 def test_laws_over_a_whole_table(spark, medium_dir):
     texts = {r.doc_id: r for r in spark.read.parquet(os.path.join(medium_dir, "documents.parquet")).collect()}
     rows = queries.packed_documents(spark, medium_dir).collect()
