@@ -42,6 +42,8 @@ SENTENCES = {
     "bsd_binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
                   "and the following disclaimer in the documentation and/or other materials provided with the "
                   "distribution.",
+    "bsd_advertising": "All advertising materials mentioning features or use of this software must display the "
+                       "following acknowledgement:",
     "bsd_names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
                  "or promote products derived from this software without specific prior written permission.",
     "gpl2_or_later": "This program is free software; you can redistribute it and/or modify it under the terms of the "
@@ -91,24 +93,31 @@ NAMES = {
                      'BSD 2-Clause "Simplified" License', "FreeBSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "BSD-3-Clause", "3-Clause BSD License", "New BSD License",
                      "Modified BSD License", "Revised BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+    "BSD-4-Clause": ["BSD 4-Clause License", "BSD-4-Clause", "4-Clause BSD License", "Original BSD License",
+                     'BSD 4-Clause "Original" or "Old" License'],
     "0BSD": ["0BSD", "Zero-Clause BSD License", "BSD Zero Clause License"],
     "ISC": ["ISC License", "ISC"],
-    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "Mozilla Public License, v. 2.0",
-                "Mozilla Public License v2.0", "MPL 2.0", "MPL v2.0", "MPLv2"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1", "SIL Open Font License 1.1", "SIL OFL 1.1", "OFL-1.1"],
     "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0", "BSL-1.0"],
     "Zlib": ["zlib License", "zlib"],
     "Unlicense": ["Unlicense", "Unlicense License"],
     "CC0-1.0": ["CC0 1.0", "CC0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal",
                 "Creative Commons CC0 1.0 Universal", "Creative Commons Zero License"],
     "Artistic-2.0": ["Artistic License 2.0", "Artistic-2.0"],
+} | {f"MPL-{v}": [f"Mozilla Public License{by}{v}" for by in (", Version ", " ", ", v. ", " v")] + [
+        f"MPL {v}", f"MPL v{v}", f"MPLv{v.removesuffix('.0')}"] for v in ("1.0", "1.1", "2.0")
+} | {f"CDDL-{v}": [f"{name}{by}{v}" for by in (", Version ", " ", " v") for name in (
+        "Common Development and Distribution License", "Common Development and Distribution License (CDDL)", "CDDL")]
+     for v in ("1.0", "1.1")
 } | {f"EPL-{v}": [f"Eclipse Public License {v}", f"Eclipse Public License v{v}", f"Eclipse Public License v. {v}",
                   f"Eclipse Public License, Version {v}", f"EPL {v}", f"EPL v{v}"] for v in ("1.0", "2.0")
 } | {f"CC-{short}-{v}": [f"CC {short} {v}", f"Creative Commons {long} {v}", *(
-        f"Creative Commons {long} {v} {place}{end}" for place in ("International", "Unported")
+        f"Creative Commons {long} {v} {place}{end}" for place in ("International", "Unported", "Generic")
         for end in ("", " License", " Public License")), f"Creative Commons {long} {v} License"]
      for short, long in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
                          "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
-                         "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items() for v in ("3.0", "4.0")}
+                         "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()
+     for v in ("1.0", "2.0", "2.5", "3.0", "4.0")}
 
 for _short, _long, _versions in (("GPL", "General", ("2.0", "3.0")), ("LGPL", "Lesser General", ("2.1", "3.0")),
                                  ("AGPL", "Affero General", ("3.0",))):
@@ -132,6 +141,7 @@ RULES = [
     (("apache_grant", "apache_as_is"), "Apache-2.0"),
     (("apache_grant",), "Apache-2.0"),
     (("apache_name",), "Apache-2.0"),
+    (("bsd_grant", "bsd_source", "bsd_binary", "bsd_advertising", "bsd_names"), "BSD-4-Clause"),
     (("bsd_grant", "bsd_source", "bsd_binary", "bsd_names"), "BSD-3-Clause"),
     (("bsd_grant", "bsd_source", "bsd_binary"), "BSD-2-Clause"),
     (("gpl2_or_later",), "GPL-2.0-or-later"),
@@ -161,7 +171,10 @@ def _normal_python(sentence: str) -> str:
 
 #: The words of a notice before the name of the licence.
 _UNDER = (r"(?:(?:licen[sc]ed|released|distributed|available|published|provided|redistribute it and or modify it) under "
-          r"(?:the )?(?:terms (?:and conditions )?of )?(?:the |an )?|spdx license identifier |license )")
+          r"(?:the )?(?:terms (?:and conditions )?of )?(?:either (?:of )?|both )?(?:the |an )?|spdx license identifier "
+          r"|license )")
+#: The words between two licences of one notice.
+_OR = r"(?:(?:and or|or|and) )?(?:(?:under )?(?:the |an ))?"
 
 
 def _known_sentences() -> dict[str, str]:
@@ -177,7 +190,8 @@ def _known_pattern() -> str:
     """Matches the words of any known sentence, whatever signs are between them.
 
     No word may follow on the same line that could belong to the last one, as in
-    "the MIT License plan"; a word such as "and" may.
+    "the MIT License plan"; a word such as "and" may. Another licence right behind a
+    notice, as in "the MIT License or the ISC License", is a notice too.
     """
     by_first: dict[str, list[str]] = {}
     gap = "[^A-Za-z0-9]++"
@@ -186,7 +200,8 @@ def _known_pattern() -> str:
     names = "|".join(rest.removeprefix(gap) for rest in by_first.pop("under"))
     known = "|".join(f"{first}(?:{'|'.join(rests)})" for first, rests in by_first.items())
     known += f"|{_UNDER.replace(' ', gap)}(?:{names})"
-    return rf"(?i)(?<![a-z0-9])(?:{known})(?![a-z0-9]|\.[0-9]|[ \t]+(?!(?:{_FOLLOWING})\b)[a-z0-9])"
+    another = rf"(?!\A)\G{gap}{_OR.replace(' ', gap)}(?:{names})"
+    return rf"(?i)(?:(?<![a-z0-9])(?:{known})|{another})(?![a-z0-9]|\.[0-9]|[ \t]+(?!(?:{_FOLLOWING})\b)[a-z0-9])"
 
 
 def sentences(text: Column) -> Column:
@@ -212,7 +227,8 @@ def found_sentences(text: Column, max_gap: int = MAX_GAP) -> Column:
                     lambda h: h["sentence"].startswith(_KNOWN))
     hits = F.transform(hits, lambda h: F.struct(h["at"].alias("at"), F.substr(h["sentence"], F.lit(2)).alias("sentence")))
     named = F.filter(F.transform(hits, lambda h: F.struct(h["at"].alias("at"), F.coalesce(
-        lookup[h["sentence"]], lookup[F.regexp_replace(h["sentence"], "^" + _UNDER, "under ")]).alias("name"))),
+        lookup[h["sentence"]], lookup[F.regexp_replace(h["sentence"], "^" + _UNDER, "under ")],
+        lookup[F.regexp_replace(h["sentence"], "^" + _OR, "under ")]).alias("name"))),
         lambda h: h["name"].isNotNull())
     earlier = F.concat(F.array(F.lit(None).cast("int")), F.transform(named, lambda h: h["at"]))
     return F.array_join(F.zip_with(named, earlier, lambda h, last: F.when(h.isNotNull(), F.concat(

@@ -4,6 +4,8 @@ import os
 import re
 import textwrap
 
+from pyspark.sql import functions as F
+
 from listingforge.llm import licenses, queries
 from tests.llm.frames import documents
 
@@ -58,6 +60,29 @@ def test_common_licences_are_known(spark):
     assert found(spark, list(notices)) == [([spdx], 1) for spdx in notices.values()]
 
 
+def test_choices_of_licences_and_older_versions(spark):
+    advertising = (f"{S['bsd_grant']}\n1. {S['bsd_source']}\n2. {S['bsd_binary']}\n3. {S['bsd_advertising']}\nThis product "
+                   f"includes software developed by Foo.\n4. {S['bsd_names']}")
+    notices = {
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "Dual-licensed under MIT and Apache-2.0.": ["MIT", "Apache-2.0"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+        "# SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause) AND ISC\nimport os": ["GPL-2.0-only", "BSD-3-Clause", "ISC"],
+        advertising: ["BSD-4-Clause"], "Licensed under CC BY 2.5.": ["CC-BY-2.5"],
+        "Licensed under the Mozilla Public License, Version 1.1": ["MPL-1.1"], "Released under the CDDL 1.0.": ["CDDL-1.0"],
+        "This font is licensed under the SIL Open Font License, Version 1.1.": ["OFL-1.1"],
+        "and MIT or ISC are schools. Licensed under the terms of a treaty, MIT and Apache tribes traded.": [],
+    }
+    assert found(spark, list(notices)) == [(names, len(names)) for names in notices.values()]
+
+
+def test_odd_tables(spark):
+    docs = documents(spark, ["Licensed under the MIT License."] * 2).withColumn("licenses", F.lit(1))
+    rows = licenses.scan_licenses(docs.unionByName(docs)).collect()
+    assert [r.licenses for r in rows] == [["MIT"]] * 4
+    assert licenses.scan_licenses(docs.limit(0)).collect() == []
+
+
 def test_parts_alone_and_far_apart_do_not_match(spark):
     far = f"{S['bsd_grant']}\n\n{'Other. ' * 9}{S['bsd_source']} {S['bsd_binary']}"
     assert found(spark, [S["mit_notice"], far, None, "", "He is released under the MIT License plan.", "x" * 200_000]) == [
