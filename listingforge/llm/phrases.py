@@ -15,8 +15,8 @@ bit with a survivor is counted too, and drops out with its exact count.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Iterable, Iterator
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -107,16 +107,25 @@ def _chunks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[str, C
     yield from open_ones.items()
 
 
-def merged(summaries: Iterator[tuple[np.ndarray, np.ndarray]], capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def merged(summaries: Iterable[tuple[np.ndarray, np.ndarray]], capacity: int,
+           gather: int = 500_000) -> tuple[np.ndarray, np.ndarray]:
     """Merge Misra-Gries summaries (keys, counts) into one with at most ``capacity`` counters.
 
     A count falls short of the true one by less than all occurrences divided by
-    ``capacity``.
+    ``capacity``. Summaries are gathered until they hold ``gather`` counters, so few
+    merges are needed.
     """
-    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for more, added in summaries:
-        keys, place = np.unique(np.concatenate([keys, more]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([counts, added]), len(keys)).astype(np.int64)
+    keys, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+    waiting, size = [], 0
+    for more in chain(summaries, [None]):
+        if more is not None:
+            waiting.append(more)
+            size += len(more[0])
+            if size < gather:
+                continue
+        keys, place = np.unique(np.concatenate([keys, *(k for k, _ in waiting)]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([counts, *(n for _, n in waiting)]), len(keys)).astype(np.int64)
+        waiting, size = [], 0
         if len(keys) > capacity:
             counts = counts - np.partition(counts, len(keys) - capacity - 1)[len(keys) - capacity - 1]
             keys, counts = keys[counts > 0], counts[counts > 0]
@@ -125,15 +134,20 @@ def merged(summaries: Iterator[tuple[np.ndarray, np.ndarray]], capacity: int) ->
 
 def survivors(texts: DataFrame, min_count: int, chunk: int = CHUNK, filter_bits: int = FILTER_BITS) -> np.ndarray:
     """A bitmap with the bits of all runs that can occur ``min_count`` times in one
-    language. ``texts`` has ``lang`` and ``text``."""
+    language. ``texts`` has ``lang`` and ``text``.
+
+    A run's hash begins with its slice, and the 32 bits behind that are its key. Runs
+    that share a key are counted as one, which loses none."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # About 4 MB of text for each slice, and a whole number of bytes of the bitmap.
     slices = min(max(3, (total >> 22).bit_length()), filter_bits - 3)
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for language, words in _chunks(batches, chunk):
-            keys, counts = np.unique(np.concatenate([run for _, _, run in words.runs(language)]), return_counts=True)
-            ends = np.searchsorted(keys >> np.uint64(64 - slices), np.arange(1 << slices), "right")
+            keys, counts = np.unique(np.concatenate([run >> np.uint64(32 - slices) for _, _, run in words.runs(language)]),
+                                     return_counts=True)
+            ends = np.searchsorted(keys >> np.uint64(32), np.arange(1 << slices), "right")
+            keys = keys.astype(np.uint32)
             starts = np.r_[0, ends[:-1]]
             held = np.flatnonzero(ends > starts)
             yield pd.DataFrame({
@@ -142,10 +156,10 @@ def survivors(texts: DataFrame, min_count: int, chunk: int = CHUNK, filter_bits:
                 "counts": [counts[starts[i]:ends[i]].astype(np.uint32).tobytes() for i in held]})
 
     def survive(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        keys, _ = merged(((np.frombuffer(k, np.uint64), np.frombuffer(c, np.uint32).astype(np.int64))
+        keys, _ = merged(((np.frombuffer(k, np.uint32), np.frombuffer(c, np.uint32).astype(np.int64))
                           for k, c in zip(rows["keys"], rows["counts"])), int(rows["mass"].sum()) // min_count + 1)
         bits = np.zeros(1 << filter_bits - slices, bool)
-        bits[(keys >> np.uint64(64 - filter_bits)).astype(np.int64) & len(bits) - 1] = True
+        bits[keys >> np.uint32(32 - (filter_bits - slices))] = True
         return pd.DataFrame({"slice": [key[0]], "bits": [np.packbits(bits).tobytes()]})
 
     parts = (texts.mapInPandas(summarise, "slice long, mass long, keys binary, counts binary")

@@ -42,7 +42,7 @@ def test_small_chunks_and_a_full_bitmap_change_nothing(spark, scratch, monkeypat
 def test_merged_summaries_keep_every_frequent_key(parts, threshold):
     everything = [k for part in parts for k in part]
     capacity = len(everything) // threshold + 1
-    keys, counts = phrases.merged((np.unique(np.array(p, np.uint64), return_counts=True) for p in parts), capacity)
+    keys, counts = phrases.merged((np.unique(np.array(p, np.uint32), return_counts=True) for p in parts), capacity, gather=9)
     assert len(keys) <= capacity
     assert {k for k in everything if everything.count(k) >= threshold} <= set(keys.tolist())
     for key, n in zip(keys.tolist(), counts.tolist()):
