@@ -192,8 +192,9 @@ def frequent_runs(texts: DataFrame, min_count: int, chunk: int = CHUNK, filter_b
                 for found, n in words.counted(at[kept.astype(bool)], length):
                     yield rows(language, length, found, n)
 
+    # Each row is a sum already, so tasks hand them on without a table of their own to add them up.
     return (texts.mapInPandas(recount, "lang string, words int, phrase string, n long")
-            .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+            .repartition("lang", "words", "phrase").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
             .where((F.col("n") >= min_count) | (F.col("words") == 0)))
 
 
