@@ -267,18 +267,59 @@ def load_model(spark, path: str) -> NaiveBayesModel:
                            term_bytes=int(rows[0]["term_bytes"]))
 
 
+@dataclass
+class HeldOutScores:
+    """Scores of every document by the models that did not learn from it: one row
+    per document and model (``_m``), with ``score_<i>`` for each of ``classes``, null
+    where the model has no such class."""
+
+    scored: DataFrame
+    classes: list[int]
+    n_train: list[int]
+    terms: DataFrame
+
+    def prediction(self) -> Column:
+        """The best class; ties within the relative tolerance go to the lowest."""
+        scores = [F.col(f"score_{i}") for i in range(len(self.classes))]
+        best = scores[0] if len(scores) == 1 else F.greatest(*scores)
+        threshold = best - F.abs(best) * F.lit(TIE_TOLERANCE)
+        choice = [F.when(score >= threshold, F.lit(c)) for score, c in zip(scores, self.classes)]
+        return choice[0] if len(choice) == 1 else F.coalesce(*choice)
+
+    def probability(self, predicted: str) -> Column:
+        """The model's probability of the class in the column ``predicted``."""
+        scores = [F.col(f"score_{i}") for i in range(len(self.classes))]
+        chosen = F.coalesce(*[F.when(F.col(predicted) == c, score) for score, c in zip(scores, self.classes)])
+        return 1 / sum((F.coalesce(F.exp(score - chosen), F.lit(0.0)) for score in scores), F.lit(0.0))
+
+
 def evaluate_many(doc_terms: DataFrame, group: Column, train_groups: Sequence[Sequence[int]],
                   test_groups: Sequence[Sequence[int]], n_groups: int, label: str = "quality",
                   alpha: float = 1.0) -> list[tuple[int, int, int]]:
-    """Train and test several models in one pass over the term counts.
+    """Train and test the models of :func:`score_held_out`; returns ``(n_train,
+    n_test, n_correct)`` per model."""
+    held_out = score_held_out(doc_terms, group, train_groups, test_groups, n_groups, label, alpha)
+    results = (held_out.scored.select("_m", label, held_out.prediction().alias("_p"))
+               .groupBy("_m").agg(F.count(F.lit(1)).alias("n"),
+                                  F.count_if(F.col("_p") == F.col(label)).alias("ok"))
+               .collect())
+    held_out.terms.unpersist()
+    by_model = {r["_m"]: (int(r["n"]), int(r["ok"])) for r in results}
+    return [(n, *by_model.get(m, (0, 0))) for m, n in enumerate(held_out.n_train)]
+
+
+def score_held_out(doc_terms: DataFrame, group: Column, train_groups: Sequence[Sequence[int]],
+                   test_groups: Sequence[Sequence[int]], n_groups: int, label: str = "quality",
+                   alpha: float = 1.0) -> HeldOutScores:
+    """Train several models and score their test documents in one pass over the
+    term counts.
 
     Every document belongs to one of ``n_groups`` groups (a fold, or a band of
     demand positions). Model ``m`` trains on the groups in
     ``train_groups[m]`` and is tested on those in ``test_groups[m]``. Counts
     are aggregated once per (group, class, term); each model's counts are
     sums of its groups' columns, and each test document is scored only by
-    the models that hold it out. Returns ``(n_train, n_test, n_correct)`` per
-    model.
+    the models that hold it out.
     """
     models = range(len(train_groups))
     tagged = doc_terms.withColumn("_g", group.cast("int"))
@@ -349,15 +390,6 @@ def evaluate_many(doc_terms: DataFrame, group: Column, train_groups: Sequence[Se
         prior = literal([p if p is not None else 0.0 for p in priors])
         present = literal([p is not None for p in priors])
         scores.append(F.when(present, prior + F.col(f"_s_{i}") - F.col("_l") * literal(dens)))
-    best = scores[0] if len(scores) == 1 else F.greatest(*scores)
-    threshold = best - F.abs(best) * F.lit(TIE_TOLERANCE)
-    choice = [F.when(scores[i].isNotNull() & (scores[i] >= threshold), F.lit(classes[i]))
-              for i in range(len(classes))]
-    predicted = choice[0] if len(choice) == 1 else F.coalesce(*choice)
-    results = (sums.select("_m", label, predicted.alias("_p"))
-               .groupBy("_m").agg(F.count(F.lit(1)).alias("n"),
-                                  F.count_if(F.col("_p") == F.col(label)).alias("ok"))
-               .collect())
-    terms.unpersist()
-    by_model = {r["_m"]: (int(r["n"]), int(r["ok"])) for r in results}
-    return [(sum(n_docs[m]), *by_model.get(m, (0, 0))) for m in models]
+    return HeldOutScores(
+        sums.select("asset_id", "_m", label, *[score.alias(f"score_{i}") for i, score in enumerate(scores)]),
+        classes, [sum(n) for n in n_docs], terms)

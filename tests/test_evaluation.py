@@ -1,8 +1,10 @@
 from pyspark.sql import functions as F
 
+from listingforge.operators import naive_bayes as nb
 from listingforge.operators import ranking, updates
 from listingforge.plans import evaluation as ev
 from listingforge.plans import grading as g
+from listingforge.plans import review
 
 
 def _single(ranked, doc_terms, is_train, is_test, n_train):
@@ -24,6 +26,25 @@ def test_one_pass_folds_equal_separate_models(spark, small_dir):
     doc_terms.unpersist()
 
 
+def test_suspects_are_what_separate_models_grade_otherwise(spark, small_dir):
+    ranked = g.rank_input(*g.load_inputs(spark, small_dir))
+    found = {r.asset_id: tuple(r) for r in review.suspect_listings(ranked, folds=3).collect()}
+    doc_terms = g.document_terms(ranked)
+    fold = (F.col("position") - 1) % 3
+    expected = {}
+    for f in range(3):
+        model, scored = g.train_and_score(ranked, doc_terms, ranked.n_input, fold != f, score_rows=fold == f)
+        wrong = scored.where(F.col("prediction") != F.col("quality"))
+        rows = (wrong.join(nb.posteriors(model, scored, "asset_id"), "asset_id")
+                .where(F.col("grade") == F.col("prediction"))
+                .select("asset_id", "quality", "prediction", "probability").collect())
+        expected |= {r.asset_id: tuple(r) for r in rows}
+    doc_terms.unpersist()
+    assert expected and found.keys() == expected.keys()
+    for key, row in expected.items():
+        assert found[key][:3] == row[:3] and abs(found[key][3] - row[3]) < 1e-9
+
+
 def test_sweep_equals_separate_models_and_the_gate(spark, small_dir):
     ranked = g.rank_input(*g.load_inputs(spark, small_dir))
     rows = ev.fraction_sweep(ranked, fractions=(0.75, 0.55, 0.35))

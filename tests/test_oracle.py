@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from listingforge.plans import catalogue, grading_reports, history, manufacturers, reassignment, suggestions
+from listingforge.plans import catalogue, grading_reports, history, manufacturers, reassignment, review, suggestions
 from listingforge.streaming import jobs as streams
 from tests.oracle import assert_same
 
@@ -34,6 +34,7 @@ CASES = [
     (manufacturers, "correct_manufacturers_by_name"), (manufacturers, "merge_duplicate_manufacturers"),
     (history, "sync_queue_backlog"), (history, "grading_model_versions"),
     (history, "quotes_after_runs"), (suggestions, "listings_quoted_together"),
+    (review, "explain_grade_changes"), (review, "stored_model_accuracy"),
 ] + [(streams, "stream_daily_quote_counts")]
 
 
