@@ -57,6 +57,35 @@ def merged_ids(manufacturer: DataFrame) -> DataFrame:
             .select(F.col("id").alias("manufacturer_id"), "kept_id"))
 
 
+def log_merge(manufacturer: DataFrame, requests: DataFrame, store: CatalogueStore, run_id: str) -> DataFrame:
+    """Write what undoes a merge besides the listings' change log: the merged ids (also
+    returned), the manufacturers taken out and the requests' old ids."""
+    store.write_run_table(merged_ids(manufacturer), "merged_manufacturer_ids", run_id)
+    merged = store.read_run_table("merged_manufacturer_ids", run_id)
+    out = manufacturer.join(merged, manufacturer["id"] == merged["manufacturer_id"], "left_semi")
+    store.write_run_table(out, "merged_manufacturers", run_id)
+    store.write_run_table(moved(requests, merged).select(
+        F.col("id").alias("request_id"), F.col("manufacturer_id").alias("old_value"),
+        F.col("kept_id").alias("new_value")), "merged_requests", run_id)
+    return merged
+
+
+def moved(table: DataFrame, merged: DataFrame) -> DataFrame:
+    """Rows of a merged manufacturer, with its id as ``manufacturer_id`` and ``kept_id``."""
+    return (table.withColumnRenamed("manufacturer_client_id", "manufacturer_id")
+            .join(merged, "manufacturer_id"))
+
+
+def merged_snapshots(manufacturer: DataFrame, requests: DataFrame, store: CatalogueStore, run_id: str) -> None:
+    """Write the manufacturers that are left, and the requests with their kept ids."""
+    merged = store.read_run_table("merged_manufacturer_ids", run_id)
+    store.write_snapshot(updates.apply_updates(
+        requests, store.read_run_table("merged_requests", run_id), key="id", column="manufacturer_client_id",
+        change_key="request_id"), "reassignment_request", run_id)
+    store.write_snapshot(manufacturer.join(merged, manufacturer["id"] == merged["manufacturer_id"], "left_anti"),
+                         "manufacturer", run_id)
+
+
 def run_merge(manufacturer: DataFrame, asset: DataFrame, requests: DataFrame, *,
               store: CatalogueStore, run_id: str) -> DataFrame:
     """Merge duplicates into their lowest id.
@@ -68,33 +97,17 @@ def run_merge(manufacturer: DataFrame, asset: DataFrame, requests: DataFrame, *,
     job = "merge_duplicate_manufacturers"
     if not store.is_done(job, run_id):
         with store.together():
-            store.write_run_table(merged_ids(manufacturer), "merged_manufacturer_ids", run_id)
-            merged = store.read_run_table("merged_manufacturer_ids", run_id)
-
-            def moved(table: DataFrame) -> DataFrame:
-                return (table.withColumnRenamed("manufacturer_client_id", "manufacturer_id")
-                        .join(merged, "manufacturer_id"))
-
-            out = manufacturer.join(merged, manufacturer["id"] == merged["manufacturer_id"], "left_semi")
-            store.write_run_table(out, "merged_manufacturers", run_id)
-            store.write_run_table(moved(requests).select(
-                F.col("id").alias("request_id"), F.col("manufacturer_id").alias("old_value"),
-                F.col("kept_id").alias("new_value")), "merged_requests", run_id)
-            deliver(asset, moved(asset).select(
+            merged = log_merge(manufacturer, requests, store, run_id)
+            deliver(asset, moved(asset, merged).select(
                 F.col("id").alias("asset_id"), "name", F.col("manufacturer_id").alias("old_value"),
                 F.col("kept_id").alias("new_value")), store=store, job=job, run_id=run_id)
-            changed = store.read_run_table("merged_requests", run_id)
-            store.write_snapshot(updates.apply_updates(
-                requests, changed, key="id", column="manufacturer_client_id", change_key="request_id"),
-                "reassignment_request", run_id)
-            store.write_snapshot(manufacturer.join(merged, manufacturer["id"] == merged["manufacturer_id"], "left_anti"),
-                                 "manufacturer", run_id)
+            merged_snapshots(manufacturer, requests, store, run_id)
 
             def held(table: DataFrame, name: str) -> DataFrame:
                 return table.groupBy(F.col("old_value").alias("manufacturer_id")).agg(F.count(F.lit(1)).alias(name))
 
             report = (merged.join(held(store.read_change_log(run_id), "listings"), "manufacturer_id", "left")
-                      .join(held(changed, "requests"), "manufacturer_id", "left")
+                      .join(held(store.read_run_table("merged_requests", run_id), "requests"), "manufacturer_id", "left")
                       .select("manufacturer_id", "kept_id", F.coalesce("listings", F.lit(0)).cast("long").alias("listings"),
                               F.coalesce("requests", F.lit(0)).cast("long").alias("requests")))
             store.write_run_table(report, job, run_id)
@@ -112,11 +125,11 @@ def merge_duplicate_manufacturers(spark: SparkSession, tables_dir: str) -> DataF
 
 # -- reference SQL (DuckDB) ---------------------------------------------------
 
-_TIDY = r"trim(regexp_replace(lower(name), '\s+', ' ', 'g'))"
+TIDY_SQL = r"trim(regexp_replace(lower(name), '\s+', ' ', 'g'))"
 
 CORRECT_MANUFACTURERS_BY_NAME_SQL = f"""
-WITH a AS (SELECT id, manufacturer_client_id AS old, {_TIDY} AS n FROM asset),
-m AS (SELECT id AS mid, {_TIDY} AS t FROM manufacturer),
+WITH a AS (SELECT id, manufacturer_client_id AS old, {TIDY_SQL} AS n FROM asset),
+m AS (SELECT id AS mid, {TIDY_SQL} AS t FROM manufacturer),
 best AS (SELECT a.id, a.old, m.mid,
                 row_number() OVER (PARTITION BY a.id ORDER BY length(m.t) DESC, m.mid) AS rn
          FROM a JOIN m ON m.t <> '' AND contains(a.n, m.t))
@@ -124,7 +137,7 @@ SELECT id AS asset_id, old AS old_manufacturer_client_id, mid AS new_manufacture
 FROM best WHERE rn = 1 AND old IS DISTINCT FROM mid"""
 
 MERGE_DUPLICATE_MANUFACTURERS_SQL = f"""
-WITH m AS (SELECT id, min(id) OVER (PARTITION BY {_TIDY}) AS kept FROM manufacturer WHERE {_TIDY} <> '')
+WITH m AS (SELECT id, min(id) OVER (PARTITION BY {TIDY_SQL}) AS kept FROM manufacturer WHERE {TIDY_SQL} <> '')
 SELECT id AS manufacturer_id, kept AS kept_id,
        (SELECT count(*) FROM asset WHERE manufacturer_client_id = m.id) AS listings,
        (SELECT count(*) FROM reassignment_request WHERE manufacturer_client_id = m.id) AS requests

@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from listingforge.plans import catalogue, grading_reports, history, manufacturers, reassignment, review, suggestions
+from listingforge.plans import (catalogue, grading_reports, history, manufacturers, nightly, reassignment,
+                                review, suggestions)
 from listingforge.streaming import jobs as streams
 from tests.oracle import assert_same
 
@@ -35,6 +36,7 @@ CASES = [
     (history, "sync_queue_backlog"), (history, "grading_model_versions"),
     (history, "quotes_after_runs"), (suggestions, "listings_quoted_together"),
     (review, "explain_grade_changes"), (review, "stored_model_accuracy"),
+    (nightly, "nightly_catalogue_update"),
 ] + [(streams, "stream_daily_quote_counts")]
 
 
