catalogue_profile: count values as short rows

Symptom: catalogue_profile spilled to disk while its tasks collected the distinct values of a table's columns.
Evidence: on 1.0 GB of tables (100 times sf0.1, 6 tasks with about 450 MB each) it spilled 17,632 MB of memory as 1,590 MB on disk; every value was held as a row as wide as the table, with a count for each column.
Fix: hold each value as a row of its own with its column's position and one count, use 128 bits of SHA-256 for texts and whole rows, and count whole rows apart from values. The tables are therefore read twice.
Effect: at 1 GB of input CPU 877 -> 656 s, shuffle 2.35 -> 1.76 GB, spill 1.13 -> 0.00 GB, read 0.89 -> 1.78 GB, longest task 43 -> 16 s, peak JVM execution memory of a task 705 -> 537 MB; at 6 GB of input CPU 4822 -> 2993 s, shuffle 13.09 -> 9.73 GB, spill 10.55 -> 2.06 GB, read 5.34 -> 10.68 GB, longest task 106 -> 42 s, peak JVM execution memory of a task 1376 -> 1174 MB; with hot keys, at 1 GB of input CPU 838 -> 649 s, shuffle 2.33 -> 1.74 GB, spill 1.12 -> 0.00 GB, read 0.88 -> 1.77 GB, longest task 36 -> 13 s, peak JVM execution memory of a task 918 -> 537 MB.

@@ -8,6 +8,9 @@ shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,13 +53,31 @@ def representative_media(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- load checks ---------------------------------------------------------------
 
+def _value_counts(df: DataFrame) -> DataFrame:
+    """``position, n`` and a value: how often it stands in the column at that position.
+
+    Each value gets a short row of its own, in the field of its type (the others are
+    null), so a task that sums up its rows holds only the value itself and its count.
+    """
+    types = list(dict.fromkeys(field.dataType for field in df.schema.fields))
+    entries = [F.struct(F.lit(i).alias("position"),
+                        *[(F.col(field.name) if field.dataType == t else F.lit(None).cast(t)).alias(f"value_{j}")
+                          for j, t in enumerate(types)])
+               for i, field in enumerate(df.schema.fields)]
+    values = [f"value_{j}" for j in range(len(types))]
+    return (df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+            .groupBy("position", *values).agg(F.count(F.lit(1)).alias("n"))
+            .select("position", "n", reduce(or_, [F.col(v).isNotNull() for v in values]).alias("filled")))
+
+
 def _profile(df: DataFrame, table: str) -> DataFrame:
-    """One aggregate pass over a table: rows, nulls and distinct values per
-    column, and repeated whole rows. Timestamps are compared by their
-    microsecond value; strings and whole rows by their SHA-256, so that long texts
-    are not shuffled."""
+    """Rows, nulls and distinct values per column, and repeated whole rows.
+    Timestamps are compared by their microsecond value; strings and whole rows by
+    the first 128 bits of their SHA-256, so that long texts are not shuffled. Whole
+    rows, which seldom repeat, are counted apart from the values, so that no task
+    holds both."""
     def digest(c):
-        return F.unhex(F.sha2(c.cast("binary"), 256))
+        return F.unhex(F.substring(F.sha2(c.cast("binary"), 256), 1, 32))
 
     def key(field: T.StructField):
         c = F.col(f"`{field.name}`")
@@ -70,19 +91,23 @@ def _profile(df: DataFrame, table: str) -> DataFrame:
         return F.coalesce(F.concat(F.octet_length(value).cast("string"), F.lit(":"), value), F.lit("-"))
 
     whole = F.concat(*map(marked, df.schema.fields))
-    aggs = [F.count(F.lit(1)).alias("rows"), F.count_distinct(digest(whole)).alias("distinct_rows")]
-    for i, field in enumerate(df.schema.fields):
-        aggs.append(F.count(F.col(f"`{field.name}`")).alias(f"filled_{i}"))
-        aggs.append(F.count_distinct(key(field)).alias(f"distinct_{i}"))
-    stats = df.agg(*aggs)
+    rows = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(digest(whole)).alias("distinct_rows"))
+    aggs = []
+    for i in range(len(df.schema.fields)):
+        here = F.col("position") == i
+        aggs.append(F.sum(F.when(here & ~F.col("filled"), F.col("n"))).alias(f"nulls_{i}"))
+        aggs.append(F.count_if(here & F.col("filled")).alias(f"distinct_{i}"))
+    keys = df.select(*[key(field).alias(f"key_{i}") for i, field in enumerate(df.schema.fields)])
+    stats = _value_counts(keys).agg(*aggs)
     entries = [F.struct(F.lit(field.name.lower()).alias("column_name"),
-                        F.col(f"filled_{i}").alias("filled"),
+                        F.coalesce(f"nulls_{i}", F.lit(0)).alias("nulls"),
                         F.col(f"distinct_{i}").alias("distinct_values"))
                for i, field in enumerate(df.schema.fields)]
-    return (stats.select("rows", "distinct_rows", F.explode(F.array(*entries)).alias("e"))
+    # Both sides of the join have one row.
+    return (stats.crossJoin(F.broadcast(rows))
+            .select("rows", "distinct_rows", F.explode(F.array(*entries)).alias("e"))
             .select(F.lit(table).alias("table_name"), F.col("e.column_name"),
-                    F.col("rows").cast("long"),
-                    (F.col("rows") - F.col("e.filled")).cast("long").alias("nulls"),
+                    F.col("rows").cast("long"), F.col("e.nulls").cast("long").alias("nulls"),
                     F.col("e.distinct_values").cast("long").alias("distinct_values"),
                     (F.col("rows") - F.col("distinct_rows")).cast("long").alias("repeated_rows")))
 

@@ -89,3 +89,15 @@ def test_profile_names_missing_columns_and_reads_extra_ones(spark, small_dir):
     read_table(spark, small_dir, "asset").write.parquet(folder + "/less/asset.parquet")
     with pytest.raises(MissingColumnsError, match="quote_id"):
         catalogue.catalogue_profile(spark, folder + "/less")
+
+
+def test_profile_holds_short_rows(spark):
+    rows = [(1, "a", 0.0, [1]), (1, "a", 0.0, [1]), (2, "a ", -0.0, []), (3, None, float("nan"), [None]),
+            (None, "", float("nan"), None), (None, None, None, None), (None, None, None, None)]
+    table = spark.createDataFrame(rows, "id long, name string, `net weight` double, `codes` array<int>")
+    profile = catalogue._profile(table, "t")
+    assert sorted(map(tuple, profile.collect())) == [
+        ("t", "codes", 7, 3, 3, 2), ("t", "id", 7, 3, 3, 2), ("t", "name", 7, 3, 3, 2), ("t", "net weight", 7, 2, 2, 2)]
+    assert {tuple(r)[2:] for r in catalogue._profile(table.limit(0), "t").collect()} == {(0, 0, 0, 0)}
+    # An Expand would make every value a row as wide as the table.
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
