@@ -15,13 +15,19 @@ SUGGESTIONS = 10
 
 def quoted_pairs(lines: DataFrame) -> DataFrame:
     """``first, second, quotes``: how many quotes hold both listings, ``first`` being
-    the smaller id. ``lines`` has distinct rows ``quote_id, asset_id``.
+    the smaller id. ``lines`` has ``quote_id, asset_id``; a line may be repeated, and one
+    without a quote pairs with nothing.
 
-    Each pair is counted once, not in both directions, and the counts are summed in every
-    task before they are shuffled. A quote of n listings makes n(n-1)/2 pairs.
+    The lines are shuffled once, to bring those of a quote together. Each pair is counted
+    once, not in both directions, and the counts are summed in every task before they are
+    shuffled. A quote of n listings makes n(n-1)/2 pairs.
     """
-    return (lines.withColumnRenamed("asset_id", "first")
-            .join(lines.withColumnRenamed("asset_id", "second"), "quote_id")
+    # Dealt out before they are grouped, lines travel as two numbers and not as sets.
+    quotes = (lines.where(F.col("quote_id").isNotNull()).repartition("quote_id")
+              .groupBy("quote_id").agg(F.collect_set("asset_id").alias("listings"))
+              .where(F.size("listings") > 1))
+    return (quotes.select("listings", F.explode("listings").alias("first"))
+            .select("first", F.explode("listings").alias("second"))
             .where(F.col("first") < F.col("second"))
             .groupBy("first", "second").agg(F.count(F.lit(1)).alias("quotes")))
 
@@ -30,7 +36,7 @@ def listings_quoted_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each available listing, the ten other available ones that most quotes ask
     for together with it; ties go to the smaller id."""
     available = feat.available_listings(read_table(spark, tables_dir, "asset")).select(F.col("id").alias("asset_id"))
-    lines = (read_table(spark, tables_dir, "quote_asset_detailed").select("quote_id", "asset_id").distinct()
+    lines = (read_table(spark, tables_dir, "quote_asset_detailed").select("quote_id", "asset_id")
              .join(available, "asset_id", "left_semi"))
     both_ways = quoted_pairs(lines).select("quotes", F.explode(F.array(
         F.struct(F.col("first").alias("asset_id"), F.col("second").alias("suggested_id")),
